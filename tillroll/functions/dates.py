@@ -52,13 +52,13 @@ def mixed_hire_date(c: Column, pivot: int = 50) -> Column:
     Two-digit years below ``pivot`` are 20yy, the others 19yy.  Anything else is null.
     """
     s = F.trim(c)
-    iso = F.when(s.rlike(_ISO_DATE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    iso = F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
     yy = F.regexp_extract(s, _DMY2, 3).cast("int")
     year = F.when(yy < pivot, yy + 2000).otherwise(yy + 1900)
     month = month_number(F.regexp_extract(s, _DMY2, 2))
     day = F.regexp_extract(s, _DMY2, 1).cast("int")
     dmy = F.when(s.rlike(_DMY2) & month.isNotNull(), F.try_to_date(
-        F.format_string("%04d-%02d-%02d", year, month, day), F.lit("yyyy-MM-dd")))
+        F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"))
     return F.coalesce(iso, dmy)
 
 
