@@ -72,15 +72,9 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
         spark.catalog.createTable(name, path=path, source=fmt)
     else:
         spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
-    if spark.table(name).columns and _is_partitioned(spark, name):
-        spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
 
 
-def _is_partitioned(spark: SparkSession, name: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(name))
-
-
 def write_bucketed(df: DataFrame, name: str, path: str, buckets: int, by: Sequence[str],
                    sort: Sequence[str], partition_by: Sequence[str] = (),
                    fmt: str = "parquet") -> None:
