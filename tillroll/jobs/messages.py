@@ -16,7 +16,7 @@ def _topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     return messages.topic_messages(read_table(spark, tables_dir, "raw_messages"), topic)
 
 
-def flatten_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parsed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All post messages of the topic table, parsed and cleaned (batch reading)."""
     return messages.flatten_posts(_topic(spark, tables_dir, "posts"))
 
@@ -34,11 +34,11 @@ p AS (SELECT partition, "offset", v->>'$.created_at' AS created_at, TRY_CAST(v->
       FROM j WHERE TRY_CAST(v->>'$.id' AS BIGINT) IS NOT NULL)
 """
 
-FLATTEN_POSTS_SQL = POSTS_SQL + "SELECT * FROM p"
+PARSED_POSTS_SQL = POSTS_SQL + "SELECT * FROM p"
 
 
 def post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.post_hashtags(flatten_posts(spark, tables_dir))
+    return messages.post_hashtags(parsed_posts(spark, tables_dir))
 
 
 _TAGS_SQL = POSTS_SQL + """
@@ -52,7 +52,7 @@ POST_HASHTAGS_SQL = _TAGS_SQL + 'SELECT partition, "offset", id, hashtags FROM t
 
 
 def daily_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.daily_hashtag_counts(flatten_posts(spark, tables_dir))
+    return messages.daily_hashtag_counts(parsed_posts(spark, tables_dir))
 
 
 DAILY_HASHTAG_COUNTS_SQL = _TAGS_SQL + """
