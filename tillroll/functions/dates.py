@@ -19,20 +19,12 @@ _MONTH_NAME_STAMP = r"^([A-Za-z]{3}) (\d{1,2}) (\d{4}) (\d{1,2}):(\d{2}):(\d{2})
 def month_name_timestamp(c: Column) -> Column:
     """Parse 'Mon d yyyy h:mm:ss:SSSAM' (blank runs allowed) into a timestamp read as UTC.
 
-    12:xx AM is 00:xx and 12:xx PM is 12:xx.  Any other shape gives null.
+    Month names and AM/PM are read in any case; 12:xx AM is 00:xx and 12:xx PM is
+    12:xx.  Any other shape, or an impossible date or hour, gives null.
     """
     s = F.regexp_replace(F.trim(c), r"\s+", " ")
-    ok = s.rlike(_MONTH_NAME_STAMP)
-    g = [F.regexp_extract(s, _MONTH_NAME_STAMP, i) for i in range(1, 9)]
-    month = month_number(g[0])
-    hour12 = g[3].cast("int")
-    pm = F.upper(g[7]) == F.lit("PM")
-    hour24 = F.when(hour12 == 12, F.when(pm, F.lit(12)).otherwise(F.lit(0))).otherwise(
-        F.when(pm, hour12 + 12).otherwise(hour12))
-    text = F.format_string("%04d-%02d-%02d %02d:%s:%s.%s", g[2].cast("int"), month,
-                           g[1].cast("int"), hour24, g[4], g[5], g[6])
-    valid = ok & month.isNotNull() & (hour12 >= 1) & (hour12 <= 12)
-    return F.when(valid, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
+    return F.when(s.rlike(_MONTH_NAME_STAMP),
+                  F.try_to_timestamp(s, F.lit("MMM d yyyy h:mm:ss:SSSa")))
 
 
 def month_number(abbrev: Column) -> Column:

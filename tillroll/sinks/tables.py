@@ -44,8 +44,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
 
     Partitions absent from ``df`` stay untouched (dynamic partition overwrite).
     """
-    (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
+    with parallel_write(df.sparkSession, partition_by):
+        (rebalanced(df, partition_by).write.format(fmt).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path))
+
+
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The rebalance hint shuffles by the partition columns and lets adaptive execution
+    coalesce small groups and split large ones to the advisory size, so each partition
+    folder gets few files and a hot partition is still written by several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+@contextmanager
+def parallel_write(spark: SparkSession, partition_by: Sequence[str]):
+    """Keep the rebalanced write spread over the session's shuffle partitions.
+
+    A partitioned write creates one file per partition folder per task, so its cost
+    is per file and per task, not per byte; letting adaptive execution coalesce a
+    small input into one task would write every folder serially.  Skewed partitions
+    are still split.  The previous setting is restored afterwards.
+    """
+    if not partition_by:
+        yield
+        return
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 def overwrite_static_partition(df: DataFrame, path: str, static: dict[str, object],
@@ -58,10 +85,11 @@ def overwrite_static_partition(df: DataFrame, path: str, static: dict[str, objec
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   fmt: str = "parquet") -> None:
     """Replace the whole table at ``path`` (rows absent from ``df`` are gone)."""
-    w = df.write.format(fmt).mode("overwrite")
+    w = rebalanced(df, partition_by).write.format(fmt).mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(path)
+    with parallel_write(df.sparkSession, partition_by):
+        w.save(path)
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
@@ -89,10 +117,12 @@ def write_bucketed(df: DataFrame, name: str, path: str, buckets: int, by: Sequen
                              "dynamic"):
             df.select(*df.sparkSession.table(name).columns).write.insertInto(name, overwrite=True)
         return
-    w = df.write.format(fmt).option("path", path).bucketBy(buckets, *by).sortBy(*sort)
+    w = (rebalanced(df, partition_by).write.format(fmt).option("path", path)
+         .bucketBy(buckets, *by).sortBy(*sort))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.mode("overwrite").saveAsTable(name)
+    with parallel_write(df.sparkSession, partition_by):
+        w.mode("overwrite").saveAsTable(name)
 
 
 def spark_table_exists(spark: SparkSession, name: str) -> bool:
@@ -121,7 +151,8 @@ def write_compacted(df: DataFrame, path: str, partition_by: Sequence[str],
     """
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(max_files))
     shaped = df.repartition(*[F.col(c) for c in partition_by], salt)
-    shaped.write.format(fmt).mode("overwrite").partitionBy(*partition_by).save(path)
+    with parallel_write(df.sparkSession, partition_by):
+        shaped.write.format(fmt).mode("overwrite").partitionBy(*partition_by).save(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", null_value: str = "\\N",

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
-from tillroll.sinks.tables import overwrite_partitions, table_exists_at
+from tillroll.sinks.tables import (overwrite_partitions, parallel_write, rebalanced,
+                                   table_exists_at)
 
 
 def touched_partitions(batch: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
@@ -62,10 +63,11 @@ def append_new_by_key(batch: DataFrame, path: str, keys: Sequence[str],
                                                        touched_partitions(fresh, partition_by)))
         fresh = fresh.join(existing.select(*keys), list(keys), "left_anti")
     fresh = cut_lineage(fresh.select(*batch.columns))
-    w = fresh.write.format(fmt).mode("append")
+    w = rebalanced(fresh, partition_by).write.format(fmt).mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(path)
+    with parallel_write(spark, partition_by):
+        w.save(path)
     return fresh
 
 
