@@ -137,3 +137,12 @@ def test_changed_keys_null_safe(spark, odd_dir):
             if diff:
                 expected[(k, diff)] += 1
     assert spark_rows(jobs.changed_employee_keys(spark, odd_dir)) == expected
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_one_pass_history_matches_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    expected = _as_counter(brute_history(_extract_rows(tables)), staff.HISTORY_COLUMNS)
+    extracts = spark.read.parquet(f"{tables}/staff_extracts.parquet")
+    got = spark_rows(staff.history_in_one_pass(extracts).select(*staff.HISTORY_COLUMNS))
+    assert got == expected

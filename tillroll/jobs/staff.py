@@ -31,7 +31,9 @@ def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
                   before: dt.date | None = None) -> DataFrame:
     """Type-2 history after applying every extract (dated before ``before``, if given).
 
-    Only the list of extract dates and the progress rows reach the driver.
+    From an empty history every pending extract is applied in one pass
+    (:func:`staff.history_in_one_pass`); later extracts are merged one at a time.  Only
+    the list of extract dates and the progress rows reach the driver.
     """
     dates_df = extracts.select("extract_date").distinct()
     if before is not None:
@@ -40,6 +42,15 @@ def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
     done = _applied(spark, state_dir)
     current = done[-1][1] if done else None
     last = done[-1][0] if done else None
+    pending = [d for d in dates if last is None or d > last]
+    if current is None and pending:
+        upto = F.lit(pending[-1].isoformat()).cast("date")
+        caught_up = staff.history_in_one_pass(extracts.where(F.col("extract_date") <= upto))
+        current = replace_via_staging(caught_up.select(*staff.HISTORY_COLUMNS),
+                                      f"{state_dir}/history")
+        (spark.createDataFrame([(d, current) for d in pending], "extract_date date, version string")
+         .write.mode("append").parquet(f"{state_dir}/progress"))
+        last = pending[-1]
     for day in dates:
         if last is not None and day <= last:
             continue
@@ -63,12 +74,17 @@ def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
 
 
 def _history(spark: SparkSession, tables_dir: str, before: dt.date | None = None) -> DataFrame:
+    """History content for read-only analytics, derived in one pass from the extracts."""
     extracts = read_table(spark, tables_dir, "staff_extracts")
-    return build_history(spark, extracts, new_run_dir(spark, "employee_history"), before)
+    if before is not None:
+        extracts = extracts.where(F.col("extract_date") < F.lit(before.isoformat()).cast("date"))
+    return staff.history_in_one_pass(extracts).select(*staff.HISTORY_COLUMNS)
 
 
 def scd2_history_from_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _history(spark, tables_dir)
+    """The history load: extracts applied one by one in date order, resumable."""
+    extracts = read_table(spark, tables_dir, "staff_extracts")
+    return build_history(spark, extracts, new_run_dir(spark, "employee_history"))
 
 
 def scd2_base_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,6 +85,58 @@ def scd2_merge(history: DataFrame, source: DataFrame, as_of: dt.date,
             .unionByName(opened).unionByName(inserted))
 
 
+def history_in_one_pass(extracts: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS,
+                        null_safe: bool = False) -> DataFrame:
+    """The history that applying every extract in date order would build, in one pass.
+
+    Each employee's extract rows (one per extract date) are folded in date order with
+    the ``aggregate`` higher-order function: a row opens a new version when a tracked
+    column differs from the version currently open (the same rule as
+    :func:`scd2_merge`).  One shuffle by key replaces one history rewrite per extract;
+    the array per key holds one row per extract date, so its size grows with the
+    number of extracts, not with the data.
+    """
+    lines = latest_lines(extracts)
+    others = [c for c in EMPLOYEE_COLUMNS if c != "employee_id"]
+    row = F.struct("extract_date", *others)
+    row_type = lines.select(row.alias("r")).schema["r"].dataType
+    per_key = lines.groupBy("employee_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+
+    def differs(cur, r):
+        terms = []
+        for c in tracked:
+            a, b = r[c], cur[c]
+            terms.append(~a.eqNullSafe(b) if null_safe else F.coalesce(a != b, F.lit(False)))
+        out = terms[0]
+        for t in terms[1:]:
+            out = out | t
+        return out
+
+    init = F.struct(F.array().cast(f"array<{row_type.simpleString()}>").alias("opened"),
+                    F.lit(None).cast(row_type).alias("cur"))
+
+    def step(acc, r):
+        opens = acc["cur"].isNull() | differs(acc["cur"], r)
+        return F.when(opens, F.struct(F.array_append(acc["opened"], r).alias("opened"),
+                                      r.alias("cur"))).otherwise(acc)
+
+    opened = per_key.select("employee_id",
+                            F.aggregate("rows", init, step)["opened"].alias("opened"))
+    v = opened.select("employee_id", F.size("opened").alias("m"),
+                      F.element_at("opened", -1)["extract_date"].alias("last_change"),
+                      "opened", F.posexplode("opened").alias("pos", "r"))
+    last = F.col("pos") == F.col("m") - 1
+    nxt = F.get(F.col("opened"), F.col("pos") + 1)["extract_date"]
+    stamp = F.to_timestamp(F.col("last_change").cast("string"))
+    return v.select(
+        "employee_id", *[F.col("r")[c].alias(c) for c in others],
+        F.when(F.col("pos") == 0, F.lit(OPEN_START).cast("date"))
+        .otherwise(F.col("r")["extract_date"]).alias("start_date"),
+        F.when(last, F.lit(OPEN_END).cast("date")).otherwise(F.date_sub(nxt, 1)).alias("end_date"),
+        F.when(last, F.lit("1")).otherwise(F.lit("0")).alias("active_flag"),
+        stamp.alias("loaded_at"))
+
+
 def active_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("active_flag") == "1")
 
