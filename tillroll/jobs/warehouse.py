@@ -120,10 +120,12 @@ def load_sales_fact(spark: SparkSession, tables_dir: str, buckets: int = 2,
     fact = warehouse.sales_fact(landed)
     path = f"{new_run_dir(spark, 'sales_fact')}/{table}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    write_bucketed(fact, table, path, buckets, ["item_id"], ["item_id"],
-                   partition_by=["visit_date", "company"])
-    loaded = spark.table(table).join(fact.select("visit_date", "company").distinct(),
-                                     ["visit_date", "company"], "left_semi")
+    created = write_bucketed(fact, table, path, buckets, ["item_id"], ["item_id"],
+                             partition_by=["visit_date", "company"])
+    loaded = spark.table(table)
+    if not created:
+        loaded = loaded.join(fact.select("visit_date", "company").distinct(),
+                             ["visit_date", "company"], "left_semi")
     check_counts(landed, loaded, "sales fact")
     return spark.table(table).select(*[n for n, _ in warehouse.SALES_SCHEMA])
 

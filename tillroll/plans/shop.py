@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_name_timestamp
 from tillroll.functions.numeric import ratio_half_up
 from tillroll.operators.relational import salted_pairs, small, top_k_distinct, top_n_per_group
+from tillroll.session import cut_lineage
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -35,6 +36,15 @@ def customer_product_rows(lines: DataFrame) -> DataFrame:
             .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def _reused(df: DataFrame, materialize: bool) -> DataFrame:
+    """Materialise a reduced table that several branches of one plan read.
+
+    Without it every branch would scan and deduplicate the order lines again; with it
+    the lines are shuffled once and the branches read the (smaller) reduced table.
+    """
+    return cut_lineage(df) if materialize else df
+
+
 def order_timestamps(lines: DataFrame) -> DataFrame:
     """One row per line_id with the order date text parsed to a UTC timestamp and day."""
     ts = month_name_timestamp(F.col("order_date"))
@@ -131,13 +141,13 @@ def also_bought_counts(lines: DataFrame, product_id: int = 1,
 
 
 def co_purchase_recommendations(lines: DataFrame, catalog: DataFrame, top: int = 10,
-                                n: int = 3) -> DataFrame:
+                                n: int = 3, materialize: bool = True) -> DataFrame:
     """For products with the ``top`` greatest distinct line counts, their ``n`` best partners.
 
     score(A, B) = sum over customers of rows(c, A) * rows(c, B); ties by smaller id.
     Output arrays of ids, names and scores are aligned in rank order.
     """
-    cp = customer_product_rows(lines)
+    cp = _reused(customer_product_rows(lines), materialize)
     counts = cp.groupBy("product_id").agg(F.sum("rows").alias("n_lines"))
     anchors = top_k_distinct(counts, "n_lines", top).select(F.col("product_id").alias("anchor_id"))
     a = (cp.join(F.broadcast(anchors), cp.product_id == anchors.anchor_id)
@@ -181,7 +191,7 @@ def rebase_product_cost(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def association_rules(lines: DataFrame, top: int = 10, both_directions: bool = False,
                       all_baskets: bool = False, min_support: float | None = None,
                       min_confidence: float | None = None,
-                      min_lift: float | None = None) -> DataFrame:
+                      min_lift: float | None = None, materialize: bool = True) -> DataFrame:
     """Support, confidence and lift of product pairs led by the top-selling products.
 
     Baskets are orders.  Top products have a total quantity among the ``top`` greatest
@@ -190,10 +200,12 @@ def association_rules(lines: DataFrame, top: int = 10, both_directions: bool = F
     and ``all_baskets`` makes N the number of all baskets.  Ratios are exact and
     rounded half up to 2 places.
     """
-    dl = distinct_lines(lines, "order_id", "product_id", "quantity")
-    totals = dl.groupBy("product_id").agg(F.sum("quantity").alias("tq"))
+    # one row per (basket, product) with its quantity; every branch below reads this
+    bp = _reused(distinct_lines(lines, "order_id", "product_id", "quantity")
+                 .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("q")), materialize)
+    totals = bp.groupBy("product_id").agg(F.sum("q").alias("tq"))
     tops = top_k_distinct(totals, "tq", top).select(F.col("product_id").alias("product_a"))
-    bp = dl.select("order_id", "product_id").distinct()
+    bp = bp.select("order_id", "product_id")
     freq = bp.groupBy("product_id").agg(F.count(F.lit(1)).alias("f"))
     held = bp.join(F.broadcast(tops), bp.product_id == tops.product_a).select("order_id", "product_a")
     if all_baskets:

@@ -105,24 +105,26 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 def write_bucketed(df: DataFrame, name: str, path: str, buckets: int, by: Sequence[str],
                    sort: Sequence[str], partition_by: Sequence[str] = (),
-                   fmt: str = "parquet") -> None:
+                   fmt: str = "parquet") -> bool:
     """Write a catalog table hashed into ``buckets`` by ``by`` and sorted within buckets.
 
     Later joins and aggregations on ``by`` read the buckets without a shuffle.
     When the table exists, rows replace only the partitions present in ``df``.
+    Returns True when the table was created by this call.
     """
     exists = spark_table_exists(df.sparkSession, name)
     if exists:
         with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode",
                              "dynamic"):
             df.select(*df.sparkSession.table(name).columns).write.insertInto(name, overwrite=True)
-        return
+        return False
     w = (rebalanced(df, partition_by).write.format(fmt).option("path", path)
          .bucketBy(buckets, *by).sortBy(*sort))
     if partition_by:
         w = w.partitionBy(*partition_by)
     with parallel_write(df.sparkSession, partition_by):
         w.mode("overwrite").saveAsTable(name)
+    return True
 
 
 def spark_table_exists(spark: SparkSession, name: str) -> bool:

@@ -56,6 +56,12 @@ def _append_landed(batch: DataFrame, path: str, keys: Sequence[str],
     return append_new_by_key(batch, path, keys, partition_by)
 
 
+def _append_only(batch: DataFrame, path: str, keys: Sequence[str],
+                 partition_by: Sequence[str] = ()) -> None:
+    """Append unseen rows of a batch when nothing later in the batch needs them."""
+    append_new_by_key(batch, path, keys, partition_by, return_rows=False)
+
+
 def land_messages(spark: SparkSession, source: str, table: str, checkpoint: str,
                   transport: str = "files", trigger: dict | None = None) -> StreamingQuery:
     """Land every message once, partitioned by topic and UTC arrival day."""
@@ -63,7 +69,7 @@ def land_messages(spark: SparkSession, source: str, table: str, checkpoint: str,
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.withColumn("arrival_day", F.to_date("ts"))
-        _append_landed(rows, table, TOPIC_KEYS, ["topic", "arrival_day"]).unpersist()
+        _append_only(rows, table, TOPIC_KEYS, ["topic", "arrival_day"])
 
     return run_stream(stream, handle, checkpoint, trigger)
 
@@ -74,13 +80,13 @@ def flatten_posts_stream(spark: SparkSession, source: str, table: str, checkpoin
     posts = messages.flatten_posts(read_topic(spark, source, "posts", transport))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        _append_landed(batch, table, ["partition", "offset"], ["partition"]).unpersist()
+        _append_only(batch, table, ["partition", "offset"], ["partition"])
 
     return run_stream(posts, handle, checkpoint, trigger)
 
 
 def publish_mirrored(batch: DataFrame, topic_path: str, topic: str,
-                     key: str | None, value) -> DataFrame:
+                     key: str | None, value) -> None:
     """Publish one message per row to a files-transport topic, exactly once.
 
     The output message keeps the (partition, offset) of the input message it came
@@ -89,7 +95,7 @@ def publish_mirrored(batch: DataFrame, topic_path: str, topic: str,
     msgs = batch.select(F.lit(topic).alias("topic"), "partition", "offset",
                         (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
                         value.cast("string").alias("value"), F.current_timestamp().alias("ts"))
-    return _append_landed(msgs, topic_path, ["partition", "offset"], ["partition"])
+    _append_only(msgs, topic_path, ["partition", "offset"], ["partition"])
 
 
 def keyword_filter_stream(spark: SparkSession, source: str, out_topic: str, checkpoint: str,
@@ -101,7 +107,7 @@ def keyword_filter_stream(spark: SparkSession, source: str, out_topic: str, chec
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         value = F.to_json(F.struct("id", "text", "matched"))
-        publish_mirrored(batch, out_topic, "posts_matched", "id", value).unpersist()
+        publish_mirrored(batch, out_topic, "posts_matched", "id", value)
 
     return run_stream(hits, handle, checkpoint, trigger)
 
@@ -116,7 +122,7 @@ def replay_prices_stream(spark: SparkSession, source: str, out_topic: str, check
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         value = F.to_json(F.struct("event_ts", "action", "sell_price", "was_price"))
-        publish_mirrored(batch, out_topic, "price_events", "store_code", value).unpersist()
+        publish_mirrored(batch, out_topic, "price_events", "store_code", value)
 
     return run_stream(events, handle, checkpoint, trigger)
 
@@ -147,7 +153,6 @@ def tumbling_kpi_stream(spark: SparkSession, source: str, posts_table: str, kpi_
     def handle(batch: DataFrame, _batch_id: int) -> None:
         fresh = _append_landed(batch, posts_table, ["partition", "offset"], ["window_day"])
         days = touched_partitions(fresh, ["window_day"])
-        fresh.unpersist()
         rewrite_partitions(spark, days, posts_table, kpi_table, ["window_day"],
                            lambda rows: messages.tumbling_kpi(rows, size).withColumn(
                                "window_day", F.to_date("window_start")))
@@ -181,7 +186,6 @@ def store_sales_totals_stream(spark: SparkSession, source: str, schema: str, lin
     def handle(batch: DataFrame, _batch_id: int) -> None:
         fresh = _append_landed(batch, lines_table, ["scan_id"], ["visit_date"])
         days = touched_partitions(fresh, ["visit_date"])
-        fresh.unpersist()
         rewrite_partitions(spark, days, lines_table, totals_table, ["visit_date"], totals)
 
     return run_stream(lines, handle, checkpoint, trigger)
@@ -216,11 +220,11 @@ def survey_files_stream(spark: SparkSession, folder: str, out_topic: str, produc
                                F.col("file_name").alias("key"),
                                F.to_json(F.struct("records")).alias("value"),
                                F.col("produced_at").alias("ts"))
-        _append_landed(msgs, out_topic, ["key"]).unpersist()
+        _append_only(msgs, out_topic, ["key"])
         counts = per_file.select("file_name", "record_count", "score_sum",
                                  F.col("record_count").cast("bigint").alias("produced_count"),
                                  "produced_at")
-        _append_landed(counts, produced_table, ["file_name"]).unpersist()
+        _append_only(counts, produced_table, ["file_name"])
 
     return run_stream(files, handle, checkpoint, trigger)
 
@@ -237,7 +241,7 @@ def survey_consumer_stream(spark: SparkSession, topic_path: str, consumed_table:
     def handle(batch: DataFrame, _batch_id: int) -> None:
         counts = batch.select("file_name", F.size("b.records").cast("bigint").alias("consumed_count"),
                               F.current_timestamp().alias("consumed_at"))
-        _append_landed(counts, consumed_table, ["file_name"]).unpersist()
+        _append_only(counts, consumed_table, ["file_name"])
 
     return run_stream(parsed, handle, checkpoint, trigger)
 

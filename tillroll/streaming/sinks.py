@@ -47,12 +47,14 @@ def partition_filter(partition_by: Sequence[str], values: list[tuple]) -> Column
 
 
 def append_new_by_key(batch: DataFrame, path: str, keys: Sequence[str],
-                      partition_by: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
+                      partition_by: Sequence[str] = (), fmt: str = "parquet",
+                      return_rows: bool = True) -> DataFrame | None:
     """Append the rows of ``batch`` whose ``keys`` are not yet in the table at ``path``.
 
     Keys must determine the partition columns (copies of a message share them).
-    Returns the appended rows, materialised in the shared checkpoint folder before the
-    append, so using them afterwards never re-runs the anti-join against the grown table.
+    With ``return_rows`` the appended rows are returned, materialised in the shared
+    checkpoint folder before the append, so using them afterwards never re-runs the
+    anti-join against the grown table; otherwise nothing is returned.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys))
@@ -62,13 +64,15 @@ def append_new_by_key(batch: DataFrame, path: str, keys: Sequence[str],
             existing = existing.where(partition_filter(partition_by,
                                                        touched_partitions(fresh, partition_by)))
         fresh = fresh.join(existing.select(*keys), list(keys), "left_anti")
-    fresh = cut_lineage(fresh.select(*batch.columns))
+    fresh = fresh.select(*batch.columns)
+    if return_rows:
+        fresh = cut_lineage(fresh)
     w = rebalanced(fresh, partition_by).write.format(fmt).mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     with parallel_write(spark, partition_by):
         w.save(path)
-    return fresh
+    return fresh if return_rows else None
 
 
 def rewrite_partitions(spark: SparkSession, values: list[tuple], source_path: str,
