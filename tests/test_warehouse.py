@@ -82,3 +82,20 @@ def test_load_status_rules(spark):
     got = {r.table_name: r.status for r in warehouse.load_status(obs, n=2).collect()}
     assert got == {"steady": "not_started", "done": "complete", "moving": "in_progress",
                    "short": "timed_out", "flat_then_up": "in_progress"}
+
+
+def test_table_management(spark, tiny_dir, scratch_dir):
+    from tillroll.sinks.tables import insert_overwrite, insert_rows, load_files, save_table
+
+    items = spark.read.parquet(f"{tiny_dir}/merch.parquet").select("item_id", "geo", "item_desc")
+    save_table(items, "items_copy", path=f"{scratch_dir}/items_copy")
+    insert_rows(spark, "items_copy", [(-1, "US", "made-up test item")])
+    assert spark.table("items_copy").count() == items.count() + 1
+    # columns given in another order still land by name
+    insert_overwrite(items.select("item_desc", "item_id", "geo"), "items_copy")
+    assert spark_rows(spark.table("items_copy")) == spark_rows(items)
+    items.write.parquet(f"{scratch_dir}/more_items")
+    load_files(spark, f"{scratch_dir}/more_items", "items_copy")
+    assert spark.table("items_copy").count() == 2 * items.count()
+    load_files(spark, f"{scratch_dir}/more_items", "items_copy", overwrite=True)
+    assert spark.table("items_copy").count() == items.count()

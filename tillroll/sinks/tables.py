@@ -171,3 +171,39 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     """Name an intermediate result as a session view and return it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def save_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
+    """Create-table-as-select into the catalog, replacing any old table of that name."""
+    w = df.write.format(fmt).mode("overwrite")
+    if path:
+        w = w.option("path", path)
+    w.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def insert_overwrite(df: DataFrame, name: str) -> None:
+    """Replace the rows of an existing table, keeping its schema.
+
+    Columns are matched by name and cast to the table's types (not by position).
+    """
+    spark = df.sparkSession
+    target = spark.table(name).schema
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target]) \
+        .write.insertInto(name, overwrite=True)
+
+
+def insert_rows(spark: SparkSession, name: str, rows: list[tuple]) -> None:
+    """Append literal rows to an existing table (values in the table's column order)."""
+    schema = spark.table(name).schema
+    spark.createDataFrame(rows, schema).write.insertInto(name, overwrite=False)
+
+
+def load_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+               overwrite: bool = False, options: dict[str, str] | None = None) -> None:
+    """Read files of format ``fmt`` and append them to (or replace the rows of) a table."""
+    df = spark.read.format(fmt).options(**(options or {})).schema(spark.table(name).schema).load(path)
+    if overwrite:
+        insert_overwrite(df, name)
+    else:
+        df.write.insertInto(name, overwrite=False)
