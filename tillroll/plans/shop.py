@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_name_timestamp
@@ -74,7 +74,9 @@ def top_profit_per_month(lines: DataFrame, catalog: DataFrame) -> DataFrame:
                 F.first("product_name").alias("product_name"),
                 F.first("supplier_name").alias("supplier_name"))
            .withColumn("profit", F.col("revenue") - F.col("cost")))
-    best = per.withColumn("_best", F.max("profit").over(Window.partitionBy("month")))
+    # the month's greatest profit comes from a grouped max joined back: a window by
+    # month would put every product of a month into one task
+    best = per.join(per.groupBy("month").agg(F.max("profit").alias("_best")), "month")
     return (best.where((F.col("profit") == F.col("_best")) & (F.col("profit") > 0))
             .select("month", "product_id", "product_name", "supplier_name",
                     F.col("profit").cast("decimal(38,2)").alias("profit"),
