@@ -215,3 +215,40 @@ WITH sub AS (SELECT item_id FROM (SELECT item_id, row_number() OVER (PARTITION B
              WHERE rn <= 500)
 SELECT * FROM scan_lines WHERE visit_date >= DATE '2024-03-01' AND item_id IN (SELECT item_id FROM sub)
 """
+
+
+def latest_region_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.latest_region_records(read_table(spark, tables_dir, "territory_feed"))
+
+
+_LATEST_REGION_SQL = """
+WITH r AS (SELECT region.id AS region_id, region.name AS region_name, region.manager AS region_manager,
+                  record.company AS company, geo, record.received_ts AS received_ts,
+                  row_number() OVER (PARTITION BY region.id ORDER BY
+                      try_cast(record.received_ts AS TIMESTAMP) DESC NULLS LAST,
+                      region.name DESC NULLS LAST, region.manager DESC NULLS LAST,
+                      record.company DESC NULLS LAST, geo DESC NULLS LAST,
+                      record.received_ts DESC NULLS LAST) AS rn,
+                  count(*) OVER (PARTITION BY region.id) AS records
+           FROM territory_feed)
+"""
+
+LATEST_REGION_RECORDS_SQL = _LATEST_REGION_SQL + """
+SELECT region_id, region_name, region_manager, company, geo, received_ts, records FROM r WHERE rn = 1
+"""
+
+
+def store_region_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.store_region_mismatches(read_table(spark, tables_dir, "outlets"),
+                                          read_table(spark, tables_dir, "territory_feed"))
+
+
+STORE_REGION_MISMATCHES_SQL = _LATEST_REGION_SQL + """
+, c AS (SELECT region_id, region_name AS feed_region_name FROM r WHERE rn = 1),
+j AS (SELECT o.store_id, o.store_name, o.company, o.region_id, o.region_name AS store_region_name,
+             c.feed_region_name,
+             CASE WHEN c.feed_region_name IS NULL THEN 'missing_region'
+                  WHEN o.region_name IS DISTINCT FROM c.feed_region_name THEN 'name_differs' END AS issue
+      FROM outlets o LEFT JOIN c ON c.region_id = o.region_id)
+SELECT * FROM j WHERE issue IS NOT NULL
+"""

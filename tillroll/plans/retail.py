@@ -123,6 +123,41 @@ def latest_region_names(feed: DataFrame, company: str | None = None) -> DataFram
             .select("region_id", F.col("s.name").alias("region_name")))
 
 
+def latest_region_records(feed: DataFrame) -> DataFrame:
+    """The current record of each region from a feed that re-sends regions.
+
+    Current = greatest received time (parsed; unparsable or null lowest), then greatest
+    name.  ``records`` counts the feed rows seen for the region.
+    """
+    received = F.try_to_timestamp(F.col("record.received_ts"))
+    pick = F.max(F.struct(received.alias("r"), F.col("region.name").alias("name"),
+                          F.col("region.manager").alias("manager"),
+                          F.col("record.company").alias("company"), F.col("geo"),
+                          F.col("record.received_ts").alias("received_ts"))).alias("p")
+    return (feed.groupBy(F.col("region.id").alias("region_id"))
+            .agg(pick, F.count(F.lit(1)).alias("records"))
+            .select("region_id", F.col("p.name").alias("region_name"),
+                    F.col("p.manager").alias("region_manager"), F.col("p.company").alias("company"),
+                    F.col("p.geo").alias("geo"), F.col("p.received_ts").alias("received_ts"),
+                    "records"))
+
+
+def store_region_mismatches(stores: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stores whose region has no feed record, or whose own copy of the region name
+    differs from the feed's current name (exact text; a null store-side name differs)."""
+    current = small(latest_region_records(feed).select("region_id",
+                                                       F.col("region_name").alias("feed_region_name")))
+    joined = stores.select("store_id", "store_name", "company", "region_id",
+                           F.col("region_name").alias("store_region_name")).join(
+        current, "region_id", "left")
+    issue = (F.when(F.col("feed_region_name").isNull(), F.lit("missing_region"))
+             .when(~F.col("store_region_name").eqNullSafe(F.col("feed_region_name")),
+                   F.lit("name_differs")))
+    return (joined.withColumn("issue", issue).where(F.col("issue").isNotNull())
+            .select("store_id", "store_name", "company", "region_id", "store_region_name",
+                    "feed_region_name", "issue"))
+
+
 def out_of_stock_daily(stock: DataFrame, sales: DataFrame, stores: DataFrame, items: DataFrame,
                        feed: DataFrame, company: str = "CO20", geo: str = "US") -> DataFrame:
     """Each stock row of one company and geo beside the same day's summed sales.
