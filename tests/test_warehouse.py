@@ -99,3 +99,15 @@ def test_table_management(spark, tiny_dir, scratch_dir):
     assert spark.table("items_copy").count() == 2 * items.count()
     load_files(spark, f"{scratch_dir}/more_items", "items_copy", overwrite=True)
     assert spark.table("items_copy").count() == items.count()
+
+
+def test_external_table_drop_keeps_files(spark, tiny_dir, scratch_dir):
+    from tillroll.sinks.tables import register_table
+
+    path = f"{scratch_dir}/lines"
+    spark.read.parquet(f"{tiny_dir}/scan_lines.parquet").write.parquet(path)
+    before = sorted(os.listdir(path))
+    t = register_table(spark, "lines_external", path)
+    assert t.count() == spark.read.parquet(path).count()
+    spark.sql("DROP TABLE lines_external")
+    assert sorted(os.listdir(path)) == before
