@@ -11,6 +11,7 @@ from tillroll.session import read_table
 
 
 def page_sessions_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per page and day (a gap over 10 minute boundaries ends a session)."""
     views = behaviour.page_views(read_table(spark, tables_dir, "events"))
     return behaviour.sessions_per_day(views, gap_minutes=10)
 
@@ -31,6 +32,7 @@ SELECT page, day, count(*) FILTER (WHERE ends) AS sessions FROM f GROUP BY 1, 2
 
 
 def page_session_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session per page, day and user with its first and last view and view count."""
     views = behaviour.page_views(read_table(spark, tables_dir, "events"))
     return behaviour.session_spans(views, gap_minutes=10)
 
@@ -50,6 +52,7 @@ def _assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_experiment_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Experiment log lines parsed to group, experiment id and assignment date."""
     return _assignments(spark, tables_dir).select(
         "partition", "offset", "group_type", "experiment", "assignment_date")
 
@@ -76,6 +79,7 @@ SELECT partition, "offset", group_type, experiment, assignment_date FROM k
 
 
 def experiment_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignment rows per group and experiment."""
     return behaviour.group_sizes(_assignments(spark, tables_dir))
 
 
@@ -85,6 +89,7 @@ SELECT group_type, experiment, count(*) AS assignments FROM k GROUP BY 1, 2
 
 
 def experiment_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users beside assignment rows per group and experiment."""
     a = _assignments(spark, tables_dir).withColumn("user", behaviour.assigned_user("value"))
     return behaviour.distinct_users(a)
 
@@ -96,6 +101,7 @@ FROM k GROUP BY 1, 2
 
 
 def experiment_peak_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest day or days of each experiment."""
     return behaviour.peak_days(_assignments(spark, tables_dir))
 
 
@@ -108,6 +114,7 @@ WHERE assignments = (SELECT max(assignments) FROM d d2 WHERE d2.experiment = d.e
 
 
 def overall_peak_day_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-experiment counts on the busiest day or days overall, with the day total."""
     return behaviour.overall_peak_breakdown(_assignments(spark, tables_dir))
 
 

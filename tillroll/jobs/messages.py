@@ -38,6 +38,7 @@ PARSED_POSTS_SQL = POSTS_SQL + "SELECT * FROM p"
 
 
 def post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parsed post with the list of its hashtags."""
     return messages.post_hashtags(parsed_posts(spark, tables_dir))
 
 
@@ -52,6 +53,7 @@ POST_HASHTAGS_SQL = _TAGS_SQL + 'SELECT partition, "offset", id, hashtags FROM t
 
 
 def daily_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and mentions per UTC day and lower-cased hashtag."""
     return messages.daily_hashtag_counts(parsed_posts(spark, tables_dir))
 
 
@@ -73,6 +75,7 @@ def _price_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_price_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly sums of sell and was prices of pending price events in a month, with ratio."""
     return messages.timeseries_rollup(_price_events(spark, tables_dir), "2024-01-11T00:00:00Z",
                                       "2024-02-11T00:00:00Z", grain="hour", action="PENDING")
 
@@ -101,6 +104,7 @@ GROUP BY 1
 
 
 def daily_price_rollup_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price sums per action over the quarter, empty days filled with zero."""
     return messages.daily_rollup_filled(_price_events(spark, tables_dir), "2024-01-01T00:00:00Z",
                                         "2024-04-01T00:00:00Z")
 
@@ -121,6 +125,7 @@ FROM days CROSS JOIN acts LEFT JOIN agg ON agg.day = days.day AND agg.action = a
 
 
 def survey_batch_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each survey batch as aligned arrays of transaction numbers and scores, with a count."""
     return messages.survey_batches(_topic(spark, tables_dir, "surveys"))
 
 
@@ -138,6 +143,7 @@ FROM b WHERE b.records IS NOT NULL
 
 
 def dedupe_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered, distinct and redelivered messages per topic and partition."""
     return messages.delivery_counts(read_table(spark, tables_dir, "raw_messages"))
 
 

@@ -16,6 +16,7 @@ from tillroll.sinks.tables import create_view, overwrite_static_partition, write
 
 
 def store_item_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and sums of units, amount, cost and returns per store, item and day."""
     return retail.store_item_daily_sales(read_table(spark, tables_dir, "scan_lines"))
 
 
@@ -28,6 +29,7 @@ FROM (SELECT DISTINCT * FROM scan_lines) GROUP BY 1, 2, 3
 
 
 def dept_daily_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, returns and return rate per company, department and day."""
     return retail.dept_daily_return_rate(read_table(spark, tables_dir, "scan_lines"))
 
 
@@ -42,6 +44,7 @@ FROM g
 
 
 def store_sales_day_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sales day, active days and extreme line amounts per store."""
     return retail.store_sales_day_span(read_table(spark, tables_dir, "scan_lines"))
 
 
@@ -53,6 +56,7 @@ FROM scan_lines GROUP BY 1
 
 
 def distinct_items_per_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct items and lines per store and day."""
     return retail.distinct_items_per_store_day(read_table(spark, tables_dir, "scan_lines"))
 
 
@@ -63,10 +67,12 @@ FROM scan_lines GROUP BY 1, 2
 
 
 def approx_distinct_items_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct items per store (HyperLogLog++, 1% relative error)."""
     return retail.approx_distinct_items_per_store(read_table(spark, tables_dir, "scan_lines"))
 
 
 def latest_stock_per_store_item_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest on-hand figure per store, item and business day, with version count."""
     return retail.latest_stock(read_table(spark, tables_dir, "stock_daily"))
 
 
@@ -80,6 +86,7 @@ SELECT store_id, item_id, business_date, company, on_hand, load_ts, versions FRO
 
 
 def late_inventory_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded after the next-day load and the worst delay, per company and business day."""
     return retail.late_inventory_loads(read_table(spark, tables_dir, "stock_daily"))
 
 
@@ -94,6 +101,7 @@ FROM s GROUP BY 1, 2
 
 
 def stock_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest stock rows on days when the item did not sell in the store."""
     return retail.stock_without_sales(read_table(spark, tables_dir, "stock_daily"),
                                       read_table(spark, tables_dir, "scan_lines"))
 
@@ -109,6 +117,7 @@ WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM scan_lines s WHERE s.store_id = r.sto
 
 
 def top_category_per_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category with the greatest sales amount per store and day."""
     return retail.top_category_per_store_day(read_table(spark, tables_dir, "scan_lines"),
                                              read_table(spark, tables_dir, "merch"),
                                              read_table(spark, tables_dir, "outlets"))
@@ -169,6 +178,7 @@ OUT_OF_STOCK_DAILY_SQL = _OOS_BASE_SQL + "SELECT * FROM oos"
 
 def out_of_stock_by_region_day(spark: SparkSession, tables_dir: str, company: str = "CO20",
                                geo: str = "US") -> DataFrame:
+    """Store-items checked and out of stock per region and day, for one company and geo."""
     return retail.out_of_stock_by_region_day(_out_of_stock(spark, tables_dir, company, geo))
 
 
@@ -218,6 +228,7 @@ SELECT * FROM scan_lines WHERE visit_date >= DATE '2024-03-01' AND item_id IN (S
 
 
 def latest_region_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of each region from the re-sent region feed."""
     return retail.latest_region_records(read_table(spark, tables_dir, "territory_feed"))
 
 
@@ -239,6 +250,7 @@ SELECT region_id, region_name, region_manager, company, geo, received_ts, record
 
 
 def store_region_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores whose region is missing from the feed or whose region name differs from it."""
     return retail.store_region_mismatches(read_table(spark, tables_dir, "outlets"),
                                           read_table(spark, tables_dir, "territory_feed"))
 

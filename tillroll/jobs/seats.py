@@ -9,16 +9,19 @@ from tillroll.session import read_table
 
 
 def free_seat_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more free seats after each booked seat, per cinema row and day."""
     return seats.free_seat_runs(read_table(spark, tables_dir, "booked_seats"),
                                 read_table(spark, tables_dir, "hall_rows"))
 
 
 def free_seat_runs_with_leading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free seat runs including the seats before the first booking of a row."""
     return seats.free_seat_runs(read_table(spark, tables_dir, "booked_seats"),
                                 read_table(spark, tables_dir, "hall_rows"), include_leading=True)
 
 
 def theatre_day_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seats booked, capacity, occupancy, double bookings and invalid bookings per cinema and day."""
     return seats.theatre_day_occupancy(read_table(spark, tables_dir, "booked_seats"),
                                        read_table(spark, tables_dir, "hall_rows"))
 

@@ -15,6 +15,7 @@ from tillroll.session import read_table
 
 
 def top_profit_product_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most profitable products of each month name (years pooled), with supplier and margin."""
     return shop.top_profit_per_month(read_table(spark, tables_dir, "shop_lines"),
                                      read_table(spark, tables_dir, "catalog"))
 
@@ -35,6 +36,7 @@ FROM b WHERE profit = best AND profit > 0
 
 
 def monthly_supplier_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost, profit and distinct orders per supplier and calendar month."""
     return shop.monthly_supplier_revenue(read_table(spark, tables_dir, "shop_lines"),
                                          read_table(spark, tables_dir, "catalog"))
 
@@ -76,6 +78,7 @@ GROUP BY 1, 2
 
 
 def parse_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order date text ('Mon d yyyy h:mm:ss:SSSAM') parsed to a UTC timestamp and day per line."""
     return shop.order_timestamps(read_table(spark, tables_dir, "shop_lines"))
 
 
@@ -88,6 +91,7 @@ SELECT line_id, order_id, order_ts, CAST(order_ts AS DATE) AS order_day FROM t
 
 
 def top_products_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose total ordered quantity is among the 10 greatest distinct totals."""
     return shop.top_products_with_ties(read_table(spark, tables_dir, "shop_lines"), k=10)
 
 
@@ -101,6 +105,7 @@ SELECT product_id, total_quantity, rank FROM r WHERE rank <= 10
 
 
 def customer_product_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: products bought (ascending) with aligned quantity sums and line count."""
     return shop.customer_product_lists(read_table(spark, tables_dir, "shop_lines"))
 
 
@@ -116,6 +121,7 @@ FROM p GROUP BY customer_id
 
 
 def also_bought_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each other product was bought by the customers of product 1."""
     return shop.also_bought_counts(read_table(spark, tables_dir, "shop_lines"), product_id=1,
                                    include_self=False)
 
@@ -131,6 +137,7 @@ GROUP BY b.product_id
 
 
 def co_purchase_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the most-ordered products, the three products their customers also bought most."""
     return shop.co_purchase_recommendations(read_table(spark, tables_dir, "shop_lines"),
                                             read_table(spark, tables_dir, "catalog"), top=10, n=3)
 
@@ -158,6 +165,7 @@ GROUP BY best.anchor_id, an.product_name
 
 
 def shared_product_customer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered customer pairs (self-pairs included) who bought product 17."""
     return shop.shared_product_customers(read_table(spark, tables_dir, "shop_lines"), products=[17])
 
 
@@ -170,6 +178,7 @@ FROM d a JOIN d b USING (product_id)
 
 
 def rebase_product_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows of sold products with unit price set to the lowest sale price."""
     return shop.rebase_product_cost(read_table(spark, tables_dir, "shop_lines"),
                                     read_table(spark, tables_dir, "catalog"))
 
@@ -183,10 +192,12 @@ USING (product_id)
 
 
 def basket_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support, confidence and lift of pairs led by a top-selling product (A < B)."""
     return shop.association_rules(read_table(spark, tables_dir, "shop_lines"), top=10)
 
 
 def basket_association_rules_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules from every top-selling product to every co-bought product, over all baskets."""
     return shop.association_rules(read_table(spark, tables_dir, "shop_lines"), top=10,
                                   both_directions=True, all_baskets=True)
 
@@ -221,4 +232,5 @@ BASKET_ASSOCIATION_RULES_ALL_PAIRS_SQL = _rules_sql("a.product_id <> b.product_i
 
 
 def approx_customers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers per product (HyperLogLog++, 1% relative error)."""
     return shop.approx_customers_per_product(read_table(spark, tables_dir, "shop_lines"))

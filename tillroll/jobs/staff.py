@@ -108,12 +108,14 @@ def employee_current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, salary total and commission earners per department of the current snapshot."""
     snap = staff.current_snapshot(_history(spark, tables_dir),
                                   read_table(spark, tables_dir, "org_units"))
     return staff.department_headcount(snap)
 
 
 def employee_history_as_of(spark: SparkSession, tables_dir: str, day: str = "2024-02-20") -> DataFrame:
+    """Each employee's history version valid on a given date."""
     return staff.history_as_of(_history(spark, tables_dir), day)
 
 
@@ -123,6 +125,7 @@ def _latest_extract_date(extracts: DataFrame) -> dt.date:
 
 def changed_employee_keys(spark: SparkSession, tables_dir: str,
                           day: dt.date | None = None) -> DataFrame:
+    """Employees of an extract whose tracked columns differ (null-safely) from their active version."""
     extracts = read_table(spark, tables_dir, "staff_extracts")
     day = day or _latest_extract_date(extracts)
     history = _history(spark, tables_dir, before=day)
@@ -132,6 +135,7 @@ def changed_employee_keys(spark: SparkSession, tables_dir: str,
 
 
 def new_employee_keys(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Employees appearing for the first time in an extract."""
     extracts = read_table(spark, tables_dir, "staff_extracts")
     return staff.new_keys(extracts, day or _latest_extract_date(extracts))
 
@@ -147,6 +151,7 @@ WHERE rn = 1 AND employee_id NOT IN (SELECT employee_id FROM staff_extracts
 
 
 def dedup_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of identical lines within one extract, with first line and copy count."""
     return staff.repeated_lines(read_table(spark, tables_dir, "staff_extracts"))
 
 
@@ -159,6 +164,7 @@ FROM staff_extracts GROUP BY ALL
 
 
 def normalize_hire_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mixed-format hire date text parsed to dates per employee."""
     return staff.hire_dates(read_table(spark, tables_dir, "staff_extracts"))
 
 

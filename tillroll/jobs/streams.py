@@ -21,6 +21,7 @@ def _topic_source(tables_dir: str) -> str:
 
 
 def land_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the topic table and lands each message once, by topic and arrival day."""
     run = new_run_dir(spark, "land_topic_messages")
     p.land_messages(spark, _topic_source(tables_dir), f"{run}/landed", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/landed").select(
@@ -35,6 +36,7 @@ FROM raw_messages
 
 
 def flatten_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams post messages, parses and cleans them, and appends each message once."""
     run = new_run_dir(spark, "flatten_posts")
     p.flatten_posts_stream(spark, _topic_source(tables_dir), f"{run}/posts", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/posts").select(
@@ -46,6 +48,7 @@ FLATTEN_POSTS_SQL = POSTS_SQL + "SELECT * FROM p"
 
 
 def keyword_post_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams posts and publishes those mentioning a tracked term to an output topic."""
     run = new_run_dir(spark, "keyword_post_filter")
     p.keyword_filter_stream(spark, _topic_source(tables_dir), f"{run}/out_topic", f"{run}/checkpoint")
     out = p.read_published(spark, f"{run}/out_topic", p.KEYWORD_MESSAGE_SCHEMA)
@@ -65,6 +68,7 @@ SELECT * FROM hits WHERE len(matched) > 0
 
 
 def replay_price_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams price messages and publishes each first array element as a typed event."""
     run = new_run_dir(spark, "replay_price_events")
     p.replay_prices_stream(spark, _topic_source(tables_dir), f"{run}/out_topic", f"{run}/checkpoint")
     out = p.read_published(spark, f"{run}/out_topic", p.PRICE_EVENT_SCHEMA)
@@ -78,6 +82,7 @@ REPLAY_PRICE_EVENTS_SQL = PRICES_SQL + "SELECT * FROM ev"
 
 
 def tumbling_post_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per language in 30-second event-time windows, exact however late posts arrive."""
     run = new_run_dir(spark, "tumbling_post_kpi")
     p.tumbling_kpi_stream(spark, _topic_source(tables_dir), f"{run}/posts", f"{run}/kpi",
                           f"{run}/checkpoint")
@@ -98,6 +103,7 @@ FROM w GROUP BY ws, user_lang
 
 
 def streaming_store_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams scan lines and keeps per store and day totals, each line counted once."""
     run = new_run_dir(spark, "store_sales_totals")
     schema = ", ".join(f"`{n}` {t}" for n, t in SALES_SCHEMA)
     p.store_sales_totals_stream(spark, f"{tables_dir.rstrip('/')}/scan_lines.parquet", schema,

@@ -27,6 +27,7 @@ class LoadCountMismatch(RuntimeError):
 
 
 def check_counts(source: DataFrame, target: DataFrame, what: str) -> None:
+    """Fail the load when the target row count differs from the source row count."""
     s, t = source.count(), target.count()
     if s != t:
         raise LoadCountMismatch(f"{what}: source has {s} rows, target has {t}")
