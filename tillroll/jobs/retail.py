@@ -264,3 +264,29 @@ j AS (SELECT o.store_id, o.store_name, o.company, o.region_id, o.region_name AS
       FROM outlets o LEFT JOIN c ON c.region_id = o.region_id)
 SELECT * FROM j WHERE issue IS NOT NULL
 """
+
+
+def inventory_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of stock cover per store and item: latest on-hand over the trailing 7-day
+    average of units sold."""
+    return retail.inventory_cover_days(read_table(spark, tables_dir, "stock_daily"),
+                                       read_table(spark, tables_dir, "scan_lines"))
+
+
+INVENTORY_COVER_DAYS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY store_id, item_id
+                 ORDER BY business_date DESC, load_ts DESC, updated_ts DESC NULLS LAST,
+                          on_hand DESC NULLS LAST) AS rn
+           FROM stock_daily),
+l AS (SELECT store_id, item_id, business_date AS as_of, on_hand FROM r WHERE rn = 1),
+d AS (SELECT store_id, item_id, visit_date, sum(units) AS units
+      FROM (SELECT DISTINCT * FROM scan_lines) WHERE item_id IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT l.store_id, l.item_id, l.as_of, l.on_hand, coalesce(sum(d.units), 0) AS units
+      FROM l LEFT JOIN d ON d.store_id = l.store_id AND d.item_id = l.item_id
+                        AND d.visit_date BETWEEN l.as_of - INTERVAL 6 DAY AND l.as_of
+      GROUP BY 1, 2, 3, 4)
+SELECT store_id, item_id, as_of, on_hand, CAST(units / 7 AS DECIMAL(19,4)) AS avg_daily_units,
+       CASE WHEN CAST(units / 7 AS DECIMAL(19,4)) > 0
+            THEN on_hand / CAST(CAST(units / 7 AS DECIMAL(19,4)) AS DOUBLE) END AS cover_days
+FROM p
+"""

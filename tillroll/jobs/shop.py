@@ -234,3 +234,21 @@ BASKET_ASSOCIATION_RULES_ALL_PAIRS_SQL = _rules_sql("a.product_id <> b.product_i
 def approx_customers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers per product (HyperLogLog++, 1% relative error)."""
     return shop.approx_customers_per_product(read_table(spark, tables_dir, "shop_lines"))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baskets per month and basket size, with their lines and quantity."""
+    return shop.basket_size_distribution(read_table(spark, tables_dir, "shop_lines"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH l AS (SELECT DISTINCT line_id, order_id, order_date, product_id, quantity FROM shop_lines),
+x AS (SELECT *, regexp_replace(trim(order_date), '\\s+', ' ', 'g') AS s FROM l),
+t AS (SELECT *, strftime({ORDER_TS_SQL}, '%Y-%m') AS year_month FROM x),
+b AS (SELECT year_month, order_id, count(DISTINCT product_id) AS basket_size, count(*) AS lines,
+             coalesce(sum(quantity), 0) AS quantity
+      FROM t WHERE year_month IS NOT NULL GROUP BY 1, 2)
+SELECT year_month, basket_size, count(*) AS baskets, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS quantity
+FROM b GROUP BY 1, 2
+"""

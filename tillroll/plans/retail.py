@@ -80,6 +80,34 @@ def latest_stock(stock: DataFrame) -> DataFrame:
                     "versions"))
 
 
+def inventory_cover_days(stock: DataFrame, sales: DataFrame, window_days: int = 7) -> DataFrame:
+    """Days of stock cover per store and item.
+
+    as_of is the latest business day with stock for the pair, on_hand its latest figure
+    (restatements resolved as in :func:`latest_stock`); avg_daily_units is the units sold
+    over the ``window_days`` days ending at as_of (distinct lines), divided by
+    ``window_days``; cover_days = on_hand / avg_daily_units, null when either is null or
+    the average is 0.  Both facts are reduced per (store, item, day) before they meet.
+    """
+    latest_day = (latest_stock(stock).groupBy("store_id", "item_id")
+                  .agg(F.max(F.struct("business_date", "on_hand")).alias("_l"))
+                  .select("store_id", "item_id", F.col("_l.business_date").alias("as_of"),
+                          F.col("_l.on_hand").alias("on_hand")))
+    daily = (distinct_scans(sales, "store_id", "item_id", "visit_date", "units")
+             .where(F.col("item_id").isNotNull())
+             .groupBy("store_id", "item_id", "visit_date").agg(F.sum("units").alias("units")))
+    l, d = latest_day.alias("l"), daily.alias("d")
+    in_window = ((F.col("l.store_id") == F.col("d.store_id")) & (F.col("l.item_id") == F.col("d.item_id"))
+                 & F.col("d.visit_date").between(F.date_sub(F.col("l.as_of"), window_days - 1),
+                                                 F.col("l.as_of")))
+    per_pair = (l.join(d, in_window, "left")
+                .groupBy("l.store_id", "l.item_id", "l.as_of", "l.on_hand")
+                .agg(F.coalesce(F.sum("d.units"), F.lit(0)).alias("units")))
+    avg = (per_pair["units"] / F.lit(window_days)).cast("decimal(19,4)")
+    return per_pair.select("store_id", "item_id", "as_of", "on_hand", avg.alias("avg_daily_units"),
+                           F.when(avg > 0, F.col("on_hand") / avg.cast("double")).alias("cover_days"))
+
+
 def late_inventory_loads(stock: DataFrame) -> DataFrame:
     """Rows loaded after the normal next-day load, per company and business day."""
     days_late = F.datediff(F.to_date("load_ts"), F.col("business_date")) - 1

@@ -244,3 +244,19 @@ def approx_customers_per_product(lines: DataFrame, rsd: float = 0.01) -> DataFra
     return (lines.groupBy("product_id")
             .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint")
                  .alias("approx_customers")))
+
+
+def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Baskets per calendar month and basket size (distinct products in the order), with
+    their lines and total quantity.  Lines whose order date does not parse are left out.
+    """
+    dl = distinct_lines(lines, "order_id", "order_date", "product_id", "quantity")
+    ym = F.date_format(month_name_timestamp(F.col("order_date")), "yyyy-MM")
+    baskets = (dl.withColumn("year_month", ym).where(F.col("year_month").isNotNull())
+               .groupBy("year_month", "order_id")
+               .agg(F.count_distinct("product_id").alias("basket_size"),
+                    F.count(F.lit(1)).alias("lines"),
+                    F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity")))
+    return (baskets.groupBy("year_month", "basket_size")
+            .agg(F.count(F.lit(1)).alias("baskets"), F.sum("lines").cast("bigint").alias("lines"),
+                 F.sum("quantity").cast("bigint").alias("quantity")))
