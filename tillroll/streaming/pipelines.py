@@ -21,7 +21,7 @@ from tillroll.plans.retail import distinct_scans
 from tillroll.session import cut_lineage
 from tillroll.sinks.tables import table_exists_at
 from tillroll.streaming.sinks import append_new_by_key, rewrite_partitions, touched_partitions
-from tillroll.streaming.topics import MAX_FILE_AGE, read_topic
+from tillroll.streaming.topics import MAX_FILE_AGE, read_topic, to_messages, write_topic
 
 TOPIC_KEYS = ["topic", "partition", "offset"]
 SURVEY_RECORDS = ("array<struct<member_guid:string,transaction_no:bigint,survey_id:string,"
@@ -98,16 +98,30 @@ def publish_mirrored(batch: DataFrame, topic_path: str, topic: str,
     _append_only(msgs, topic_path, ["partition", "offset"], ["partition"])
 
 
+def publish(batch: DataFrame, target: str, topic: str, key: str | None, value,
+            transport: str = "files", kafka_options: dict[str, str] | None = None) -> None:
+    """Publish one message per row: exactly once to a files topic (mirrored positions),
+    or to Kafka, where the producer's idempotence and retries give at-least-once."""
+    if transport == "kafka":
+        write_topic(to_messages(batch, topic, key, value), target, "kafka",
+                    {"kafka.enable.idempotence": "true", "kafka.acks": "all",
+                     **(kafka_options or {})})
+    else:
+        publish_mirrored(batch, target, topic, key, value)
+
+
 def keyword_filter_stream(spark: SparkSession, source: str, out_topic: str, checkpoint: str,
                           terms: Sequence[str] = ("sale", "discount", "coupon"),
-                          transport: str = "files", trigger: dict | None = None) -> StreamingQuery:
+                          transport: str = "files", trigger: dict | None = None,
+                          out_transport: str = "files",
+                          kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Forward posts that mention a tracked term to an output topic."""
     hits = messages.keyword_posts(messages.flatten_posts(read_topic(spark, source, "posts", transport)),
                                   terms)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         value = F.to_json(F.struct("id", "text", "matched"))
-        publish_mirrored(batch, out_topic, "posts_matched", "id", value)
+        publish(batch, out_topic, "posts_matched", "id", value, out_transport, kafka_options)
 
     return run_stream(hits, handle, checkpoint, trigger)
 
@@ -116,13 +130,15 @@ KEYWORD_MESSAGE_SCHEMA = "id bigint, text string, matched array<string>"
 
 
 def replay_prices_stream(spark: SparkSession, source: str, out_topic: str, checkpoint: str,
-                         transport: str = "files", trigger: dict | None = None) -> StreamingQuery:
+                         transport: str = "files", trigger: dict | None = None,
+                         out_transport: str = "files",
+                         kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Publish each price message's first array element as its own typed JSON event."""
     events = messages.price_events(read_topic(spark, source, "prices", transport))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         value = F.to_json(F.struct("event_ts", "action", "sell_price", "was_price"))
-        publish_mirrored(batch, out_topic, "price_events", "store_code", value)
+        publish(batch, out_topic, "price_events", "store_code", value, out_transport, kafka_options)
 
     return run_stream(events, handle, checkpoint, trigger)
 
