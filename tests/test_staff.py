@@ -146,3 +146,30 @@ def test_one_pass_history_matches_brute_force(spark, request, which):
     extracts = spark.read.parquet(f"{tables}/staff_extracts.parquet")
     got = spark_rows(staff.history_in_one_pass(extracts).select(*staff.HISTORY_COLUMNS))
     assert got == expected
+
+
+def test_merge_reads_bucketed_history_without_shuffling_it(spark, tiny_dir, scratch_dir):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    from tillroll.sinks.tables import read_version
+
+    extracts = spark.read.parquet(f"{tiny_dir}/staff_extracts.parquet")
+    days = sorted(r[0] for r in extracts.select("extract_date").distinct().collect())
+    state = f"{scratch_dir}/state"
+    jobs.build_history(spark, extracts, state, before=days[-1])
+    version, buckets = jobs._applied(spark, state)[-1][1:]
+    # a new session knows no catalog table: forget it, the files stay
+    spark.sql(f"DROP TABLE {version.rsplit('/', 1)[-1]}")
+    history = read_version(spark, version, bucket_by=staff.KEYS, buckets=buckets)
+    source = staff.latest_lines(extracts.where(F.col("extract_date") == F.lit(days[-1])))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        staff.scd2_merge(history, source, days[-1]).explain(mode="formatted")
+    plan = buf.getvalue()
+    assert "Bucketed: true" in plan
+    resumed = jobs.build_history(spark, extracts, state)
+    fresh = jobs.build_history(spark, extracts, f"{scratch_dir}/fresh")
+    assert spark_rows(resumed) == spark_rows(fresh)

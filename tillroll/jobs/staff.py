@@ -16,15 +16,26 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import staff
 from tillroll.session import new_run_dir, read_table
-from tillroll.sinks.tables import replace_table, replace_via_staging, table_exists_at
+from tillroll.sinks.tables import read_version, replace_table, replace_via_staging, table_exists_at
 
 
-def _applied(spark: SparkSession, state_dir: str) -> list[tuple[dt.date, str]]:
+def _applied(spark: SparkSession, state_dir: str) -> list[tuple[dt.date, str, int]]:
     progress = f"{state_dir}/progress"
     if not table_exists_at(spark, progress):
         return []
     rows = spark.read.parquet(progress).orderBy("extract_date").collect()
-    return [(r["extract_date"], r["version"]) for r in rows]
+    return [(r["extract_date"], r["version"], r["buckets"]) for r in rows]
+
+
+def _write_version(spark: SparkSession, history: DataFrame, state_dir: str, buckets: int,
+                   days: list[dt.date]) -> str:
+    """Write a history version (bucketed by employee), then record the applied days."""
+    path = replace_via_staging(history.select(*staff.HISTORY_COLUMNS), f"{state_dir}/history",
+                               bucket_by=staff.KEYS, buckets=buckets)
+    (spark.createDataFrame([(d, path, buckets) for d in days],
+                           "extract_date date, version string, buckets int")
+     .write.mode("append").parquet(f"{state_dir}/progress"))
+    return path
 
 
 def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
@@ -32,8 +43,10 @@ def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
     """Type-2 history after applying every extract (dated before ``before``, if given).
 
     From an empty history every pending extract is applied in one pass
-    (:func:`staff.history_in_one_pass`); later extracts are merged one at a time.  Only
-    the list of extract dates and the progress rows reach the driver.
+    (:func:`staff.history_in_one_pass`); later extracts are merged one at a time.  Each
+    version is bucketed by employee into as many buckets as the session's shuffle
+    partitions, so a merge shuffles only the extract, never the history.  Only the list
+    of extract dates and the progress rows reach the driver.
     """
     dates_df = extracts.select("extract_date").distinct()
     if before is not None:
@@ -42,35 +55,29 @@ def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
     done = _applied(spark, state_dir)
     current = done[-1][1] if done else None
     last = done[-1][0] if done else None
+    buckets = done[-1][2] if done else int(spark.conf.get("spark.sql.shuffle.partitions"))
     pending = [d for d in dates if last is None or d > last]
     if current is None and pending:
         upto = F.lit(pending[-1].isoformat()).cast("date")
         caught_up = staff.history_in_one_pass(extracts.where(F.col("extract_date") <= upto))
-        current = replace_via_staging(caught_up.select(*staff.HISTORY_COLUMNS),
-                                      f"{state_dir}/history")
-        (spark.createDataFrame([(d, current) for d in pending], "extract_date date, version string")
-         .write.mode("append").parquet(f"{state_dir}/progress"))
+        current = _write_version(spark, caught_up, state_dir, buckets, pending)
         last = pending[-1]
     for day in dates:
         if last is not None and day <= last:
             continue
         source = staff.latest_lines(extracts.where(F.col("extract_date") == F.lit(day.isoformat())
                                                    .cast("date")))
-        if current is None:
-            new_history = staff.base_history(source, day)
-        else:
-            new_history = staff.scd2_merge(spark.read.parquet(current), source, day)
-        current = replace_via_staging(new_history.select(*staff.HISTORY_COLUMNS),
-                                      f"{state_dir}/history")
-        (spark.createDataFrame([(day, current)], "extract_date date, version string")
-         .write.mode("append").parquet(f"{state_dir}/progress"))
+        history = read_version(spark, current, bucket_by=staff.KEYS, buckets=buckets)
+        current = _write_version(spark, staff.scd2_merge(history, source, day), state_dir,
+                                 buckets, [day])
         last = day
     if current is None:
         return spark.createDataFrame([], extracts.select(*staff.EMPLOYEE_COLUMNS).schema).select(
             *staff.EMPLOYEE_COLUMNS, F.lit(None).cast("date").alias("start_date"),
             F.lit(None).cast("date").alias("end_date"), F.lit(None).cast("string").alias("active_flag"),
             F.lit(None).cast("timestamp").alias("loaded_at"))
-    return spark.read.parquet(current).select(*staff.HISTORY_COLUMNS)
+    return read_version(spark, current, bucket_by=staff.KEYS, buckets=buckets).select(
+        *staff.HISTORY_COLUMNS)
 
 
 def _history(spark: SparkSession, tables_dir: str, before: dt.date | None = None) -> DataFrame:

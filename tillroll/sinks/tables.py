@@ -131,18 +131,46 @@ def spark_table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def replace_via_staging(df: DataFrame, base_path: str, fmt: str = "parquet") -> str:
+def replace_via_staging(df: DataFrame, base_path: str, fmt: str = "parquet",
+                        bucket_by: Sequence[str] = (), buckets: int = 0) -> str:
     """Write ``df`` as a new version under ``base_path`` and return its path.
 
     The previous version stays readable until the new one is completely written;
     callers then point readers at the returned path.  This is how a table that the
     query itself reads is replaced (a direct overwrite would delete its own input).
+    With ``bucket_by`` the version is a catalog table hashed into ``buckets`` buckets
+    and sorted by those columns (see :func:`read_version`), so later joins on them
+    shuffle only the other side.
     """
-    target = f"{base_path.rstrip('/')}/v_{uuid.uuid4().hex}"
-    df.write.format(fmt).mode("errorifexists").save(target)
+    version = f"v_{uuid.uuid4().hex}"
+    target = f"{base_path.rstrip('/')}/{version}"
+    if bucket_by:
+        (df.write.format(fmt).option("path", target).bucketBy(buckets, *bucket_by)
+         .sortBy(*bucket_by).mode("errorifexists").saveAsTable(version))
+    else:
+        df.write.format(fmt).mode("errorifexists").save(target)
     return target
 
 
+def read_version(spark: SparkSession, path: str, fmt: str = "parquet",
+                 bucket_by: Sequence[str] = (), buckets: int = 0) -> DataFrame:
+    """Read a version written by :func:`replace_via_staging`.
+
+    A bucketed version is read through its catalog table; in a new session the table
+    is registered again over the same files with the same bucket layout.
+    """
+    if not bucket_by:
+        return spark.read.format(fmt).load(path)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if not spark.catalog.tableExists(name):
+        schema = spark.read.format(fmt).load(path).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        keys = ", ".join(bucket_by)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} CLUSTERED BY ({keys}) "
+                  f"SORTED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
 def write_compacted(df: DataFrame, path: str, partition_by: Sequence[str],
                     max_files: int = 4, fmt: str = "parquet") -> None:
     """Write partitioned data with at most ``max_files`` files per partition folder.
