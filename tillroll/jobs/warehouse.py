@@ -208,8 +208,3 @@ def register_external_sales_table(spark: SparkSession, tables_dir: str,
 
 
 REGISTER_EXTERNAL_SALES_TABLE_SQL = SCAN_LINES_SQL
-
-
-def delimited_item_extract(spark: SparkSession, items: DataFrame, path: str) -> None:
-    """Uncompressed pipe-delimited extract of item rows (used for test subsets)."""
-    write_delimited(items, path, sep="|")
