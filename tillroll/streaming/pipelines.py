@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans import messages
 from tillroll.plans.retail import distinct_scans
-from tillroll.session import cut_lineage
 from tillroll.sinks.tables import table_exists_at
 from tillroll.streaming.sinks import append_new_by_key, rewrite_partitions, touched_partitions
 from tillroll.streaming.topics import MAX_FILE_AGE, read_topic, to_messages, write_topic
@@ -226,7 +225,8 @@ def survey_files_stream(spark: SparkSession, folder: str, out_topic: str, produc
     scores = F.filter(F.transform("records", lambda r: r["csat_score"]), lambda x: x.isNotNull())
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch = cut_lineage(batch)
+        # used twice below; a recomputation would re-read the same immutable files
+        batch = batch.persist()
         per_file = batch.select(
             "file_name", "produced_at", "records",
             F.size("records").cast("int").alias("record_count"),
@@ -241,6 +241,7 @@ def survey_files_stream(spark: SparkSession, folder: str, out_topic: str, produc
                                  F.col("record_count").cast("bigint").alias("produced_count"),
                                  "produced_at")
         _append_only(counts, produced_table, ["file_name"])
+        batch.unpersist()
 
     return run_stream(files, handle, checkpoint, trigger)
 
