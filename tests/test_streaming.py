@@ -105,3 +105,26 @@ def test_survey_files_once_with_late_files(spark, scratch_dir):
     assert all(r.produced_count == r.consumed_count for r in audit.values())
     prod = {r.file_name: (r.record_count, r.score_sum) for r in spark.read.parquet(produced).collect()}
     assert prod == {"file_100.json": (2, 5), "file_200.json": (0, None), "file_050.json": (1, 9)}
+
+
+def test_files_topic_round_trip(spark, scratch_dir):
+    from tillroll.streaming.topics import TOPIC_SCHEMA, read_topic, to_messages, write_topic
+
+    # made-up messages published in two batches to a files-transport topic
+    rows = spark.createDataFrame([(i, f"k{i % 3}" if i % 4 else None) for i in range(20)],
+                                 "id int, k string")
+    target = f"{scratch_dir}/topic"
+    write_topic(to_messages(rows.where("id < 10"), "t", "k", F.to_json(F.struct("id"))), target)
+    write_topic(to_messages(rows.where("id >= 10"), "t", "k", F.to_json(F.struct("id"))), target)
+    back = spark.read.schema(TOPIC_SCHEMA).parquet(target).collect()
+    assert len(back) == 20
+    assert len({(r.topic, r.partition, r.offset) for r in back}) == 20
+    first = [r.offset for r in back if int(r.value[6:-1]) < 10]
+    later = [r.offset for r in back if int(r.value[6:-1]) >= 10]
+    assert max(first) < min(later)
+    stream = read_topic(spark, target, "t")
+    got = []
+    q = stream.writeStream.foreachBatch(lambda df, _: got.extend(df.collect())) \
+        .option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert len(got) == 20

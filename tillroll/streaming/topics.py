@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 TOPIC_SCHEMA = ("topic string, partition int, offset bigint, key string, value string, "
                 "ts timestamp")
@@ -53,16 +54,28 @@ def to_messages(df: DataFrame, topic: str, key: Column | str | None, value: Colu
 
 
 def write_topic(messages: DataFrame, target: str, transport: str = "files",
-                kafka_options: dict[str, str] | None = None) -> None:
+                kafka_options: dict[str, str] | None = None, partitions: int = 8) -> None:
     """Publish a batch of messages (``topic, key, value``).
 
     With kafka the broker assigns partitions and offsets (acks and retries are producer
-    options).  With files the batch is appended as Parquet in topic row shape, with
-    ``ts`` the publish time.
+    options).  With files the batch is appended as Parquet in topic row shape: the
+    partition is the key's hash modulo ``partitions`` (null keys go to 0) and offsets
+    are unique and above every offset already in the folder, so readers can identify
+    and deduplicate messages by (topic, partition, offset) as with a broker.
     """
     if transport == "kafka":
         (messages.select("topic", "key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", target).options(**(kafka_options or {})).save())
         return
-    (messages.withColumn("ts", F.current_timestamp())
-     .select("topic", "key", "value", "ts").write.mode("append").parquet(target))
+    spark = messages.sparkSession
+    try:
+        last = spark.read.parquet(target).agg(F.max("offset")).first()[0]
+    except AnalysisException:
+        last = None
+    base = (last if last is not None else -1) + 1
+    part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int")
+    (messages.select("topic", part.alias("partition"),
+                     (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
+                     "key", "value", F.current_timestamp().alias("ts"))
+     .write.mode("append").parquet(target))
