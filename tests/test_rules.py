@@ -92,3 +92,21 @@ def test_date_parsers(spark):
                                    None, None]
     assert [r.h for r in rows] == [dt.date(2007, 5, 20), dt.date(2017, 2, 22), None, None]
     assert [r.p for r in rows] == [dt.datetime(2024, 2, 2, 0, 13, 20), None, None, None]
+
+
+def test_operator_options(spark, tiny_dir):
+    from tillroll.plans import shop
+
+    lines = spark.read.parquet(f"{tiny_dir}/shop_lines.parquet")
+    catalog = spark.read.parquet(f"{tiny_dir}/catalog.parquet")
+    months = {r.month for r in shop.top_profit_per_month(lines, catalog, by_year=True).collect()}
+    assert months and all(len(m) == 7 and m[4] == "-" for m in months)
+    rules = shop.association_rules(lines, places=3)
+    assert dict(rules.dtypes)["lift"] == "decimal(11,3)"
+    # made-up price events: one bucket with a zero denominator
+    ev = spark.createDataFrame([(dt.datetime(2024, 1, 1, 1, 5), 2.0, 0.0), (dt.datetime(2024, 1, 1, 2, 5), 3.0, 1.5)],
+                               "event_ts timestamp, sell_price double, was_price double")
+    got = {r.hour.hour: r.ratio for r in messages.rollup(
+        ev, "event_ts", "hour", "2024-01-01", "2024-01-02", ["sell_price", "was_price"],
+        [("ratio", "sell_price", "was_price")]).collect()}
+    assert got == {1: None, 2: 2.0}

@@ -108,9 +108,29 @@ def price_events(messages: DataFrame) -> DataFrame:
                     F.col("e.wasPrice").alias("was_price")))
 
 
-def _in_interval(start: str, end: str) -> Column:
-    ts = F.col("event_ts")
-    return (ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
+def _in_interval(start: str, end: str, ts: str = "event_ts") -> Column:
+    t = F.col(ts)
+    return (t >= F.lit(start).cast("timestamp")) & (t < F.lit(end).cast("timestamp"))
+
+
+def rollup(df: DataFrame, ts: str, grain: str, start: str, end: str,
+           sums: Sequence[str], ratios: Sequence[tuple[str, str, str]] = (),
+           where: Column | None = None) -> DataFrame:
+    """Sums per time bucket of the half-open interval [start, end), with sum ratios.
+
+    ``grain`` is a ``date_trunc`` unit; rows with a null time, outside the interval or
+    failing ``where`` are left out; empty buckets are omitted.  Each ratio
+    ``(name, numerator, denominator)`` divides two of the sums and is null when the
+    denominator is 0 or null.
+    """
+    kept = df.where(F.col(ts).isNotNull() & _in_interval(start, end, ts))
+    if where is not None:
+        kept = kept.where(where)
+    out = kept.groupBy(F.date_trunc(grain, ts).alias(grain)).agg(
+        *[F.sum(c).alias(c) for c in sums])
+    for name, num, den in ratios:
+        out = out.withColumn(name, safe_ratio(F.col(num), F.col(den)))
+    return out
 
 
 def timeseries_rollup(events: DataFrame, start: str, end: str, grain: str = "hour",
@@ -119,12 +139,9 @@ def timeseries_rollup(events: DataFrame, start: str, end: str, grain: str = "hou
 
     Empty buckets are omitted; the ratio is null when the was-price sum is 0 or null.
     """
-    kept = events.where(F.col("event_ts").isNotNull() & _in_interval(start, end))
-    if action is not None:
-        kept = kept.where(F.col("action") == action)
-    return (kept.groupBy(F.date_trunc(grain, "event_ts").alias(grain))
-            .agg(F.sum("sell_price").alias("sell_price"), F.sum("was_price").alias("was_price"))
-            .withColumn("ratio", safe_ratio(F.col("sell_price"), F.col("was_price"))))
+    return rollup(events, "event_ts", grain, start, end, ["sell_price", "was_price"],
+                  [("ratio", "sell_price", "was_price")],
+                  None if action is None else F.col("action") == action)
 
 
 def daily_rollup_filled(events: DataFrame, start: str, end: str) -> DataFrame:

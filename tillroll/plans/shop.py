@@ -61,14 +61,19 @@ def _priced_lines(lines: DataFrame, catalog: DataFrame, *extra: str) -> DataFram
             .join(products, "product_id"))
 
 
-def top_profit_per_month(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def top_profit_per_month(lines: DataFrame, catalog: DataFrame, by_year: bool = False) -> DataFrame:
     """Most profitable products per month name (years pooled), ties kept, profit > 0.
 
     cost = sum(quantity * list price); profit = sum(quantity * sale price) - cost;
     margin_pct = profit / cost * 100 rounded half up to 2 places (null when cost is 0).
+    With ``by_year`` the month is 'yyyy-MM' of the parsed order date, so years stay apart.
     """
     priced = _priced_lines(lines, catalog, "order_date")
-    per = (priced.groupBy(F.substring("order_date", 1, 3).alias("month"), "product_id")
+    month = (F.date_format(month_name_timestamp(F.col("order_date")), "yyyy-MM") if by_year
+             else F.substring("order_date", 1, 3))
+    if by_year:
+        priced = priced.where(month.isNotNull())
+    per = (priced.groupBy(month.alias("month"), "product_id")
            .agg(F.sum(F.col("quantity") * F.col("list_price")).alias("cost"),
                 F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"),
                 F.first("product_name").alias("product_name"),
@@ -193,14 +198,15 @@ def rebase_product_cost(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def association_rules(lines: DataFrame, top: int = 10, both_directions: bool = False,
                       all_baskets: bool = False, min_support: float | None = None,
                       min_confidence: float | None = None,
-                      min_lift: float | None = None, materialize: bool = True) -> DataFrame:
+                      min_lift: float | None = None, materialize: bool = True,
+                      places: int = 2) -> DataFrame:
     """Support, confidence and lift of product pairs led by the top-selling products.
 
     Baskets are orders.  Top products have a total quantity among the ``top`` greatest
     distinct totals.  By default pairs are (A, B) with A in the top set and A < B, and
     N counts the baskets holding a top product; ``both_directions`` takes every B != A
     and ``all_baskets`` makes N the number of all baskets.  Ratios are exact and
-    rounded half up to 2 places.
+    rounded half up to ``places`` decimals.
     """
     # one row per (basket, product) with its quantity; every branch below reads this
     bp = _reused(distinct_lines(lines, "order_id", "product_id", "quantity")
@@ -222,14 +228,15 @@ def association_rules(lines: DataFrame, top: int = 10, both_directions: bool = F
     fa = freq.select(F.col("product_id").alias("product_a"), F.col("f").alias("f_a"))
     fb = freq.select(F.col("product_id").alias("product_b"), F.col("f").alias("f_b"))
     n = F.col("occurrences")
+    dec = f"decimal({8 + places},{places})"
     rules = (counted.join(F.broadcast(fa), "product_a").join(fb, "product_b")
              .withColumn("_n", n_baskets)
              .select("product_a", "product_b", "occurrences",
-                     ratio_half_up(n, F.col("_n")).cast("decimal(10,2)").alias("support"),
-                     ratio_half_up(n, F.col("f_a")).cast("decimal(10,2)").alias("confidence"),
+                     ratio_half_up(n, F.col("_n"), places).cast(dec).alias("support"),
+                     ratio_half_up(n, F.col("f_a"), places).cast(dec).alias("confidence"),
                      ratio_half_up(n.cast("decimal(38,0)") * F.col("_n"),
-                                   F.col("f_a").cast("decimal(38,0)") * F.col("f_b"))
-                     .cast("decimal(10,2)").alias("lift")))
+                                   F.col("f_a").cast("decimal(38,0)") * F.col("f_b"), places)
+                     .cast(dec).alias("lift")))
     if min_support is not None:
         rules = rules.where(F.col("support") >= min_support)
     if min_confidence is not None:

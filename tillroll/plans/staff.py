@@ -43,19 +43,22 @@ def _stamp(as_of: dt.date):
     return F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp")
 
 
-def _open_rows(source: DataFrame, start, as_of: dt.date) -> DataFrame:
-    return source.select(*EMPLOYEE_COLUMNS, F.lit(start).cast("date").alias("start_date"),
+def _open_rows(source: DataFrame, start, as_of: dt.date,
+               columns: Sequence[str] = EMPLOYEE_COLUMNS) -> DataFrame:
+    return source.select(*columns, F.lit(start).cast("date").alias("start_date"),
                          F.lit(OPEN_END).cast("date").alias("end_date"),
                          F.lit("1").alias("active_flag"), _stamp(as_of).alias("loaded_at"))
 
 
-def base_history(snapshot: DataFrame, as_of: dt.date) -> DataFrame:
-    """History from a first full snapshot: one open version per employee."""
-    return _open_rows(snapshot, OPEN_START, as_of)
+def base_history(snapshot: DataFrame, as_of: dt.date,
+                 columns: Sequence[str] = EMPLOYEE_COLUMNS) -> DataFrame:
+    """History from a first full snapshot: one open version per key."""
+    return _open_rows(snapshot, OPEN_START, as_of, columns)
 
 
 def scd2_merge(history: DataFrame, source: DataFrame, as_of: dt.date,
-               tracked: Sequence[str] = TRACKED_COLUMNS, null_safe: bool = False) -> DataFrame:
+               tracked: Sequence[str] = TRACKED_COLUMNS, null_safe: bool = False,
+               keys: Sequence[str] = KEYS, columns: Sequence[str] = EMPLOYEE_COLUMNS) -> DataFrame:
     """Apply one extract (snapshot or delta) to a type-2 history as of ``as_of``.
 
     * key absent from all history: one open row from 1900-01-01;
@@ -63,25 +66,28 @@ def scd2_merge(history: DataFrame, source: DataFrame, as_of: dt.date,
       old row of the key is flagged '0' and restamped, the source row opens at ``as_of``;
     * otherwise (untracked or no change, key missing from the source) nothing changes.
 
-    With ``null_safe=False`` a change to or from null is not a change.
+    With ``null_safe=False`` a change to or from null is not a change.  ``keys`` and
+    ``columns`` (the business columns, keys included) default to the employee record.
     """
-    src = source.select(*EMPLOYEE_COLUMNS)
+    keys = list(keys)
+    out_cols = [*columns, "start_date", "end_date", "active_flag", "loaded_at"]
+    src = source.select(*columns)
     active = history.where(F.col("active_flag") == "1")
-    changed = (src.alias("s").join(active.alias("h"), KEYS)
+    changed = (src.alias("s").join(active.alias("h"), keys)
                .where(any_changed("s", "h", tracked, null_safe))
-               .select(*[F.col(f"s.{c}").alias(c) for c in EMPLOYEE_COLUMNS]))
-    changed_keys = changed.select(*KEYS)
-    new = src.join(history.select(*KEYS).distinct(), KEYS, "left_anti")
-    untouched = history.join(changed_keys, KEYS, "left_anti")
-    closing = (history.join(changed_keys, KEYS, "left_semi")
+               .select(*[F.col(f"s.{c}").alias(c) for c in columns]))
+    changed_keys = changed.select(*keys)
+    new = src.join(history.select(*keys).distinct(), keys, "left_anti")
+    untouched = history.join(changed_keys, keys, "left_anti")
+    closing = (history.join(changed_keys, keys, "left_semi")
                .withColumn("end_date", F.when(F.col("active_flag") == "1",
                                               F.date_sub(F.lit(as_of.isoformat()).cast("date"), 1))
                            .otherwise(F.col("end_date")))
                .withColumn("active_flag", F.lit("0"))
                .withColumn("loaded_at", _stamp(as_of)))
-    opened = _open_rows(changed, as_of.isoformat(), as_of)
-    inserted = _open_rows(new, OPEN_START, as_of)
-    return (untouched.select(*HISTORY_COLUMNS).unionByName(closing.select(*HISTORY_COLUMNS))
+    opened = _open_rows(changed, as_of.isoformat(), as_of, columns)
+    inserted = _open_rows(new, OPEN_START, as_of, columns)
+    return (untouched.select(*out_cols).unionByName(closing.select(*out_cols))
             .unionByName(opened).unionByName(inserted))
 
 

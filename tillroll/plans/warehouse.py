@@ -132,15 +132,21 @@ def calendar_days(first: Column, last: Column, geos: DataFrame, load_ts: str) ->
         F.lit(load_ts).cast("timestamp").alias("load_ts"))
 
 
-def load_status(observations: DataFrame, n: int = 2, key: str = "table_name") -> DataFrame:
+def load_status(observations: DataFrame, n: int = 2, key: str = "table_name",
+                start: str | None = None, end: str | None = None) -> DataFrame:
     """Label each load from its row-count observations.
 
     The first count is the baseline.  With the last ``n`` counts: all equal to the
     baseline is 'not_started'; all equal to each other but not to the baseline is
     'complete'; anything else 'in_progress'.  Fewer than ``n`` counts after the
-    baseline is 'timed_out'.  Observations per load are few (one per poll), so they are
+    baseline is 'timed_out'.  Only observations in the half-open window [start, end) count
+    when bounds are given.  Observations per load are few (one per poll), so they are
     gathered per key and labelled with array functions.
     """
+    if start is not None:
+        observations = observations.where(F.col("observed_at") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        observations = observations.where(F.col("observed_at") < F.lit(end).cast("timestamp"))
     obs = (observations.groupBy(key)
            .agg(F.sort_array(F.collect_list(F.struct("observed_at", "row_count"))).alias("o")))
     counts = F.transform("o", lambda x: x["row_count"])
