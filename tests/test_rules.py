@@ -110,3 +110,18 @@ def test_operator_options(spark, tiny_dir):
         ev, "event_ts", "hour", "2024-01-01", "2024-01-02", ["sell_price", "was_price"],
         [("ratio", "sell_price", "was_price")]).collect()}
     assert got == {1: None, 2: 2.0}
+
+
+def test_rollup_fill_and_csv_null_marker(spark, scratch_dir):
+    from tillroll.sources.files import scan_csv_inferred
+
+    ev = spark.createDataFrame([(dt.datetime(2024, 1, 1, 1, 5), 2.0)], "event_ts timestamp, v double")
+    got = sorted((r.hour.hour, r.v) for r in messages.rollup(
+        ev, "event_ts", "hour", "2024-01-01 00:00:00", "2024-01-01 03:00:00", ["v"], fill=True).collect())
+    assert got == [(0, 0.0), (1, 2.0), (2, 0.0)]
+    # made-up pipe-separated extract with a header and literal NULL markers
+    with open(f"{scratch_dir}/delta.txt", "w") as fh:
+        fh.write("id|name|salary\n1|Ann|NULL\n2|NULL|300\n")
+    df = scan_csv_inferred(spark, f"{scratch_dir}/delta.txt", sep="|", null_value="NULL")
+    assert dict(df.dtypes) == {"id": "int", "name": "string", "salary": "int"}
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Ann", None), (2, None, 300)]

@@ -115,19 +115,28 @@ def _in_interval(start: str, end: str, ts: str = "event_ts") -> Column:
 
 def rollup(df: DataFrame, ts: str, grain: str, start: str, end: str,
            sums: Sequence[str], ratios: Sequence[tuple[str, str, str]] = (),
-           where: Column | None = None) -> DataFrame:
+           where: Column | None = None, fill: bool = False) -> DataFrame:
     """Sums per time bucket of the half-open interval [start, end), with sum ratios.
 
     ``grain`` is a ``date_trunc`` unit; rows with a null time, outside the interval or
     failing ``where`` are left out; empty buckets are omitted.  Each ratio
     ``(name, numerator, denominator)`` divides two of the sums and is null when the
-    denominator is 0 or null.
+    denominator is 0 or null.  With ``fill`` every bucket of the interval appears, its
+    sums 0 when it holds no rows (buckets are generated, not joined from a second table).
     """
     kept = df.where(F.col(ts).isNotNull() & _in_interval(start, end, ts))
     if where is not None:
         kept = kept.where(where)
     out = kept.groupBy(F.date_trunc(grain, ts).alias(grain)).agg(
         *[F.sum(c).alias(c) for c in sums])
+    if fill:
+        step = F.expr(f"INTERVAL 1 {grain.upper()}")
+        first = F.date_trunc(grain, F.lit(start).cast("timestamp"))
+        last = F.lit(end).cast("timestamp") - step
+        grid = df.sparkSession.range(1).select(
+            F.explode(F.sequence(first, last, step)).alias(grain))
+        out = grid.join(out, grain, "left").select(
+            grain, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in sums])
     for name, num, den in ratios:
         out = out.withColumn(name, safe_ratio(F.col(num), F.col(den)))
     return out

@@ -187,11 +187,13 @@ def store_region_mismatches(stores: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def out_of_stock_daily(stock: DataFrame, sales: DataFrame, stores: DataFrame, items: DataFrame,
-                       feed: DataFrame, company: str = "CO20", geo: str = "US") -> DataFrame:
+                       feed: DataFrame, company: str = "CO20", geo: str = "US",
+                       only_out_of_stock: bool = False) -> DataFrame:
     """Each stock row of one company and geo beside the same day's summed sales.
 
     Every stock row (restatements and repeats) is kept; days without sales drop out
-    (inner join).  ``is_out_of_stock`` is on_hand < units sold, null when either is.
+    (inner join).  ``is_out_of_stock`` is on_hand < units sold, null when either is;
+    ``only_out_of_stock`` keeps just the rows where it is true.
     """
     st = small(stores.where(F.col("company") == company)
                .select("store_id", "store_name", "region_id"))
@@ -206,11 +208,12 @@ def out_of_stock_daily(stock: DataFrame, sales: DataFrame, stores: DataFrame, it
             .select("store_id", "item_id", "business_date", "on_hand")
             .join(st, "store_id").join(it, "item_id").join(rg, "region_id")
             .join(sold, ["store_id", "item_id", "business_date"]))
-    return rows.select(
+    out = rows.select(
         "business_date", F.year("business_date").alias("year"), "store_id", "store_name",
         "region_id", "region_name", "item_id", "item_desc", "category", "on_hand", "units_sold",
         "amount_sold", "returns",
         (F.col("on_hand") < F.col("units_sold")).alias("is_out_of_stock"))
+    return out.where(F.col("is_out_of_stock")) if only_out_of_stock else out
 
 
 def out_of_stock_by_region_day(daily: DataFrame) -> DataFrame:
