@@ -111,3 +111,11 @@ def test_external_table_drop_keeps_files(spark, tiny_dir, scratch_dir):
     assert t.count() == spark.read.parquet(path).count()
     spark.sql("DROP TABLE lines_external")
     assert sorted(os.listdir(path)) == before
+
+
+def test_concurrent_loads_restore_session_settings(spark, tiny_dir):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    rows = jobs.reconcile_layer_counts(spark, tiny_dir).collect()
+    assert len(rows) == 5 and all(r.matched for r in rows)
+    assert spark.conf.get(key) == before

@@ -7,6 +7,8 @@ contents as read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -155,14 +157,18 @@ LOAD_INVENTORY_FACT_SQL = "SELECT * FROM stock_daily"
 
 
 def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of the five warehouse sources beside their loaded targets."""
-    t = {n: read_table(spark, tables_dir, n)
-         for n in ("merch", "outlets", "territory_feed", "scan_lines", "stock_daily")}
-    pairs = [("merch", t["merch"], load_item_dimension(spark, tables_dir)),
-             ("outlets", t["outlets"], load_store_dimension(spark, tables_dir)),
-             ("territory_feed", t["territory_feed"], load_region_dimension(spark, tables_dir)),
-             ("scan_lines", t["scan_lines"], load_sales_fact(spark, tables_dir)),
-             ("stock_daily", t["stock_daily"], load_inventory_fact(spark, tables_dir))]
+    """Row counts of the five warehouse sources beside their loaded targets.
+
+    The five loads are independent, so they run as concurrent Spark jobs from a small
+    pool of driver threads; the cluster interleaves their tasks.
+    """
+    sources = ("merch", "outlets", "territory_feed", "scan_lines", "stock_daily")
+    loads = (load_item_dimension, load_store_dimension, load_region_dimension, load_sales_fact,
+             load_inventory_fact)
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        targets = list(pool.map(lambda load: load(spark, tables_dir), loads))
+    pairs = [(name, read_table(spark, tables_dir, name), target)
+             for name, target in zip(sources, targets)]
     return warehouse.layer_counts(pairs)
 
 

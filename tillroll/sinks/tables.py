@@ -6,6 +6,7 @@ session catalog.  Writers that change a session setting restore it afterwards.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
@@ -15,18 +16,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+_settings_lock = threading.Lock()
+_held_settings: dict[tuple[int, str], list] = {}
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str):
-    """Temporarily set a SQL setting, restoring the previous value afterwards."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Temporarily set a SQL setting, restoring the previous value afterwards.
+
+    Safe when several threads of one application write at once: the first holder
+    saves the old value and the last one restores it (holders of one key must want
+    the same value).
+    """
+    slot = (id(spark), key)
+    with _settings_lock:
+        held = _held_settings.get(slot)
+        if held is None:
+            _held_settings[slot] = [1, spark.conf.get(key, None)]
+            spark.conf.set(key, value)
+        else:
+            held[0] += 1
     try:
         yield
     finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+        with _settings_lock:
+            held = _held_settings[slot]
+            held[0] -= 1
+            if held[0] == 0:
+                del _held_settings[slot]
+                if held[1] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, held[1])
 
 
 def table_exists_at(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
