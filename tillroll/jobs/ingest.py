@@ -8,6 +8,7 @@ values reach the driver: the high-water mark and the configuration rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +51,20 @@ class IngestSpec:
 
 def ingest_project(spark: SparkSession, specs: Iterable[IngestSpec],
                    source: Callable[[str], DataFrame], target_root: str,
-                   project: str | None = None) -> DataFrame:
+                   project: str | None = None, parallel: int = 4) -> DataFrame:
     """Run every configuration row of a project.
 
     A missing target is created and fully loaded whatever the mode; otherwise mode 'F'
     replaces it and mode 'I' appends the rows above its check column's greatest value.
-    Returns one row per configuration row: the action taken and the target's row count.
+    Rows load distinct targets, so up to ``parallel`` of them run as concurrent Spark
+    jobs.  Returns one row per configuration row: the action taken and the target's
+    row count.
     """
-    results = []
-    for spec in specs:
-        if project is not None and spec.project != project:
-            continue
+    chosen = [s for s in specs if project is None or s.project == project]
+    if len({s.target_table for s in chosen}) != len(chosen):
+        raise ValueError("each configuration row of a run must load its own target table")
+
+    def run(spec: IngestSpec) -> tuple:
         path = f"{target_root.rstrip('/')}/{spec.target_table}"
         src = source(spec.source_table)
         if not table_exists_at(spark, path):
@@ -77,7 +81,10 @@ def ingest_project(spark: SparkSession, specs: Iterable[IngestSpec],
         else:
             raise ValueError(f"{spec.target_table}: unknown mode {spec.mode!r}")
         rows = spark.read.parquet(path).count()
-        results.append((spec.project, spec.source_table, spec.target_table, spec.mode, action, rows))
+        return (spec.project, spec.source_table, spec.target_table, spec.mode, action, rows)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(run, chosen))
     return spark.createDataFrame(results, "project string, source_table string, target_table string, "
                                           "mode string, action string, target_rows bigint")
 
