@@ -119,3 +119,23 @@ def test_concurrent_loads_restore_session_settings(spark, tiny_dir):
     rows = jobs.reconcile_layer_counts(spark, tiny_dir).collect()
     assert len(rows) == 5 and all(r.matched for r in rows)
     assert spark.conf.get(key) == before
+
+
+def test_recreate_table_then_partition_inserts(spark, tiny_dir, scratch_dir):
+    from tillroll.plans.warehouse import ITEM_SCHEMA
+    from tillroll.sinks.tables import recreate_table, session_setting
+
+    t = recreate_table(spark, "item_dim", [*ITEM_SCHEMA, ("load_ts", "timestamp")],
+                       partition_by=["geo"], path=f"{scratch_dir}/item_dim",
+                       properties={"comment.owner": "warehouse"})
+    assert t.count() == 0
+    assert [c.name for c in spark.catalog.listColumns("item_dim") if c.isPartition] == ["geo"]
+    dim = warehouse.item_dimension(spark.read.parquet(f"{tiny_dir}/merch.parquet"), "2024-04-01 00:00:00")
+    cols = spark.table("item_dim").columns
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        dim.select(*cols).write.insertInto("item_dim", overwrite=True)
+        dim.where("geo = 'US'").select(*cols).write.insertInto("item_dim", overwrite=True)
+    assert spark.table("item_dim").count() == dim.count()
+    recreate_table(spark, "item_dim", [*ITEM_SCHEMA, ("load_ts", "timestamp")], partition_by=["geo"],
+                   path=f"{scratch_dir}/item_dim2")
+    assert spark.table("item_dim").count() == 0

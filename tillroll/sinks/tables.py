@@ -256,3 +256,25 @@ def load_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
         insert_overwrite(df, name)
     else:
         df.write.insertInto(name, overwrite=False)
+
+
+def recreate_table(spark: SparkSession, name: str, schema: Sequence[tuple[str, str]],
+                   fmt: str = "parquet", partition_by: Sequence[str] = (),
+                   path: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+    """Drop ``name`` if present and create it empty with the declared ``(column, type)`` list.
+
+    Partition columns must be among the declared columns.  With ``path`` the table is
+    external (dropping it later keeps the files).
+    """
+    columns = ", ".join(f"`{c}` {t}" for c, t in schema)
+    sql = f"CREATE TABLE {name} ({columns}) USING {fmt}"
+    if partition_by:
+        sql += f" PARTITIONED BY ({', '.join(partition_by)})"
+    if path:
+        sql += f" LOCATION '{path}'"
+    if properties:
+        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        sql += f" TBLPROPERTIES ({props})"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(sql)
+    return spark.table(name)
