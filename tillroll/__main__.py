@@ -37,6 +37,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the named job and write its result."""
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, <module>.<function>")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")

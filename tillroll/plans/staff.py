@@ -144,6 +144,7 @@ def history_in_one_pass(extracts: DataFrame, tracked: Sequence[str] = TRACKED_CO
 
 
 def active_rows(history: DataFrame) -> DataFrame:
+    """The current version of each key (active flag '1')."""
     return history.where(F.col("active_flag") == "1")
 
 

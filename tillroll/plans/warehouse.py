@@ -109,6 +109,7 @@ def sales_fact(landed: DataFrame) -> DataFrame:
 
 
 def inventory_fact(landed: DataFrame) -> DataFrame:
+    """Landed stock rows named by position and conformed to the inventory fact."""
     return conform(landed.toDF(*[n for n, _ in INVENTORY_SCHEMA]), INVENTORY_SCHEMA)
 
 

@@ -149,6 +149,7 @@ def write_bucketed(df: DataFrame, name: str, path: str, buckets: int, by: Sequen
 
 
 def spark_table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the session catalog knows a table or view called ``name``."""
     return spark.catalog.tableExists(name)
 
 

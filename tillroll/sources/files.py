@@ -81,6 +81,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files (a folder, a file or a glob)."""
     return spark.read.parquet(path)
 
 
