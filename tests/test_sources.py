@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from compare import spark_rows
 from tillroll.plans import warehouse
