@@ -290,3 +290,27 @@ SELECT store_id, item_id, as_of, on_hand, CAST(units / 7 AS DECIMAL(19,4)) AS av
             THEN on_hand / CAST(CAST(units / 7 AS DECIMAL(19,4)) AS DOUBLE) END AS cover_days
 FROM p
 """
+
+
+def stock_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-item-days loaded at several times, with the first and latest on-hand figures."""
+    return retail.stock_restatements(read_table(spark, tables_dir, "stock_daily"))
+
+
+STOCK_RESTATEMENTS_SQL = """
+WITH r AS (SELECT *,
+             row_number() OVER (PARTITION BY store_id, item_id, business_date
+                                ORDER BY load_ts, updated_ts NULLS FIRST, on_hand NULLS FIRST) AS rf,
+             row_number() OVER (PARTITION BY store_id, item_id, business_date
+                                ORDER BY load_ts DESC, updated_ts DESC NULLS LAST, on_hand DESC NULLS LAST) AS rl,
+             count(*) OVER (PARTITION BY store_id, item_id, business_date) AS versions
+           FROM stock_daily),
+g AS (SELECT store_id, item_id, business_date, any_value(versions) AS versions,
+             count(DISTINCT load_ts) AS loads,
+             max(CASE WHEN rf = 1 THEN on_hand END) AS first_on_hand,
+             max(CASE WHEN rl = 1 THEN on_hand END) AS latest_on_hand
+      FROM r GROUP BY 1, 2, 3)
+SELECT store_id, item_id, business_date, versions, loads, first_on_hand, latest_on_hand,
+       latest_on_hand - first_on_hand AS change
+FROM g WHERE loads >= 2
+"""

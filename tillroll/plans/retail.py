@@ -108,6 +108,24 @@ def inventory_cover_days(stock: DataFrame, sales: DataFrame, window_days: int =
                            F.when(avg > 0, F.col("on_hand") / avg.cast("double")).alias("cover_days"))
 
 
+def stock_restatements(stock: DataFrame) -> DataFrame:
+    """Store-item-days whose stock was loaded at two or more distinct times.
+
+    first_on_hand is the figure of the earliest load (then earliest update, then smallest
+    on-hand, nulls first); latest_on_hand follows :func:`latest_stock`; change is their
+    difference, null when either is null.
+    """
+    order = F.struct("load_ts", "updated_ts", "on_hand")
+    per = (stock.groupBy("store_id", "item_id", "business_date")
+           .agg(F.count(F.lit(1)).alias("versions"), F.count_distinct("load_ts").alias("loads"),
+                F.min(order).alias("_f"), F.max(order).alias("_l")))
+    return (per.where(F.col("loads") >= 2)
+            .select("store_id", "item_id", "business_date", "versions", "loads",
+                    F.col("_f.on_hand").alias("first_on_hand"),
+                    F.col("_l.on_hand").alias("latest_on_hand"),
+                    (F.col("_l.on_hand") - F.col("_f.on_hand")).alias("change")))
+
+
 def late_inventory_loads(stock: DataFrame) -> DataFrame:
     """Rows loaded after the normal next-day load, per company and business day."""
     days_late = F.datediff(F.to_date("load_ts"), F.col("business_date")) - 1
