@@ -173,3 +173,25 @@ def test_merge_reads_bucketed_history_without_shuffling_it(spark, tiny_dir, scra
     resumed = jobs.build_history(spark, extracts, state)
     fresh = jobs.build_history(spark, extracts, f"{scratch_dir}/fresh")
     assert spark_rows(resumed) == spark_rows(fresh)
+
+
+def test_base_load_and_headcount(spark, odd_dir):
+    from decimal import Decimal
+
+    rows = _extract_rows(odd_dir)
+    first = min(r["extract_date"] for r in rows)
+    stamp = dt.datetime.combine(first, dt.time())
+    base = [{**{c: r[c] for c in staff.EMPLOYEE_COLUMNS}, "start_date": OPEN_START, "end_date": OPEN_END,
+             "active_flag": "1", "loaded_at": stamp} for r in _latest(rows, first).values()]
+    assert spark_rows(jobs.scd2_base_load(spark, odd_dir)) == _as_counter(base, staff.HISTORY_COLUMNS)
+
+    depts = {d["department_id"]: d for d in pq.read_table(f"{odd_dir}/org_units.parquet").to_pylist()}
+    counts = {}
+    for h in brute_history(rows):
+        if h["active_flag"] == "1" and h["department_id"] in depts:
+            c = counts.setdefault(h["department_id"], [0, Decimal(0), 0])
+            c[0] += 1
+            c[1] += h["salary"] or 0
+            c[2] += 1 if h["commission_pct"] is not None and h["commission_pct"] > 0 else 0
+    expected = Counter(_norm((k, depts[k]["department_name"], depts[k]["country_name"], *v)) for k, v in counts.items())
+    assert spark_rows(jobs.department_headcount(spark, odd_dir)) == expected
