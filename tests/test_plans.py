@@ -78,3 +78,19 @@ def test_dimensions_are_broadcast_not_shuffled(spark, tiny_dir):
     text = plan_text(jobs.top_category_per_store_day(spark, tiny_dir))
     assert text.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in text
+
+
+def test_stream_plans_stay_in_the_jvm(spark, tiny_dir):
+    from tillroll.plans import messages
+    from tillroll.streaming.pipelines import stream_source
+    from tillroll.streaming.topics import read_topic
+
+    source = stream_source(f"{tiny_dir}/raw_messages.parquet")
+    posts = messages.flatten_posts(read_topic(spark, source, "posts"))
+    streams = [posts, messages.keyword_posts(posts), messages.post_times(posts),
+               messages.price_events(read_topic(spark, source, "prices"))]
+    for df in streams:
+        assert df.isStreaming
+        text = plan_text(df)
+        for bad in FORBIDDEN:
+            assert bad not in text, bad
