@@ -55,8 +55,9 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *
     """
     listed = store(recipes(docs, text).select(key, "recipe", F.coalesce(F.length(text), F.lit(0)).alias("_length"), *extra), "exact")
     best = F.min(F.struct((-F.col("_length")).alias("shorter"), F.col(key).isNull().alias("unnamed"), F.col(key).alias("id")))
-    groups = (listed.groupBy("recipe").agg(best.alias("_best"), F.count("*").alias("group_size"))
-              .select("recipe", F.col("_best.id").alias("keep_id"), "group_size"))
+    # stored, so that the join below shuffles both sides itself and Spark can split a large group
+    groups = store(listed.groupBy("recipe").agg(best.alias("_best"), F.count("*").alias("group_size"))
+                   .select("recipe", F.col("_best.id").alias("keep_id"), "group_size"), "exact")
     names = [c for c in listed.columns if c not in {key, "recipe", "_length"}]
     return (listed.join(groups, "recipe")
             .select(key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), *names))
