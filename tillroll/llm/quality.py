@@ -20,7 +20,7 @@ from tillroll.llm.frames import free_name, store
 #: Bytes in an n-gram.
 ORDER = 4
 #: Text scored together: its distinct n-grams are asked for once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Bytes handled at a time within a block.
 SEGMENT = 4 << 20
 #: At most so many trusted documents train the model; their ids are broadcast.
