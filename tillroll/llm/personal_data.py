@@ -81,15 +81,16 @@ def revealing_terms(docs: DataFrame, text: str = "text", spans: str = "spans", l
     """Terms that tell which entity a text is about: ``term``, ``disclosure``.
 
     An entity is the value of a span.  The disclosure of an entity by a term is their pointwise
-    mutual information, over the distinct texts of the corpus, divided by the entity's own
+    mutual information, over the documents of the corpus, divided by the entity's own
     information content: 1 for a term that never occurs without the entity, 0 for one that is
     independent of it.  Candidates occur within a few words of the entity in at least
     ``support`` different surroundings, so a passage that was copied is no evidence.
     """
-    mentions = (docs.where(F.size(spans) > 0).select(F.xxhash64(text).alias("doc"), F.col(text).alias("t"), F.explode(spans).alias("s"))
+    mentions = (docs.where(F.size(spans) > 0).select(F.monotonically_increasing_id().alias("doc"), F.col(text).alias("t"), F.explode(spans).alias("s"))
                 .select("doc", F.lower("s.value").alias("entity"),
                         F.slice(F.reverse(_terms(F.expr("substring(t, greatest(s.start - 199, 1), least(s.start, 200))"))), 1, NEAR).alias("before"),
                         F.slice(_terms(F.expr("substring(t, s.end + 1, 200)")), 1, NEAR).alias("after")))
+    mentions = store(mentions, "personal")
     near = (mentions.select("doc", "entity", F.xxhash64("before", "after").alias("around"),
                             F.explode(F.array_distinct(F.concat("before", "after"))).alias("term")))
     # texts and surroundings are counted apart: a count of both at once would copy every row
@@ -98,9 +99,10 @@ def revealing_terms(docs: DataFrame, text: str = "text", spans: str = "spans", l
     together = (near.select("term", "entity", "doc").distinct().join(candidates, ["term", "entity"]).groupBy("term", "entity")
                 .agg(F.count("*").alias("both")))
     holding = mentions.select("entity", "doc").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = docs.select(F.xxhash64(text).alias("doc"), F.explode(F.array_distinct(_terms(F.col(text)))).alias("term"))
-    with_term = (words.join(candidates.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("with_term")))
-    texts = docs.select(F.approx_count_distinct(F.xxhash64(text), 0.01)).first()[0]
+    # counted before the join, which then meets each term once and not each of its documents
+    words = docs.select(F.explode(F.array_distinct(_terms(F.col(text)))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    with_term = words.join(candidates.select("term").distinct(), "term")
+    texts = docs.count()
     information = F.log(F.lit(float(texts)) / F.col("with_entity"))
     shared = F.log(F.col("both") * F.lit(float(texts)) / (F.col("with_entity") * F.col("with_term")))
     return (together.join(holding, "entity").join(with_term, "term")
