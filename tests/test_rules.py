@@ -15,28 +15,24 @@ from tillroll.plans import behaviour, messages, seats
 
 
 def test_free_seat_runs_worked_example(spark):
-    # one cinema and day: rows A-D booked as below, E and F with no booking
-    booked = {"A": [1, 2, 3, 7, 8, 9], "B": [1, 6, 7, 8, 9, 10], "C": list(range(1, 11)) + [15],
-              "D": [3, 4, 5, 6, 7, 8, 9, 11, 13, 15]}
-    capacity = {"A": 10, "B": 10, "C": 15, "D": 15, "E": 20, "F": 10}
-    halls = spark.createDataFrame([(1, r, c, "Hall One") for r, c in capacity.items()],
+    # an invented cinema: a leading run in P, a late gap in S, and nobody in R
+    halls = spark.createDataFrame([(42, "P", 12, "Kestrel Rooms"), (42, "Q", 7, "Kestrel Rooms"),
+                                   (42, "R", 9, "Kestrel Rooms"), (42, "S", 8, "Kestrel Rooms")],
                                   "theatre_id int, row string, total_seats_in_row int, theatre_name string")
-    rows = [(f"b{r}{s}", s, r, 1, "2024-01-03") for r, ss in booked.items() for s in ss]
-    rows += [("dup", 2, "A", 1, "2024-01-03"),        # seat booked twice
-             ("bad1", 99, "A", 1, "2024-01-03"),      # beyond capacity
-             ("bad2", 4, "Z", 1, "2024-01-03"),       # unknown row
-             ("bad3", None, "A", 1, "2024-01-03")]    # no seat
-    bookings = spark.createDataFrame(rows, "booking_id string, seat_no int, row string, theatre_id int, "
-                                           "movie_date string")
-    got = {(r.row, r.seat_no, r.next_seat, r.free_run)
-           for r in seats.free_seat_runs(bookings, halls).collect()}
-    assert got == {("A", 3, 7, 3), ("B", 1, 6, 4), ("C", 10, 15, 4), ("E", None, 0, 20),
-                   ("F", None, 0, 10)}
-    lead = {(r.row, r.seat_no, r.next_seat, r.free_run)
-            for r in seats.free_seat_runs(bookings, halls, include_leading=True).collect()}
-    assert lead - got == set()  # no row starts with three or more free seats here
-    occ = seats.theatre_day_occupancy(bookings, halls).first()
-    assert (occ.booked, occ.capacity, occ.double_booked, occ.invalid_bookings) == (33, 80, 1, 3)
+    taken = [(5, "P"), (6, "P"), (10, "P"), (1, "Q"), (2, "S"), (4, "S"), (4, "S"), (8, "S"),
+             (13, "P"), (3, "Z"), (None, "Q")]  # S4 twice; then beyond the row, no such row, no seat
+    bookings = spark.createDataFrame([(f"k{i}", seat, row, 42, "2024-02-17") for i, (seat, row) in enumerate(taken)],
+                                     "booking_id string, seat_no int, row string, theatre_id int, movie_date string")
+
+    def runs(**options):
+        return {(r.row, r.seat_no, r.next_seat, r.free_run)
+                for r in seats.free_seat_runs(bookings, halls, **options).collect()}
+
+    expected = {("P", 6, 10, 3), ("Q", 1, 0, 6), ("R", None, 0, 9), ("S", 4, 8, 3)}
+    assert runs() == expected
+    assert runs(include_leading=True) == expected | {("P", 0, 5, 4)}
+    day = seats.theatre_day_occupancy(bookings, halls).first()
+    assert (day.booked, day.capacity, day.double_booked, day.invalid_bookings) == (7, 36, 1, 3)
 
 
 def test_session_gaps_count_minute_boundaries(spark):

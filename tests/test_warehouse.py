@@ -49,7 +49,7 @@ def test_count_check_fails_on_mismatch(spark):
 
 
 def test_sales_fact_is_bucketed_and_partitioned(spark, tiny_dir):
-    jobs.load_sales_fact(spark, tiny_dir)
+    jobs.load_sales_fact(spark, tiny_dir, table="sales_fact")
     ddl = spark.sql("SHOW CREATE TABLE sales_fact").first()[0]
     assert "CLUSTERED BY (item_id)" in ddl and "PARTITIONED BY (visit_date, company)" in ddl
 

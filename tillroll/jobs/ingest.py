@@ -104,7 +104,7 @@ def publish_increment(spark: SparkSession, source: DataFrame, id_column: str, st
             if table_exists_at(spark, marks) else None)
     rows = jdbc_import_incremental(source, id_column, last).dropDuplicates([id_column])
     msgs = rows.select(F.col(id_column).alias(id_column), F.lit(run).alias("run"),
-                       F.to_json(F.struct(*source.columns)).alias("payload"))
+                       F.to_json(F.struct(*source.columns), {"ignoreNullFields": "false"}).alias("payload"))
     overwrite_partitions(msgs, topic_path, ["run"])
     sent = spark.read.parquet(topic_path).where(F.col("run") == run)
     new_mark = sent.agg(F.max(id_column)).first()[0]

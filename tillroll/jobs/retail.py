@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.plans import retail
 from tillroll.session import new_run_dir, read_table
@@ -146,7 +147,8 @@ def out_of_stock_daily(spark: SparkSession, tables_dir: str, company: str = "CO2
     path = new_run_dir(spark, "out_of_stock_daily")
     rows = _out_of_stock(spark, tables_dir, company, geo)
     overwrite_static_partition(rows, path, {"company": company}, ["business_date"])
-    written = spark.read.parquet(path).where(F.col("company") == company)
+    stored = StructType([*rows.schema.fields, StructField("company", StringType())])
+    written = spark.read.schema(stored).parquet(path).where(F.col("company") == company)
     return written.select(*[F.col(c).cast(rows.schema[c].dataType) for c in rows.columns])
 
 

@@ -1,8 +1,8 @@
 """Warehouse load jobs: dimensions, facts, extracts and load reconciliation.
 
-Each job reads its source from a folder of tables, writes its target under a fresh run
-folder in the shared work area (``spark.checkpoint.dir``), and returns the target's
-contents as read back from storage.
+Each job reads its source from a folder of tables, writes its ``target`` and returns the
+target's contents as read back from storage.  Without a target it writes to a fresh run
+folder in the shared work area (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -40,13 +40,13 @@ def _declared(schema: list[tuple[str, str]]) -> str:
 
 
 def load_item_dimension(spark: SparkSession, tables_dir: str,
-                        load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+                        load_ts: str = DEFAULT_LOAD_TS, target: str | None = None) -> DataFrame:
     """Item extract into the item dimension partitioned by geo (present geos replaced)."""
-    path = f"{new_run_dir(spark, 'item_dimension')}/item"
+    path = target or f"{new_run_dir(spark, 'item_dimension')}/item"
     dim = warehouse.item_dimension(read_table(spark, tables_dir, "merch"), load_ts)
     overwrite_partitions(dim, path, ["geo"])
     cols = [n for n, _ in warehouse.ITEM_SCHEMA] + ["load_ts"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(dim.schema).parquet(path).select(*cols)
 
 
 LOAD_ITEM_DIMENSION_SQL = f"""
@@ -54,16 +54,16 @@ SELECT *, TIMESTAMPTZ '{DEFAULT_LOAD_TS}+00' AS load_ts FROM merch
 """
 
 
-def load_store_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_store_dimension(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Store table into the store dimension partitioned by company, replacing the old copy.
 
     In production the source is the store database (``sources.jdbc``); here it is the
     store table as landed in the tables folder.
     """
-    path = f"{new_run_dir(spark, 'store_dimension')}/store"
+    path = target or f"{new_run_dir(spark, 'store_dimension')}/store"
     dim = warehouse.store_dimension(read_table(spark, tables_dir, "outlets"))
     replace_table(dim, path, ["company"])
-    return spark.read.parquet(path).select(*[n for n, _ in warehouse.STORE_SCHEMA])
+    return spark.read.schema(dim.schema).parquet(path).select(*[n for n, _ in warehouse.STORE_SCHEMA])
 
 
 LOAD_STORE_DIMENSION_SQL = """
@@ -79,13 +79,13 @@ FROM outlets
 """
 
 
-def load_region_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_region_dimension(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Nested region feed flattened into the region dimension partitioned by company."""
-    path = f"{new_run_dir(spark, 'region_dimension')}/region"
+    path = target or f"{new_run_dir(spark, 'region_dimension')}/region"
     feed = read_table(spark, tables_dir, "territory_feed")
     dim = warehouse.region_dimension(feed)
     replace_table(dim, path, ["company"])
-    return spark.read.parquet(path).select(*[n for n, _ in warehouse.REGION_FIELDS])
+    return spark.read.schema(dim.schema).parquet(path).select(*[n for n, _ in warehouse.REGION_FIELDS])
 
 
 LOAD_REGION_DIMENSION_SQL = """
@@ -99,7 +99,7 @@ FROM territory_feed
 
 
 def load_calendar_dimension(spark: SparkSession, tables_dir: str,
-                            load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+                            load_ts: str = DEFAULT_LOAD_TS, target: str | None = None) -> DataFrame:
     """Calendar dimension for every day between the first and last fact date, per geo."""
     sales = read_table(spark, tables_dir, "scan_lines").select(
         F.col("visit_date").alias("d"), "geo")
@@ -110,26 +110,33 @@ def load_calendar_dimension(spark: SparkSession, tables_dir: str,
     geos = dates.select("geo").where(F.col("geo").isNotNull()).distinct()
     cal = warehouse.calendar_days(bounds.select("lo").scalar(), bounds.select("hi").scalar(),
                                   geos, load_ts)
-    path = f"{new_run_dir(spark, 'calendar_dimension')}/calendar"
+    path = target or f"{new_run_dir(spark, 'calendar_dimension')}/calendar"
     overwrite_partitions(cal, path, ["geo"])
-    return spark.read.parquet(path).select(*cal.columns)
+    return spark.read.schema(cal.schema).parquet(path).select(*cal.columns)
+
+
+def _present(loaded: DataFrame, source: DataFrame, *partition_by: str) -> DataFrame:
+    """The rows of a target in the partitions that a load has replaced."""
+    parts = source.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
+    return loaded.join(parts, same, "left_semi")
 
 
 def load_sales_fact(spark: SparkSession, tables_dir: str, buckets: int = 2,
-                    table: str = "sales_fact") -> DataFrame:
+                    table: str | None = None) -> DataFrame:
     """Landed scan lines into the sales fact: partitioned by (visit_date, company), bucketed
-    and sorted by item, with a source/target row count check."""
+    and sorted by item, with a source/target row count check.
+
+    An existing ``table`` keeps the days that the load doesn't bring.  Without a name the
+    load makes a new table.
+    """
     landed = read_table(spark, tables_dir, "scan_lines")
     fact = warehouse.sales_fact(landed)
-    path = f"{new_run_dir(spark, 'sales_fact')}/{table}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    created = write_bucketed(fact, table, path, buckets, ["item_id"], ["item_id"],
-                             partition_by=["visit_date", "company"])
-    loaded = spark.table(table)
-    if not created:
-        loaded = loaded.join(fact.select("visit_date", "company").distinct(),
-                             ["visit_date", "company"], "left_semi")
-    check_counts(landed, loaded, "sales fact")
+    run = new_run_dir(spark, "sales_fact")
+    table = table or f"sales_fact_{run.rsplit('/', 1)[-1]}"
+    write_bucketed(fact, table, f"{run}/{table}", buckets, ["item_id"], ["item_id"],
+                   partition_by=["visit_date", "company"])
+    check_counts(landed, _present(spark.table(table), fact, "visit_date", "company"), "sales fact")
     return spark.table(table).select(*[n for n, _ in warehouse.SALES_SCHEMA])
 
 
@@ -137,7 +144,7 @@ SCAN_LINES_SQL = "SELECT * FROM scan_lines"
 LOAD_SALES_FACT_SQL = SCAN_LINES_SQL
 
 
-def load_inventory_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_inventory_fact(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Daily stock into the inventory fact partitioned by (business_date, company).
 
     Present partitions are replaced; the load fails when source and target counts
@@ -146,11 +153,11 @@ def load_inventory_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     landed = read_table(spark, tables_dir, "stock_daily")
     fact = warehouse.inventory_fact(landed)
-    path = f"{new_run_dir(spark, 'inventory_fact')}/inventory"
+    path = target or f"{new_run_dir(spark, 'inventory_fact')}/inventory"
     overwrite_partitions(fact, path, ["business_date", "company"])
-    target = spark.read.parquet(path)
-    check_counts(landed, target, "inventory fact")
-    return target.select(*[F.col(n).cast(t).alias(n) for n, t in warehouse.INVENTORY_SCHEMA])
+    loaded = spark.read.schema(fact.schema).parquet(path)
+    check_counts(landed, _present(loaded, fact, "business_date", "company"), "inventory fact")
+    return loaded.select(*[F.col(n).cast(t).alias(n) for n, t in warehouse.INVENTORY_SCHEMA])
 
 
 LOAD_INVENTORY_FACT_SQL = "SELECT * FROM stock_daily"

@@ -3,7 +3,7 @@
 Nothing here collects data to the driver.  Global rankings are computed over distinct
 values with a bounded ``limit`` (a distributed top-k), never with an unpartitioned
 window over the data; pair joins within a key are restricted to anchors and
-pre-aggregated; broadcasts happen only for sides whose row count has been checked.
+pre-aggregated; joins carry no hints, as Spark picks their strategy from measured sizes.
 """
 
 from __future__ import annotations
@@ -13,32 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 500_000
-
-_bounded_cache: dict[int, bool] = {}
-
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, checked by a capped count.
-
-    The count reads at most ``max_rows + 1`` rows; results are remembered per plan.
-    """
-    key = hash((df.semanticHash(), max_rows))
-    if key not in _bounded_cache:
-        _bounded_cache[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _bounded_cache[key]
-
-
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup side whose size is checked; unchanged otherwise.
-
-    Beyond the bound the join falls back to a shuffle join (and AQE may still convert it
-    at run time from measured sizes).
-    """
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (a unique position, ties broken by order)."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -63,12 +37,12 @@ def top_k_distinct(df: DataFrame, measure: str, k: int, rank_col: str = "rank")
     """Rows whose ``measure`` is among the ``k`` greatest distinct values, with dense rank.
 
     The distinct values are aggregated in parallel and cut with a distributed top-k
-    (``orderBy().limit(k)``); only those k values are broadcast back to the rows.
+    (``orderBy().limit(k)``); only those k values are joined back to the rows.
     """
     tops = (df.where(F.col(measure).isNotNull()).select(measure).distinct()
             .orderBy(F.col(measure).desc()).limit(k))
     ranked = tops.withColumn(rank_col, F.row_number().over(Window.orderBy(F.col(measure).desc())))
-    return df.join(F.broadcast(ranked), measure)
+    return df.join(ranked, measure)
 
 
 def any_changed(new: str, old: str, columns: Sequence[str], null_safe: bool) -> Column:

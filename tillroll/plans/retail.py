@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import safe_ratio
-from tillroll.operators.relational import small, top_n_per_group
+from tillroll.operators.relational import top_n_per_group
 
 
 def distinct_scans(sales: DataFrame, *columns: str) -> DataFrame:
@@ -145,8 +145,8 @@ def stock_without_sales(stock: DataFrame, sales: DataFrame) -> DataFrame:
 
 def top_category_per_store_day(sales: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store and day, the category with the greatest sales amount (ties: smallest name)."""
-    cats = small(items.select("item_id", "category"))
-    names = small(stores.select("store_id", "store_name"))
+    cats = items.select("item_id", "category")
+    names = stores.select("store_id", "store_name")
     totals = (distinct_scans(sales, "store_id", "item_id", "visit_date", "amount")
               .where(F.col("amount").isNotNull())
               .join(cats, "item_id").where(F.col("category").isNotNull())
@@ -191,7 +191,7 @@ def latest_region_records(feed: DataFrame) -> DataFrame:
 def store_region_mismatches(stores: DataFrame, feed: DataFrame) -> DataFrame:
     """Stores whose region has no feed record, or whose own copy of the region name
     differs from the feed's current name (exact text; a null store-side name differs)."""
-    current = small(latest_region_records(feed).select("region_id",
+    current = (latest_region_records(feed).select("region_id",
                                                        F.col("region_name").alias("feed_region_name")))
     joined = stores.select("store_id", "store_name", "company", "region_id",
                            F.col("region_name").alias("store_region_name")).join(
@@ -213,10 +213,10 @@ def out_of_stock_daily(stock: DataFrame, sales: DataFrame, stores: DataFrame, it
     (inner join).  ``is_out_of_stock`` is on_hand < units sold, null when either is;
     ``only_out_of_stock`` keeps just the rows where it is true.
     """
-    st = small(stores.where(F.col("company") == company)
+    st = (stores.where(F.col("company") == company)
                .select("store_id", "store_name", "region_id"))
-    it = small(items.where(F.col("geo") == geo).select("item_id", "item_desc", "category"))
-    rg = small(latest_region_names(feed, company))
+    it = items.where(F.col("geo") == geo).select("item_id", "item_desc", "category")
+    rg = latest_region_names(feed, company)
     sold = (sales.where(F.col("company") == company)
             .groupBy("store_id", "item_id", F.col("visit_date").alias("business_date"))
             .agg(F.sum("units").cast("decimal(19,2)").alias("units_sold"),
@@ -246,9 +246,9 @@ def out_of_stock_by_region_day(daily: DataFrame) -> DataFrame:
 def store_item_current(sales: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (store, item) pairs sold, with store name and the current item record."""
     pairs = sales.where(F.col("item_id").isNotNull()).select("store_id", "item_id").distinct()
-    cur = small(items.where(F.col("is_current") == 1)
+    cur = (items.where(F.col("is_current") == 1)
                 .select("item_id", "item_no", "item_desc", "category"))
-    names = small(stores.select("store_id", "store_name"))
+    names = stores.select("store_id", "store_name")
     return (pairs.join(names, "store_id").join(cur, "item_id")
             .select("store_id", "store_name", "item_id", "item_no", "item_desc", "category"))
 
@@ -261,6 +261,6 @@ def referential_items(items: DataFrame, n: int = 500) -> DataFrame:
 
 def referential_sales(sales: DataFrame, subset: DataFrame, since: str = "2024-03-01") -> DataFrame:
     """Sales lines on or after ``since`` whose item is in ``subset`` (repeats stay)."""
-    ids = small(subset.select("item_id").distinct())
+    ids = subset.select("item_id").distinct()
     return (sales.where(F.col("visit_date") >= F.lit(since).cast("date"))
             .join(ids, "item_id", "left_semi").select(*sales.columns))

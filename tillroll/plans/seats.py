@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import safe_ratio
-from tillroll.operators.relational import small, union_all
+from tillroll.operators.relational import union_all
 
 ROW_KEYS = ["movie_date", "theatre_id", "row"]
 
@@ -29,7 +29,7 @@ def hall_layout(halls: DataFrame) -> DataFrame:
 def _flag_bookings(bookings: DataFrame, layout: DataFrame) -> DataFrame:
     return (bookings.select(F.try_to_date("movie_date", "yyyy-MM-dd").alias("movie_date"),
                             "theatre_id", "row", "seat_no")
-            .join(small(layout.select("theatre_id", "row", "capacity")), ["theatre_id", "row"], "left")
+            .join(layout.select("theatre_id", "row", "capacity"), ["theatre_id", "row"], "left")
             .withColumn("valid", F.coalesce(F.col("seat_no").between(1, F.col("capacity")),
                                             F.lit(False))))
 
@@ -52,9 +52,9 @@ def free_seat_runs(bookings: DataFrame, halls: DataFrame, min_run: int = 3,
     layout = hall_layout(halls)
     seats = valid_seats(bookings, layout)
     busy = seats.select("movie_date", "theatre_id").distinct()
-    grid = busy.join(small(layout), "theatre_id")
+    grid = busy.join(layout, "theatre_id")
     w = Window.partitionBy(*ROW_KEYS).orderBy("seat_no")
-    booked = (seats.join(small(layout), ["theatre_id", "row"])
+    booked = (seats.join(layout, ["theatre_id", "row"])
               .withColumn("next_seat", F.lead("seat_no", 1, 0).over(w))
               .withColumn("free_run", F.when(F.col("next_seat") == 0,
                                              F.col("capacity") - F.col("seat_no"))
@@ -65,7 +65,7 @@ def free_seat_runs(bookings: DataFrame, halls: DataFrame, min_run: int = 3,
     parts = [booked, empty]
     if include_leading:
         first = (seats.groupBy(*ROW_KEYS).agg(F.min("seat_no").alias("next_seat"))
-                 .join(small(layout), ["theatre_id", "row"])
+                 .join(layout, ["theatre_id", "row"])
                  .withColumns({"seat_no": F.lit(0), "free_run": F.col("next_seat") - 1}))
         parts.append(first)
     cols = ["movie_date", "theatre_id", "theatre_name", "row", "capacity", "seat_no",
@@ -91,7 +91,7 @@ def theatre_day_occupancy(bookings: DataFrame, halls: DataFrame) -> DataFrame:
                .where(F.col("booked") > 0))
     capacity = (layout.groupBy("theatre_id")
                 .agg(F.sum("capacity").cast("bigint").alias("capacity")))
-    return (per_day.join(small(capacity), "theatre_id")
+    return (per_day.join(capacity, "theatre_id")
             .select("movie_date", "theatre_id", "booked", "capacity",
                     safe_ratio(F.col("booked"), F.col("capacity")).alias("occupancy"),
                     "double_booked", "invalid_bookings"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_name_timestamp
 from tillroll.functions.numeric import ratio_half_up
-from tillroll.operators.relational import salted_pairs, small, top_k_distinct, top_n_per_group
+from tillroll.operators.relational import salted_pairs, top_k_distinct, top_n_per_group
 from tillroll.session import cut_lineage
 
 
@@ -54,7 +54,7 @@ def order_timestamps(lines: DataFrame) -> DataFrame:
 
 
 def _priced_lines(lines: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:
-    products = small(catalog.select("product_id", F.col("unit_price").alias("list_price"),
+    products = (catalog.select("product_id", F.col("unit_price").alias("list_price"),
                                     "product_name", "supplier_id", "supplier_name"))
     return (distinct_lines(lines, "product_id", "unit_price", "quantity", *extra)
             .where(F.col("quantity").isNotNull())
@@ -157,19 +157,19 @@ def co_purchase_recommendations(lines: DataFrame, catalog: DataFrame, top: int =
     cp = _reused(customer_product_rows(lines), materialize)
     counts = cp.groupBy("product_id").agg(F.sum("rows").alias("n_lines"))
     anchors = top_k_distinct(counts, "n_lines", top).select(F.col("product_id").alias("anchor_id"))
-    a = (cp.join(F.broadcast(anchors), cp.product_id == anchors.anchor_id)
+    a = (cp.join(anchors, cp.product_id == anchors.anchor_id)
          .select("customer_id", "anchor_id", F.col("rows").alias("a_rows")))
     scores = (a.join(cp, "customer_id").where(F.col("product_id") != F.col("anchor_id"))
               .groupBy("anchor_id", "product_id")
               .agg(F.sum(F.col("a_rows") * F.col("rows")).cast("bigint").alias("score")))
     best = top_n_per_group(scores, ["anchor_id"], [F.col("score").desc(), F.col("product_id")],
                            n, rank_col="pos")
-    names = small(catalog.select("product_id", "product_name"))
+    names = catalog.select("product_id", "product_name")
     named = best.join(names, "product_id", "left")
     arrays = (named.groupBy("anchor_id")
               .agg(F.sort_array(F.collect_list(F.struct("pos", "product_id", "product_name",
                                                          "score"))).alias("_r")))
-    anchor_names = small(catalog.select(F.col("product_id").alias("anchor_id"),
+    anchor_names = (catalog.select(F.col("product_id").alias("anchor_id"),
                                         F.col("product_name").alias("anchor_name")))
     return (arrays.join(anchor_names, "anchor_id", "left")
             .select("anchor_id", "anchor_name",
@@ -192,7 +192,7 @@ def rebase_product_cost(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     lowest = lines.groupBy("product_id").agg(F.min("unit_price").alias("_low"))
     cols = [F.col("_low").alias("unit_price") if c == "unit_price" else F.col(c)
             for c in catalog.columns]
-    return lowest.join(small(catalog), "product_id").select(*cols)
+    return lowest.join(catalog, "product_id").select(*cols)
 
 
 def association_rules(lines: DataFrame, top: int = 10, both_directions: bool = False,
@@ -215,7 +215,7 @@ def association_rules(lines: DataFrame, top: int = 10, both_directions: bool = F
     tops = top_k_distinct(totals, "tq", top).select(F.col("product_id").alias("product_a"))
     bp = bp.select("order_id", "product_id")
     freq = bp.groupBy("product_id").agg(F.count(F.lit(1)).alias("f"))
-    held = bp.join(F.broadcast(tops), bp.product_id == tops.product_a).select("order_id", "product_a")
+    held = bp.join(tops, bp.product_id == tops.product_a).select("order_id", "product_a")
     if all_baskets:
         n_baskets = bp.agg(F.count_distinct("order_id")).scalar()
     else:
@@ -229,7 +229,7 @@ def association_rules(lines: DataFrame, top: int = 10, both_directions: bool = F
     fb = freq.select(F.col("product_id").alias("product_b"), F.col("f").alias("f_b"))
     n = F.col("occurrences")
     dec = f"decimal({8 + places},{places})"
-    rules = (counted.join(F.broadcast(fa), "product_a").join(fb, "product_b")
+    rules = (counted.join(fa, "product_a").join(fb, "product_b")
              .withColumn("_n", n_baskets)
              .select("product_a", "product_b", "occurrences",
                      ratio_half_up(n, F.col("_n"), places).cast(dec).alias("support"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import mixed_hire_date
-from tillroll.operators.relational import any_changed, changed_columns, small
+from tillroll.operators.relational import any_changed, changed_columns
 
 EMPLOYEE_COLUMNS = ["employee_id", "first_name", "last_name", "email", "phone_number",
                     "hire_date", "job_id", "salary", "commission_pct", "manager_id",
@@ -71,7 +71,7 @@ def scd2_merge(history: DataFrame, source: DataFrame, as_of: dt.date,
     """
     keys = list(keys)
     out_cols = [*columns, "start_date", "end_date", "active_flag", "loaded_at"]
-    src = source.select(*columns)
+    src = source.select(*columns).distinct()
     active = history.where(F.col("active_flag") == "1")
     changed = (src.alias("s").join(active.alias("h"), keys)
                .where(any_changed("s", "h", tracked, null_safe))
@@ -79,7 +79,9 @@ def scd2_merge(history: DataFrame, source: DataFrame, as_of: dt.date,
     changed_keys = changed.select(*keys)
     new = src.join(history.select(*keys).distinct(), keys, "left_anti")
     untouched = history.join(changed_keys, keys, "left_anti")
-    closing = (history.join(changed_keys, keys, "left_semi")
+    # a version that opened on the same day is replaced, as it would end before it starts
+    same_day = (F.col("active_flag") == "1") & (F.col("start_date") == F.lit(as_of.isoformat()).cast("date"))
+    closing = (history.join(changed_keys, keys, "left_semi").where(~same_day)
                .withColumn("end_date", F.when(F.col("active_flag") == "1",
                                               F.date_sub(F.lit(as_of.isoformat()).cast("date"), 1))
                            .otherwise(F.col("end_date")))
@@ -150,7 +152,7 @@ def active_rows(history: DataFrame) -> DataFrame:
 
 def current_snapshot(history: DataFrame, departments: DataFrame) -> DataFrame:
     """Active versions with department, city, state, country and world region (inner join)."""
-    dept = small(departments.select("department_id", "department_name", "city", "state_province",
+    dept = (departments.select("department_id", "department_name", "city", "state_province",
                                     "country_name", "region_name"))
     return active_rows(history).select(*EMPLOYEE_COLUMNS).join(dept, "department_id").select(
         *EMPLOYEE_COLUMNS, "department_name", "city", "state_province", "country_name",

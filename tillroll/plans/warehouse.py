@@ -125,7 +125,7 @@ def calendar_days(first: Column, last: Column, geos: DataFrame, load_ts: str) ->
     return days.select(
         d, "geo", F.date_format(d, "EEEE, MMMM d, yyyy").alias("date_desc"),
         F.dayofweek(d).cast("smallint").alias("week_day"),
-        (F.year(d) * 100 + F.weekofyear(d)).cast("int").alias("year_week"),
+        (F.extract(F.lit("YEAROFWEEK"), d) * 100 + F.weekofyear(d)).cast("int").alias("year_week"),
         month.cast("int").alias("month_no"), F.date_format(d, "MMMM").alias("month_name"),
         F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter_name"),
         half.cast("int").alias("half_no"), F.concat(F.lit("H"), half.cast("string")).alias("half_name"),

@@ -115,7 +115,12 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    schema=None) -> DataFrame:
-    """Register files at ``path`` as an external catalog table (dropping it keeps the files)."""
+    """Register files at ``path`` as an external catalog table (dropping it keeps the files).
+
+    A table of that name is replaced if it is external; one that owns its files is an error.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table, and replacing it would delete its files")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if schema is None:
         spark.catalog.createTable(name, path=path, source=fmt)
@@ -213,6 +218,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", null_value: str =
     (df.write.mode("overwrite").option("sep", sep).option("header", header)
      .option("quote", "\u0000").option("escape", "\u0000").option("nullValue", null_value)
      .option("emptyValue", "").option("compression", "none")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(path))
 

@@ -17,11 +17,14 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
                    null_value: str = "\\N") -> DataFrame:
     """Headerless delimited text read with a declared schema and no quoting.
 
-    Cells that do not parse to their column type read as null (permissive mode).
+    Text is kept as it is, blanks and empty fields included.  Cells that do not parse to
+    their column type, and missing ones, read as null.
     """
-    return (spark.read.schema(schema).option("sep", sep).option("header", False)
-            .option("quote", "").option("nullValue", null_value).option("mode", "PERMISSIVE")
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    cells = F.split("value", _regex_quote(sep), -1)
+    return spark.read.text(path).select(*[
+        F.nullif(F.get(cells, i), F.lit(null_value)).try_cast(f.dataType).alias(f.name)
+        for i, f in enumerate(fields)])
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",",

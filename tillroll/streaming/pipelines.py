@@ -49,12 +49,6 @@ def run_stream(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return q
 
 
-def _append_landed(batch: DataFrame, path: str, keys: Sequence[str],
-                   partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append unseen rows of a batch and return them (see ``append_new_by_key``)."""
-    return append_new_by_key(batch, path, keys, partition_by)
-
-
 def _append_only(batch: DataFrame, path: str, keys: Sequence[str],
                  partition_by: Sequence[str] = ()) -> None:
     """Append unseen rows of a batch when nothing later in the batch needs them."""
@@ -147,7 +141,7 @@ PRICE_EVENT_SCHEMA = "event_ts timestamp, action string, sell_price double, was_
 
 def read_published(spark: SparkSession, topic_path: str, schema: str) -> DataFrame:
     """Messages of a files-transport topic with their JSON value parsed by ``schema``."""
-    msgs = spark.read.parquet(topic_path)
+    msgs = spark.read.schema("offset bigint, key string, value string, partition int").parquet(topic_path)
     return msgs.select("partition", "offset", "key", F.from_json("value", schema).alias("v"))
 
 
@@ -166,8 +160,9 @@ def tumbling_kpi_stream(spark: SparkSession, source: str, posts_table: str, kpi_
     posts = posts.withColumn("window_day", F.to_date("event_ts"))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        fresh = _append_landed(batch, posts_table, ["partition", "offset"], ["window_day"])
-        days = touched_partitions(fresh, ["window_day"])
+        _append_only(batch, posts_table, ["partition", "offset"], ["window_day"])
+        # all days of the batch: after a stop between the writes its posts are landed, its days not
+        days = touched_partitions(batch, ["window_day"])
         rewrite_partitions(spark, days, posts_table, kpi_table, ["window_day"],
                            lambda rows: messages.tumbling_kpi(rows, size).withColumn(
                                "window_day", F.to_date("window_start")))
@@ -199,8 +194,9 @@ def store_sales_totals_stream(spark: SparkSession, source: str, schema: str, lin
                      F.sum("amount").cast("decimal(19,2)").alias("amount")))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        fresh = _append_landed(batch, lines_table, ["scan_id"], ["visit_date"])
-        days = touched_partitions(fresh, ["visit_date"])
+        _append_only(batch, lines_table, ["scan_id"], ["visit_date"])
+        # all days of the batch: after a stop between the writes its lines are landed, its days not
+        days = touched_partitions(batch, ["visit_date"])
         rewrite_partitions(spark, days, lines_table, totals_table, ["visit_date"], totals)
 
     return run_stream(lines, handle, checkpoint, trigger)
