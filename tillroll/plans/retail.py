@@ -7,7 +7,7 @@ business_date, company``; restatements of a (store, item, day) carry a later ``l
 
 Scale notes: one store may hold a large share of all lines, so per-store work is done
 with hash aggregates (partial aggregation before the shuffle) rather than windows over
-a store; dimensions (items, stores, regions) are small and broadcast after a size check;
+a store; dimensions (items, stores, regions) join without hints, and Spark broadcasts those it measures as small;
 the two facts meet only after each is aggregated to one row per (store, item, day).
 """
 
