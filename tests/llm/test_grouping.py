@@ -62,6 +62,15 @@ def test_near_duplicates_keep_one_row(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_a_key_are_not_lost(spark):
+    """Different texts under one key, or without a key, are documents of their own."""
+    texts = [" ".join(f"{w}{i}" for i in range(50)) for w in ("ant", "bee", "cat", "dog")]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (9, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for kept in (simhash.drop_near_duplicates(docs), exact_dedup.drop_exact_duplicates(docs)):
+        assert Counter(map(tuple, kept.collect())) == Counter(set(rows) - {(9, texts[2])})
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import free_name, store
+from tillroll.llm.frames import free_name, row_identity, store
 
 #: A chunk ends at the first sentence mark after 1,024 characters, or after 4,096 without one.
 #: Where it ends depends only on the text near it, so an insertion changes few chunks.
@@ -65,6 +65,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``docs`` for each distinct text."""
-    name = free_name(docs, "_kept")
-    kept = exact_duplicates(docs, key, text).where("kept").select(F.col(key).alias(name))
-    return docs.join(kept, F.col(key).eqNullSafe(F.col(name)), "left_semi").dropDuplicates([key])
+    row = free_name(docs, "_row")
+    named = docs.withColumn(row, row_identity(key, text))
+    kept = exact_duplicates(named, row, text).where("kept").select(row)
+    return named.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)

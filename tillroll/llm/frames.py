@@ -33,6 +33,14 @@ def uniform(*keys: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + F.lit(0.5)) / F.lit(float(2 ** 53))
 
 
+def row_identity(key: str, text: str) -> Column:
+    """What tells documents apart: the key, null last in order, and the text.
+
+    Rows that share a key but not a text are documents of their own.
+    """
+    return F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.frames import free_name, store
+from tillroll.llm.frames import free_name, row_identity, store
 
 #: Shingles hashed at a time, so that a very long text needs no more memory.
 BLOCK = 1 << 18
@@ -205,11 +205,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, reach: int = 3, key:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, reach: int = 3, key: str = "doc_id",
                          text: str = "text") -> DataFrame:
-    """One row of each group of near duplicates: the one with the smallest key.
+    """One row of each group of near duplicates: the one with the smallest key, null last.
 
-    Rows that repeat a key count as copies of one document, and one of them stays.
+    Rows that share a key but not a text are documents of their own.  Of repeated rows one stays.
     """
-    name = free_name(docs, "_kept")
-    groups = near_duplicate_groups(docs, words, reach, key, text)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias(name)).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col(name)), "left_semi").dropDuplicates([key])
+    row = free_name(docs, "_row")
+    named = docs.withColumn(row, row_identity(key, text))
+    groups = near_duplicate_groups(named, words, reach, row, text)
+    kept = groups.where(F.col(row).eqNullSafe(F.col("component_id"))).select(row).distinct()
+    return named.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
