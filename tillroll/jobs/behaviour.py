@@ -125,3 +125,21 @@ t AS (SELECT assignment_date, sum(assignments) AS day_total FROM p GROUP BY 1)
 SELECT p.assignment_date, p.experiment, p.assignments, CAST(t.day_total AS BIGINT) AS day_total
 FROM p JOIN t USING (assignment_date) WHERE t.day_total = (SELECT max(day_total) FROM t)
 """
+
+
+def experiment_split_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each experiment split its users evenly, and how many were put in both groups."""
+    a = _assignments(spark, tables_dir).withColumn("user", behaviour.assigned_user("value"))
+    return behaviour.split_check(a)
+
+
+EXPERIMENT_SPLIT_CHECK_SQL = _ASSIGN_SQL + """
+, u AS (SELECT experiment, "user", bool_or(group_type = 'Test') AS t, bool_or(group_type = 'Control') AS c
+        FROM k WHERE experiment IS NOT NULL AND "user" IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT experiment, count(*) FILTER (WHERE t AND NOT c) AS test_users,
+             count(*) FILTER (WHERE c AND NOT t) AS control_users, count(*) FILTER (WHERE t AND c) AS both_users
+      FROM u GROUP BY 1),
+s AS (SELECT *, CASE WHEN test_users + control_users > 0
+                     THEN (test_users - control_users) ** 2 / (test_users + control_users) END AS skew FROM n)
+SELECT *, skew <= 10.83 AS even_split FROM s
+"""

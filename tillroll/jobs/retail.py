@@ -316,3 +316,55 @@ SELECT store_id, item_id, business_date, versions, loads, first_on_hand, latest_
        latest_on_hand - first_on_hand AS change
 FROM g WHERE loads >= 2
 """
+
+
+def stock_cover_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-items that run out within a week while their sales rise, ranked per store."""
+    return retail.stock_cover_alerts(read_table(spark, tables_dir, "stock_daily"),
+                                     read_table(spark, tables_dir, "scan_lines"))
+
+
+STOCK_COVER_ALERTS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY store_id, item_id ORDER BY business_date DESC,
+                 load_ts DESC, updated_ts DESC NULLS LAST, on_hand DESC NULLS LAST) AS rn FROM stock_daily),
+s AS (SELECT DISTINCT * FROM scan_lines),
+u AS (SELECT r.store_id, r.item_id, business_date AS stock_day, on_hand,
+             CAST(coalesce(sum(units) FILTER (WHERE visit_date BETWEEN business_date - 6 AND business_date), 0)
+                  AS DECIMAL(19,2)) AS units_7d,
+             CAST(coalesce(sum(units) FILTER (WHERE visit_date BETWEEN business_date - 13 AND business_date - 7), 0)
+                  AS DECIMAL(19,2)) AS units_before
+      FROM r JOIN s ON s.store_id = r.store_id AND s.item_id = r.item_id
+      WHERE rn = 1 AND on_hand IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, CAST(sign(on_hand) * ((CAST(7 * abs(on_hand) AS HUGEINT) * 20000 + CAST(units_7d * 100 AS HUGEINT))
+                     // (CAST(units_7d * 100 AS HUGEINT) * 2)) / 100.0 AS DECIMAL(18,2)) AS days_of_cover
+      FROM u WHERE units_7d > 0 AND units_7d > units_before)
+SELECT *, rank() OVER (PARTITION BY store_id ORDER BY days_of_cover) AS priority FROM c WHERE days_of_cover < 7
+"""
+
+
+def demand_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the stock table's demand forecasts were from sales, per department and week."""
+    return retail.demand_forecast_accuracy(read_table(spark, tables_dir, "stock_daily"),
+                                           read_table(spark, tables_dir, "scan_lines"),
+                                           read_table(spark, tables_dir, "merch"))
+
+
+DEMAND_FORECAST_ACCURACY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY store_id, item_id, business_date ORDER BY load_ts DESC,
+                 updated_ts DESC NULLS LAST, forecast DESC NULLS LAST) AS rn FROM stock_daily),
+s AS (SELECT store_id, item_id, visit_date, sum(units) AS units FROM (SELECT DISTINCT * FROM scan_lines) GROUP BY ALL),
+k AS (SELECT m.dept_no, CAST(date_trunc('week', r.business_date) AS DATE) AS week_start, r.forecast AS f,
+             coalesce(s.units, 0) AS u
+      FROM r LEFT JOIN s ON s.store_id = r.store_id AND s.item_id = r.item_id AND s.visit_date = r.business_date
+      LEFT JOIN merch m ON m.item_id = r.item_id WHERE rn = 1 AND r.forecast IS NOT NULL),
+g AS (SELECT dept_no, week_start, count(*) AS forecasts, CAST(sum(f) AS DECIMAL(38,2)) AS forecast_units,
+             CAST(sum(u) AS DECIMAL(38,2)) AS sold_units, CAST(sum(abs(f - u)) AS DECIMAL(38,2)) AS abs_error
+      FROM k GROUP BY 1, 2)
+SELECT *, CAST(abs_error AS DOUBLE) / nullif(CAST(sold_units AS DOUBLE), 0) AS error_share,
+       CAST(forecast_units - sold_units AS DOUBLE) / nullif(CAST(sold_units AS DOUBLE), 0) AS bias FROM g
+"""
+
+
+def store_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's daily units forecast for two weeks from earlier sales, beside the units sold."""
+    return retail.store_sales_forecast(read_table(spark, tables_dir, "scan_lines"))

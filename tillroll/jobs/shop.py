@@ -252,3 +252,23 @@ SELECT year_month, basket_size, count(*) AS baskets, CAST(sum(lines) AS BIGINT)
        CAST(sum(quantity) AS BIGINT) AS quantity
 FROM b GROUP BY 1, 2
 """
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months, and their spending."""
+    return shop.customer_cohort_retention(read_table(spark, tables_dir, "shop_lines"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM shop_lines WHERE customer_id IS NOT NULL),
+x AS (SELECT *, regexp_replace(trim(order_date), '\\s+', ' ', 'g') AS s FROM l),
+t AS (SELECT *, date_trunc('month', {ORDER_TS_SQL}) AS m FROM x),
+k AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS c FROM t WHERE m IS NOT NULL),
+n AS (SELECT c, count(DISTINCT customer_id) AS cohort_size FROM k GROUP BY 1)
+SELECT strftime(k.c, '%Y-%m') AS cohort_month, CAST(date_diff('month', k.c, m) AS INT) AS months_since,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention,
+       count(DISTINCT order_id) AS orders,
+       CAST(sum(coalesce(quantity, 0) * unit_price) AS DECIMAL(38,2)) AS revenue
+FROM k JOIN n ON n.c = k.c GROUP BY k.c, m
+"""

@@ -88,10 +88,14 @@ def _history(spark: SparkSession, tables_dir: str, before: dt.date | None = None
     return staff.history_in_one_pass(extracts).select(*staff.HISTORY_COLUMNS)
 
 
-def scd2_history_from_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history load: extracts applied one by one in date order, resumable."""
+def scd2_history_from_extracts(spark: SparkSession, tables_dir: str,
+                               state_dir: str | None = None) -> DataFrame:
+    """The history load: extracts applied in date order.
+
+    With a ``state_dir`` the load continues the history kept there.
+    """
     extracts = read_table(spark, tables_dir, "staff_extracts")
-    return build_history(spark, extracts, new_run_dir(spark, "employee_history"))
+    return build_history(spark, extracts, state_dir or new_run_dir(spark, "employee_history"))
 
 
 def scd2_base_load(spark: SparkSession, tables_dir: str) -> DataFrame:

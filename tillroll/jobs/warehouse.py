@@ -17,7 +17,7 @@ from tillroll.plans import warehouse
 from tillroll.session import new_run_dir, read_table
 from tillroll.sinks.tables import (overwrite_partitions, register_table, replace_table,
                                    write_bucketed, write_compacted, write_delimited)
-from tillroll.sources.files import scan_delimited
+from tillroll.sources.files import scan_delimited, scan_json
 
 # Load time stamped on dimension rows when the caller gives none (a fixed instant keeps
 # reruns of one load identical).
@@ -81,8 +81,17 @@ FROM outlets
 
 def load_region_dimension(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Nested region feed flattened into the region dimension partitioned by company."""
+    return _load_regions(read_table(spark, tables_dir, "territory_feed"), target)
+
+
+def load_region_feed(spark: SparkSession, feed: str, target: str | None = None) -> DataFrame:
+    """The same load from a folder of JSON records, read with the feed's declared schema."""
+    return _load_regions(scan_json(spark, feed, warehouse.REGION_FEED_SCHEMA), target)
+
+
+def _load_regions(feed: DataFrame, target: str | None) -> DataFrame:
+    spark = feed.sparkSession
     path = target or f"{new_run_dir(spark, 'region_dimension')}/region"
-    feed = read_table(spark, tables_dir, "territory_feed")
     dim = warehouse.region_dimension(feed)
     replace_table(dim, path, ["company"])
     return spark.read.schema(dim.schema).parquet(path).select(*[n for n, _ in warehouse.REGION_FIELDS])
@@ -163,17 +172,19 @@ def load_inventory_fact(spark: SparkSession, tables_dir: str, target: str | None
 LOAD_INVENTORY_FACT_SQL = "SELECT * FROM stock_daily"
 
 
-def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_layer_counts(spark: SparkSession, tables_dir: str,
+                           loaded: dict[str, DataFrame] | None = None) -> DataFrame:
     """Row counts of the five warehouse sources beside their loaded targets.
 
-    The five loads are independent, so they run as concurrent Spark jobs from a small
+    ``loaded`` names the targets that exist, by source; only the others are loaded.  The loads are independent, so they run as concurrent Spark jobs from a small
     pool of driver threads; the cluster interleaves their tasks.
     """
     sources = ("merch", "outlets", "territory_feed", "scan_lines", "stock_daily")
     loads = (load_item_dimension, load_store_dimension, load_region_dimension, load_sales_fact,
              load_inventory_fact)
     with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-        targets = list(pool.map(lambda load: load(spark, tables_dir), loads))
+        targets = list(pool.map(
+            lambda name, load: (loaded or {}).get(name) or load(spark, tables_dir), sources, loads))
     pairs = [(name, read_table(spark, tables_dir, name), target)
              for name, target in zip(sources, targets)]
     return warehouse.layer_counts(pairs)
@@ -221,3 +232,34 @@ def register_external_sales_table(spark: SparkSession, tables_dir: str,
 
 
 REGISTER_EXTERNAL_SALES_TABLE_SQL = SCAN_LINES_SQL
+
+
+# child table and column, parent table and column
+REFERENCES = [
+    ("scan_lines", "store_id", "outlets", "store_id"),
+    ("stock_daily", "store_id", "outlets", "store_id"),
+    ("scan_lines", "item_id", "merch", "item_id"),
+    ("stock_daily", "item_id", "merch", "item_id"),
+    ("outlets", "region_id", "territory_feed", "region.id"),
+    ("staff_extracts", "department_id", "org_units", "department_id"),
+    ("staff_extracts", "manager_id", "staff_extracts", "employee_id"),
+    ("shop_lines", "product_id", "catalog", "product_id"),
+    ("booked_seats", "theatre_id", "hall_rows", "theatre_id"),
+]
+
+
+def warehouse_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reference between the tables, the rows that an inner join would drop."""
+    return warehouse.orphan_keys([
+        (child, read_table(spark, tables_dir, child), column, parent, read_table(spark, tables_dir, parent), key)
+        for child, column, parent, key in REFERENCES])
+
+
+WAREHOUSE_ORPHAN_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{child}.{column}' AS child_column, '{parent}.{key}' AS parent_column, count(*) AS rows,
+       count(*) FILTER (WHERE {column} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT {column}) FILTER (WHERE {column} NOT IN
+           (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_keys
+FROM {child}
+""" for child, column, parent, key in REFERENCES)

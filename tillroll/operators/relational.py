@@ -13,12 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (a unique position, ties broken by order)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with repeated rows once; different rows for one key are an error."""
+    rest = [c for c in df.columns if c not in keys]
+    rows = (df.distinct().groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*rest)).alias("_row")))
+    clash = F.raise_error(F.concat(F.lit("different rows for one key: "), F.to_json(F.struct(*keys))))
+    return (rows.withColumn("_row", F.when(F.col("_n") == 1, F.col("_row")).otherwise(clash))
+            .select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns]))
+
+
 def top_n_per_group(df: DataFrame, part: Sequence[str], order: Sequence[Column], n: int,
                     ties: bool = False, rank_col: str | None = None) -> DataFrame:
     """Best ``n`` rows per group; with ``ties`` every row tied with the n-th stays.

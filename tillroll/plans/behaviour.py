@@ -114,3 +114,22 @@ def overall_peak_breakdown(assignments: DataFrame) -> DataFrame:
     return (per.join(peak_days, "assignment_date")
             .select("assignment_date", "experiment", "assignments",
                     F.col("day_total").cast("bigint").alias("day_total")))
+
+
+def split_check(assignments: DataFrame, most_skew: float = 10.83) -> DataFrame:
+    """Per experiment: users in one group only or in both, and whether the split is even.
+
+    ``assignments`` has ``experiment``, ``user`` and ``group_type``.  ``skew`` is the
+    chi-squared statistic of an even split; the default limit is its 0.1 % level.
+    """
+    test = F.max(F.col("group_type") == "Test")
+    control = F.max(F.col("group_type") == "Control")
+    users = (assignments.where(F.col("experiment").isNotNull() & F.col("user").isNotNull())
+             .groupBy("experiment", "user").agg(test.alias("test"), control.alias("control")))
+    counts = users.groupBy("experiment").agg(
+        F.count_if(F.col("test") & ~F.col("control")).alias("test_users"),
+        F.count_if(F.col("control") & ~F.col("test")).alias("control_users"),
+        F.count_if(F.col("test") & F.col("control")).alias("both_users"))
+    apart = F.col("test_users") - F.col("control_users")
+    skew = F.try_divide((apart * apart).cast("double"), F.col("test_users") + F.col("control_users"))
+    return counts.withColumn("skew", skew).withColumn("even_split", F.col("skew") <= most_skew)

@@ -30,21 +30,22 @@ def topic_messages(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
 
 
-def flatten_posts(messages: DataFrame) -> DataFrame:
+def flatten_posts(messages: DataFrame, *keep: str) -> DataFrame:
     """Post JSON to seven clean text columns beside partition and offset.
 
     Messages that do not parse or lack an id are dropped.  Commas are removed from the
     text, source and user fields and line feeds from the text; a null language is ''.
+    The columns ``keep`` of the messages are kept as well.
     """
     p = F.from_json(F.col("value"), POST_SCHEMA).alias("p")
-    parsed = messages.select("partition", "offset", p).where(F.col("p.id").isNotNull())
+    parsed = messages.select("partition", "offset", *keep, p).where(F.col("p.id").isNotNull())
     return parsed.select(
         "partition", "offset", F.col("p.created_at").alias("created_at"), F.col("p.id").alias("id"),
         strip_chars(F.col("p.text"), ",\n").alias("text"),
         strip_chars(F.col("p.source"), ",").alias("source"),
         strip_chars(F.col("p.user.name"), ",").alias("user_name"),
         strip_chars(F.col("p.user.screen_name"), ",").alias("screen_name"),
-        F.coalesce(strip_chars(F.col("p.user.lang"), ","), F.lit("")).alias("user_lang"))
+        F.coalesce(strip_chars(F.col("p.user.lang"), ","), F.lit("")).alias("user_lang"), *keep)
 
 
 def post_hashtags(posts: DataFrame) -> DataFrame:
@@ -71,10 +72,11 @@ def matched_terms(text: Column, terms: Sequence[str]) -> Column:
     return F.filter(wanted, lambda t: F.array_contains(tokens, t))
 
 
-def keyword_posts(posts: DataFrame, terms: Sequence[str] = ("sale", "discount", "coupon")) -> DataFrame:
+def keyword_posts(posts: DataFrame, terms: Sequence[str] = ("sale", "discount", "coupon"),
+                  *keep: str) -> DataFrame:
     """Posts mentioning a tracked term, with the terms found in the terms' order."""
     return (posts.select("partition", "offset", "id", "text",
-                         matched_terms(F.col("text"), terms).alias("matched"))
+                         matched_terms(F.col("text"), terms).alias("matched"), *keep)
             .where(F.size("matched") > 0))
 
 
@@ -93,19 +95,19 @@ def tumbling_kpi(posts_with_time: DataFrame, size: str = "30 seconds") -> DataFr
                     "user_lang", "posts", "first_at", "last_at"))
 
 
-def price_events(messages: DataFrame) -> DataFrame:
+def price_events(messages: DataFrame, *keep: str) -> DataFrame:
     """First element of each message's JSON array as a typed price event.
 
     Empty arrays and unparsable JSON give no row; missing fields give null.
     """
     first = F.get(F.from_json(F.col("value"), PRICE_SCHEMA), 0)
     return (messages.select("partition", "offset", F.col("key").alias("store_code"),
-                            first.alias("e"))
+                            first.alias("e"), *keep)
             .where(F.col("e").isNotNull())
             .select("partition", "offset", "store_code",
                     F.try_to_timestamp(F.col("e.ts")).alias("event_ts"),
                     F.col("e.action").alias("action"), F.col("e.sellPrice").alias("sell_price"),
-                    F.col("e.wasPrice").alias("was_price")))
+                    F.col("e.wasPrice").alias("was_price"), *keep))
 
 
 def _in_interval(start: str, end: str, ts: str = "event_ts") -> Column:

@@ -13,11 +13,12 @@ the two facts meet only after each is aggregated to one row per (store, item, da
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import safe_ratio
+from tillroll.functions.numeric import ratio_half_up, safe_ratio
 from tillroll.operators.relational import top_n_per_group
+from tillroll.session import cut_lineage
 
 
 def distinct_scans(sales: DataFrame, *columns: str) -> DataFrame:
@@ -264,3 +265,87 @@ def referential_sales(sales: DataFrame, subset: DataFrame, since: str = "2024-03
     ids = subset.select("item_id").distinct()
     return (sales.where(F.col("visit_date") >= F.lit(since).cast("date"))
             .join(ids, "item_id", "left_semi").select(*sales.columns))
+
+
+def _item_day_units(sales: DataFrame) -> DataFrame:
+    """Units sold per store, item and day, each scan line once."""
+    return (distinct_scans(sales, "store_id", "item_id", "visit_date", "units")
+            .where(F.col("item_id").isNotNull())
+            .groupBy("store_id", "item_id", "visit_date").agg(F.sum("units").alias("units")))
+
+
+def stock_cover_alerts(stock: DataFrame, sales: DataFrame, most_cover: int = 7) -> DataFrame:
+    """Store-items with fewer than ``most_cover`` days of stock left while their sales rise.
+
+    The latest stock figure is set against the units of the 7 days up to its day, which must
+    exceed those of the 7 days before.  ``priority`` ranks a store's alerts by cover.
+    """
+    latest = (stock.groupBy("store_id", "item_id")
+              .agg(F.max(F.struct("business_date", "load_ts", "updated_ts", "on_hand")).alias("_p"))
+              .select("store_id", "item_id", F.col("_p.business_date").alias("stock_day"),
+                      F.col("_p.on_hand").alias("on_hand")).where(F.col("on_hand").isNotNull()))
+    age = F.datediff("stock_day", "visit_date")
+    units = {name: F.coalesce(F.sum(F.when(age.between(lo, lo + 6), F.col("units"))), F.lit(0))
+             .cast("decimal(19,2)").alias(name) for name, lo in (("units_7d", 0), ("units_before", 7))}
+    cover = ratio_half_up(F.col("on_hand").cast("decimal(19,2)"), F.col("units_7d"), 2, in_scale=2, times=7)
+    alerts = (latest.join(_item_day_units(sales), ["store_id", "item_id"])
+              .groupBy("store_id", "item_id", "stock_day", "on_hand").agg(*units.values())
+              .where((F.col("units_7d") > 0) & (F.col("units_7d") > F.col("units_before")))
+              .withColumn("days_of_cover", cover.cast("decimal(18,2)"))
+              .where(F.col("days_of_cover") < most_cover))
+    rank = F.rank().over(Window.partitionBy("store_id").orderBy("days_of_cover"))
+    return alerts.withColumn("priority", rank.cast("bigint"))
+
+
+def demand_forecast_accuracy(stock: DataFrame, sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Forecast against sold units per department and week: absolute error, its share and the bias.
+
+    Each store, item and day counts once, with its latest forecast; those without one are left
+    out.  Items without a department form one group.
+    """
+    forecasts = (stock.groupBy("store_id", "item_id", F.col("business_date").alias("visit_date"))
+                 .agg(F.max(F.struct("load_ts", "updated_ts", "forecast")).alias("_p"))
+                 .select("store_id", "item_id", "visit_date", F.col("_p.forecast").alias("forecast"))
+                 .where(F.col("forecast").isNotNull()))
+    sold = F.coalesce(F.col("units"), F.lit(0).cast("decimal(19,2)"))
+    total = {"forecast_units": F.col("forecast"), "sold_units": sold, "abs_error": F.abs(F.col("forecast") - sold)}
+    weeks = (forecasts.join(_item_day_units(sales), ["store_id", "item_id", "visit_date"], "left")
+             .join(items.select("item_id", "dept_no"), "item_id", "left")
+             .groupBy("dept_no", F.to_date(F.date_trunc("week", "visit_date")).alias("week_start"))
+             .agg(F.count("*").alias("forecasts"),
+                  *[F.sum(c).cast("decimal(38,2)").alias(name) for name, c in total.items()]))
+    bias = F.col("forecast_units") - F.col("sold_units")
+    return (weeks.withColumn("error_share", safe_ratio(F.col("abs_error"), F.col("sold_units")))
+            .withColumn("bias", safe_ratio(bias, F.col("sold_units"))))
+
+
+def store_sales_forecast(sales: DataFrame, days: int = 14, history: int = 8) -> DataFrame:
+    """Forecast of each store's units for the last ``days`` days of the table, beside those sold.
+
+    Only earlier lines are learned from.  A store's level is its daily mean over the last
+    ``history`` weeks, or since its first sale.  The shape of a week is that of all stores
+    together, as one store's weekdays are too few to tell it from noise.
+    """
+    daily = (distinct_scans(sales, "store_id", "visit_date", "units")
+             .groupBy("store_id", "visit_date").agg(F.sum("units").alias("units")))
+    daily = cut_lineage(daily.withColumn("_last", sales.agg(F.max("visit_date")).scalar()))
+    age = F.datediff("_last", "visit_date") - days  # 0 on the last day that may be learned from
+    span = 7 * history
+    known = daily.where(age >= 0).withColumn("_age", age)
+    levels = (known.groupBy("store_id", "_last")
+              .agg(F.sum(F.when(F.col("_age") < span, F.col("units").cast("double"))).alias("_sum"),
+                   F.least(F.max("_age") + 1, F.lit(span)).alias("_days"))
+              .select("store_id", "_last", (F.coalesce("_sum", F.lit(0.0)) / F.col("_days")).alias("_level")))
+    recent = known.where(F.col("_age") < span)
+    shape = (recent.groupBy(F.dayofweek("visit_date").alias("_weekday"))
+             .agg(F.sum(F.col("units").cast("double")).alias("_units"), F.count_distinct("visit_date").alias("_n"))
+             .select("_weekday", (F.col("_units") / F.col("_n")).alias("_mean")))
+    typical = shape.agg(F.avg("_mean")).scalar()
+    shape = shape.select("_weekday", F.coalesce(F.try_divide("_mean", typical), F.lit(1.0)).alias("_share"))
+    ahead = F.explode(F.sequence(F.date_sub("_last", days - 1), F.col("_last")))
+    forecast = F.greatest(F.col("_level") * F.coalesce("_share", F.lit(1.0)), F.lit(0.0))
+    return (levels.select("store_id", "_level", ahead.alias("visit_date"))
+            .withColumn("_weekday", F.dayofweek("visit_date")).join(shape, "_weekday", "left")
+            .join(daily.select("store_id", "visit_date", "units"), ["store_id", "visit_date"], "left")
+            .select("store_id", "visit_date", forecast.alias("forecast_units"),
+                    F.coalesce("units", F.lit(0)).cast("decimal(19,2)").alias("sold_units")))

@@ -3,20 +3,15 @@
 Bookings: ``booking_id, seat_no, row, theatre_id, movie_date`` ('yyyy-MM-dd' text).
 Hall rows: ``theatre_id, row, total_seats_in_row, theatre_name`` (repeats are copies).
 
-A booking is valid when its (theatre, row) exists and 1 <= seat_no <= capacity.  The
-next booked seat is found with ``lead`` over one cinema row and day, a window whose
-size is bounded by the row's capacity, so no hot theatre can overload a task.
+A booking is valid when its (theatre, row) exists and 1 <= seat_no <= capacity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import safe_ratio
-from tillroll.operators.relational import union_all
-
-ROW_KEYS = ["movie_date", "theatre_id", "row"]
 
 
 def hall_layout(halls: DataFrame) -> DataFrame:
@@ -34,12 +29,6 @@ def _flag_bookings(bookings: DataFrame, layout: DataFrame) -> DataFrame:
                                             F.lit(False))))
 
 
-def valid_seats(bookings: DataFrame, layout: DataFrame) -> DataFrame:
-    """Distinct booked seats that exist in the layout, with the parsed movie date."""
-    return (_flag_bookings(bookings, layout).where(F.col("valid") & F.col("movie_date").isNotNull())
-            .select(*ROW_KEYS, "seat_no").distinct())
-
-
 def free_seat_runs(bookings: DataFrame, halls: DataFrame, min_run: int = 3,
                    include_leading: bool = False) -> DataFrame:
     """Runs of at least ``min_run`` free seats per cinema row and day.
@@ -48,32 +37,33 @@ def free_seat_runs(bookings: DataFrame, halls: DataFrame, min_run: int = 3,
     next booked seat n gives run n - s - 1; the last booked seat gives capacity - s; a
     row with no booking gives capacity (seat_no null).  ``include_leading`` adds the
     seats before the first booking (seat_no 0, next_seat = first booked seat).
+
+    Each theatre's rows, and the seats taken there on a day, are lists no longer than the
+    theatre has seats, so both inputs are read once.
     """
-    layout = hall_layout(halls)
-    seats = valid_seats(bookings, layout)
-    busy = seats.select("movie_date", "theatre_id").distinct()
-    grid = busy.join(layout, "theatre_id")
-    w = Window.partitionBy(*ROW_KEYS).orderBy("seat_no")
-    booked = (seats.join(layout, ["theatre_id", "row"])
-              .withColumn("next_seat", F.lead("seat_no", 1, 0).over(w))
-              .withColumn("free_run", F.when(F.col("next_seat") == 0,
-                                             F.col("capacity") - F.col("seat_no"))
-                          .otherwise(F.col("next_seat") - F.col("seat_no") - 1)))
-    empty = (grid.join(seats.select(*ROW_KEYS).distinct(), ROW_KEYS, "left_anti")
-             .withColumns({"seat_no": F.lit(None).cast("int"), "next_seat": F.lit(0),
-                           "free_run": F.col("capacity")}))
-    parts = [booked, empty]
+    theatres = (hall_layout(halls).groupBy("theatre_id")
+                .agg(F.collect_list(F.struct("row", "capacity", "theatre_name")).alias("hall")))
+    exists = F.exists("hall", lambda h: (h["row"] == F.col("row"))
+                      & F.col("seat_no").between(1, h["capacity"]))
+    busy = (bookings.select(F.try_to_date("movie_date", "yyyy-MM-dd").alias("movie_date"),
+                            "theatre_id", "row", "seat_no")
+            .join(theatres, "theatre_id").where(F.col("movie_date").isNotNull() & exists)
+            .groupBy("movie_date", "theatre_id")
+            .agg(F.collect_set(F.struct("row", "seat_no")).alias("taken"), F.first("hall").alias("hall")))
+    rows = busy.select("movie_date", "theatre_id", "taken", F.inline("hall"))
+    here = F.filter("taken", lambda s: s["row"] == F.col("row"))
+    seats = F.array_sort(F.transform(here, lambda s: s["seat_no"]))
     if include_leading:
-        first = (seats.groupBy(*ROW_KEYS).agg(F.min("seat_no").alias("next_seat"))
-                 .join(layout, ["theatre_id", "row"])
-                 .withColumns({"seat_no": F.lit(0), "free_run": F.col("next_seat") - 1}))
-        parts.append(first)
-    cols = ["movie_date", "theatre_id", "theatre_name", "row", "capacity", "seat_no",
-            "next_seat", "free_run"]
-    out = union_all(*[p.select(*cols) for p in parts])
-    return out.where(F.col("free_run") >= min_run).select(
-        *cols[:5], F.col("seat_no").cast("int"), F.col("next_seat").cast("int"),
-        F.col("free_run").cast("int"))
+        seats = F.when(F.size(here) > 0, F.concat(F.array(F.lit(0)), seats)).otherwise(seats)
+    rows = rows.withColumn("seats", F.when(F.size(here) > 0, seats).otherwise(
+        F.array(F.lit(None).cast("int"))))
+    runs = F.transform("seats", lambda s, i: F.struct(
+        s.alias("seat_no"), F.coalesce(F.get(F.col("seats"), i + 1), F.lit(0)).alias("next_seat")))
+    free = (F.when(F.col("seat_no").isNull(), F.col("capacity"))
+            .when(F.col("next_seat") == 0, F.col("capacity") - F.col("seat_no"))
+            .otherwise(F.col("next_seat") - F.col("seat_no") - 1))
+    return (rows.select("movie_date", "theatre_id", "theatre_name", "row", "capacity", F.inline(runs))
+            .withColumn("free_run", free.cast("int")).where(F.col("free_run") >= min_run))
 
 
 def theatre_day_occupancy(bookings: DataFrame, halls: DataFrame) -> DataFrame:

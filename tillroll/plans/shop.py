@@ -79,14 +79,13 @@ def top_profit_per_month(lines: DataFrame, catalog: DataFrame, by_year: bool = F
                 F.first("product_name").alias("product_name"),
                 F.first("supplier_name").alias("supplier_name"))
            .withColumn("profit", F.col("revenue") - F.col("cost")))
-    # the month's greatest profit comes from a grouped max joined back: a window by
-    # month would put every product of a month into one task
-    best = per.join(per.groupBy("month").agg(F.max("profit").alias("_best")), "month")
-    return (best.where((F.col("profit") == F.col("_best")) & (F.col("profit") > 0))
-            .select("month", "product_id", "product_name", "supplier_name",
-                    F.col("profit").cast("decimal(38,2)").alias("profit"),
-                    ratio_half_up(F.col("profit"), F.col("cost"), 2, in_scale=2, times=100)
-                    .alias("margin_pct")))
+    # the rank limit is applied to each task's rows before the shuffle by month
+    best = top_n_per_group(per.where(F.col("profit") > 0), ["month"], [F.col("profit").desc()], 1,
+                           ties=True)
+    return best.select(
+        "month", "product_id", "product_name", "supplier_name",
+        F.col("profit").cast("decimal(38,2)").alias("profit"),
+        ratio_half_up(F.col("profit"), F.col("cost"), 2, in_scale=2, times=100).alias("margin_pct"))
 
 
 def monthly_supplier_revenue(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -267,3 +266,27 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     return (baskets.groupBy("year_month", "basket_size")
             .agg(F.count(F.lit(1)).alias("baskets"), F.sum("lines").cast("bigint").alias("lines"),
                  F.sum("quantity").cast("bigint").alias("quantity")))
+
+
+def customer_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: how many customers bought, and what they spent.
+
+    Lines without a customer or a readable order date are left out; a null quantity counts as 0.
+    Lines are summed per customer, month and order first, so a busy customer has few rows.
+    """
+    month = F.trunc(month_name_timestamp(F.col("order_date")), "month")
+    amount = F.coalesce(F.col("quantity"), F.lit(0)) * F.col("unit_price")
+    bought = (distinct_lines(lines, "customer_id", "order_id", "order_date", "unit_price", "quantity")
+              .where(F.col("customer_id").isNotNull()).withColumn("month", month)
+              .where(F.col("month").isNotNull())
+              .groupBy("customer_id", "month", "order_id").agg(F.sum(amount).alias("revenue")))
+    first = bought.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    since = F.months_between("month", "cohort").cast("int")
+    cells = (bought.join(first, "customer_id").groupBy("cohort", since.alias("months_since"))
+             .agg(F.count_distinct("customer_id").alias("customers"),
+                  F.count_distinct("order_id").alias("orders"),
+                  F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+    size = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    return cells.join(size, "cohort").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since", "cohort_size",
+        "customers", (F.col("customers") / F.col("cohort_size")).alias("retention"), "orders", "revenue")

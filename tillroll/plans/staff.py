@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import mixed_hire_date
-from tillroll.operators.relational import any_changed, changed_columns
+from tillroll.operators.relational import any_changed, changed_columns, one_per_key
 
 EMPLOYEE_COLUMNS = ["employee_id", "first_name", "last_name", "email", "phone_number",
                     "hire_date", "job_id", "salary", "commission_pct", "manager_id",
@@ -66,12 +66,13 @@ def scd2_merge(history: DataFrame, source: DataFrame, as_of: dt.date,
       old row of the key is flagged '0' and restamped, the source row opens at ``as_of``;
     * otherwise (untracked or no change, key missing from the source) nothing changes.
 
-    With ``null_safe=False`` a change to or from null is not a change.  ``keys`` and
+    Different source rows for one key are an error.  With ``null_safe=False`` a change to
+    or from null is not a change.  ``keys`` and
     ``columns`` (the business columns, keys included) default to the employee record.
     """
     keys = list(keys)
     out_cols = [*columns, "start_date", "end_date", "active_flag", "loaded_at"]
-    src = source.select(*columns).distinct()
+    src = one_per_key(source.select(*columns), keys)
     active = history.where(F.col("active_flag") == "1")
     changed = (src.alias("s").join(active.alias("h"), keys)
                .where(any_changed("s", "h", tracked, null_safe))

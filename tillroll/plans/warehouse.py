@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_chars_all
-from tillroll.operators.relational import conform
+from tillroll.operators.relational import conform, union_all
 
 # Item dimension columns and types.
 ITEM_SCHEMA = [
@@ -181,3 +181,26 @@ def layer_counts(pairs: Sequence[tuple[str, DataFrame, DataFrame | None]]) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("matched", F.col("source_rows") == F.col("target_rows"))
+
+
+def orphan_keys(references: Sequence[tuple[str, DataFrame, str, str, DataFrame, str]]) -> DataFrame:
+    """Per reference, the rows and distinct keys that an inner join with the parent would drop.
+
+    Each reference is (child name, child, child column, parent name, parent, parent column);
+    a column may be a nested field.  Rows are counted per key first, so a hot key is one row.
+    """
+    parts = []
+    for child_name, child, column, parent_name, parent, parent_column in references:
+        keys = child.groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n"))
+        known = parent.select(F.col(parent_column).alias("key")).distinct().withColumn("known", F.lit(True))
+        orphan = F.col("key").isNotNull() & F.col("known").isNull()
+
+        def total(only: Column) -> Column:
+            return F.coalesce(F.sum(F.when(only, F.col("n"))), F.lit(0)).cast("bigint")
+
+        parts.append(keys.join(known, "key", "left").agg(
+            F.lit(f"{child_name}.{column}").alias("child_column"),
+            F.lit(f"{parent_name}.{parent_column}").alias("parent_column"),
+            total(F.lit(True)).alias("rows"), total(F.col("key").isNull()).alias("null_rows"),
+            total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys")))
+    return union_all(*parts)

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's checkpoint directory.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the session has none
-    (a bare local session) do we set one, under the SQL warehouse directory, which is
-    the other folder every executor can reach.
+    The cluster names it in ``spark.checkpoint.dir``; without it a job on a cluster fails.
+    Only a local session gets a folder of its own, under the SQL warehouse directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"

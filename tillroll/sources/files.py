@@ -29,17 +29,18 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
                       timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-                      null_value: str | None = None) -> DataFrame:
+                      null_value: str | None = None, multiline: bool = False) -> DataFrame:
     """Headered delimited text with column types inferred from the values.
 
     Whole numbers within 32 bits become int, text in ``timestamp_format`` a timestamp,
     anything else stays string; empty fields read as null.  Inference reads the data
     an extra time, so use it for extracts, not for facts.  ``null_value`` names a text
     marker that also reads as null (for example the word NULL in exported extracts).
+    With ``multiline`` quoted text may hold line breaks, but one task reads each file whole.
     """
     r = (spark.read.option("header", True).option("inferSchema", True).option("sep", sep)
          .option("timestampFormat", timestamp_format).option("preferDate", False)
-         .option("multiLine", True).option("escape", '"'))
+         .option("multiLine", multiline).option("escape", '"'))
     if null_value is not None:
         r = r.option("nullValue", null_value)
     return r.csv(path)

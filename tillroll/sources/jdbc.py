@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.relational import one_per_key
+
 
 def jdbc_import(spark: SparkSession, url: str, query: str, properties: dict[str, str],
                 fetch_size: int = 10_000) -> DataFrame:
@@ -68,11 +70,11 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str],
     """Upsert by ``keys``: load a staging table in parallel, then MERGE it into ``table``.
 
     ``merge_sql(target, staging, keys, columns)`` renders the database's MERGE
-    statement; ``run_statement`` executes it on the database.  Keys are deduplicated
-    first so no key is written twice; nothing is deleted from the target.
+    statement; ``run_statement`` executes it on the database.  Repeated rows are written
+    once, different rows for one key are an error; nothing is deleted from the target.
     """
     staging = f"{table}_staging"
-    rows = df.dropDuplicates(list(keys))
+    rows = one_per_key(df, keys)
     (rows.repartition(writers).write.format("jdbc").option("url", url).option("dbtable", staging)
      .option("batchsize", batch_size).option("truncate", True).options(**properties)
      .mode("overwrite").save())

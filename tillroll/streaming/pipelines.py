@@ -49,6 +49,15 @@ def run_stream(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return q
 
 
+def arriving(messages: DataFrame) -> DataFrame:
+    """Messages with their UTC arrival day, by which outputs are partitioned.
+
+    A redelivered message has the day of its first copy, so a batch looks for earlier
+    copies in its own days only.
+    """
+    return messages.withColumn("arrival_day", F.to_date("ts"))
+
+
 def _append_only(batch: DataFrame, path: str, keys: Sequence[str],
                  partition_by: Sequence[str] = ()) -> None:
     """Append unseen rows of a batch when nothing later in the batch needs them."""
@@ -58,11 +67,10 @@ def _append_only(batch: DataFrame, path: str, keys: Sequence[str],
 def land_messages(spark: SparkSession, source: str, table: str, checkpoint: str,
                   transport: str = "files", trigger: dict | None = None) -> StreamingQuery:
     """Land every message once, partitioned by topic and UTC arrival day."""
-    stream = read_topic(spark, source, transport=transport)
+    stream = arriving(read_topic(spark, source, transport=transport))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.withColumn("arrival_day", F.to_date("ts"))
-        _append_only(rows, table, TOPIC_KEYS, ["topic", "arrival_day"])
+        _append_only(batch, table, TOPIC_KEYS, ["topic", "arrival_day"])
 
     return run_stream(stream, handle, checkpoint, trigger)
 
@@ -70,10 +78,10 @@ def land_messages(spark: SparkSession, source: str, table: str, checkpoint: str,
 def flatten_posts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                          transport: str = "files", trigger: dict | None = None) -> StreamingQuery:
     """Parse post messages as they arrive and append each (partition, offset) once."""
-    posts = messages.flatten_posts(read_topic(spark, source, "posts", transport))
+    posts = messages.flatten_posts(arriving(read_topic(spark, source, "posts", transport)), "arrival_day")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        _append_only(batch, table, ["partition", "offset"], ["partition"])
+        _append_only(batch, table, ["partition", "offset"], ["arrival_day"])
 
     return run_stream(posts, handle, checkpoint, trigger)
 
@@ -83,12 +91,12 @@ def publish_mirrored(batch: DataFrame, topic_path: str, topic: str,
     """Publish one message per row to a files-transport topic, exactly once.
 
     The output message keeps the (partition, offset) of the input message it came
-    from, so a replayed batch finds its messages already published.
+    from, so a replayed batch finds its messages already published, under their arrival day.
     """
-    msgs = batch.select(F.lit(topic).alias("topic"), "partition", "offset",
+    msgs = batch.select(F.lit(topic).alias("topic"), "partition", "offset", "arrival_day",
                         (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
                         value.cast("string").alias("value"), F.current_timestamp().alias("ts"))
-    _append_only(msgs, topic_path, ["partition", "offset"], ["partition"])
+    _append_only(msgs, topic_path, ["partition", "offset"], ["arrival_day"])
 
 
 def publish(batch: DataFrame, target: str, topic: str, key: str | None, value,
@@ -109,8 +117,8 @@ def keyword_filter_stream(spark: SparkSession, source: str, out_topic: str, chec
                           out_transport: str = "files",
                           kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Forward posts that mention a tracked term to an output topic."""
-    hits = messages.keyword_posts(messages.flatten_posts(read_topic(spark, source, "posts", transport)),
-                                  terms)
+    posts = messages.flatten_posts(arriving(read_topic(spark, source, "posts", transport)), "arrival_day")
+    hits = messages.keyword_posts(posts, terms, "arrival_day")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         value = F.to_json(F.struct("id", "text", "matched"))
@@ -127,7 +135,7 @@ def replay_prices_stream(spark: SparkSession, source: str, out_topic: str, check
                          out_transport: str = "files",
                          kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Publish each price message's first array element as its own typed JSON event."""
-    events = messages.price_events(read_topic(spark, source, "prices", transport))
+    events = messages.price_events(arriving(read_topic(spark, source, "prices", transport)), "arrival_day")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         value = F.to_json(F.struct("event_ts", "action", "sell_price", "was_price"))
@@ -155,8 +163,12 @@ def tumbling_kpi_stream(spark: SparkSession, source: str, posts_table: str, kpi_
     and late posts simply update their own day.
     """
     posts = messages.post_times(messages.flatten_posts(read_topic(spark, source, "posts", transport)))
-    # windows are aligned to the epoch and ``size`` divides a day, so no window crosses
+    # windows are aligned to the epoch and their size divides a day, so no window crosses
     # midnight and the event's UTC day is its window's day
+    micros = spark.range(1).select(F.unix_micros(
+        F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {size}"))).first()[0]
+    if micros <= 0 or 86_400_000_000 % micros:
+        raise ValueError(f"windows of {size} don't divide a day")
     posts = posts.withColumn("window_day", F.to_date("event_ts"))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
@@ -204,12 +216,15 @@ def store_sales_totals_stream(spark: SparkSession, source: str, schema: str, lin
 
 def survey_files_stream(spark: SparkSession, folder: str, out_topic: str, produced_table: str,
                         checkpoint: str, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        sent_log: str | None = None) -> StreamingQuery:
     """Read each new multi-line JSON survey file once and publish its records keyed by
     file name; append the producer's per-file counts.
 
     The file source's checkpoint records which files were read (late files with older
-    names included).  The produced time is the file's arrival (modification) time.
+    names included).  The produced time comes from the sender's log (``file_name``,
+    ``sent_at``) if there is one, else it is the file's modification time.  Both outputs
+    are partitioned by its day.
     """
     reader = (spark.readStream.schema(SURVEY_FILE_SCHEMA).option("multiLine", True)
               .option("maxFileAge", MAX_FILE_AGE))
@@ -221,22 +236,26 @@ def survey_files_stream(spark: SparkSession, folder: str, out_topic: str, produc
     scores = F.filter(F.transform("records", lambda r: r["csat_score"]), lambda x: x.isNotNull())
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
+        if sent_log:
+            sent = spark.read.parquet(sent_log).groupBy("file_name").agg(F.min("sent_at").alias("sent_at"))
+            batch = (batch.join(sent, "file_name", "left")
+                     .withColumn("produced_at", F.coalesce("sent_at", "produced_at")))
         # used twice below; a recomputation would re-read the same immutable files
-        batch = batch.persist()
+        batch = batch.withColumn("day", F.to_date("produced_at")).persist()
         per_file = batch.select(
-            "file_name", "produced_at", "records",
+            "file_name", "produced_at", "day", "records",
             F.size("records").cast("int").alias("record_count"),
             F.when(F.size(scores) > 0, F.aggregate(scores, F.lit(0).cast("bigint"),
                                                    lambda a, x: a + x)).alias("score_sum"))
         msgs = per_file.select(F.lit("survey_records").alias("topic"),
                                F.col("file_name").alias("key"),
                                F.to_json(F.struct("records")).alias("value"),
-                               F.col("produced_at").alias("ts"))
-        _append_only(msgs, out_topic, ["key"])
+                               F.col("produced_at").alias("ts"), "day")
+        _append_only(msgs, out_topic, ["key"], ["day"])
         counts = per_file.select("file_name", "record_count", "score_sum",
                                  F.col("record_count").cast("bigint").alias("produced_count"),
-                                 "produced_at")
-        _append_only(counts, produced_table, ["file_name"])
+                                 "produced_at", "day")
+        _append_only(counts, produced_table, ["file_name"], ["day"])
         batch.unpersist()
 
     return run_stream(files, handle, checkpoint, trigger)
@@ -247,14 +266,14 @@ def survey_consumer_stream(spark: SparkSession, topic_path: str, consumed_table:
     """Count the records of each published survey message, once per file key."""
     msgs = (spark.readStream.schema("topic string, key string, value string, ts timestamp")
             .option("maxFileAge", MAX_FILE_AGE).parquet(topic_path))
-    parsed = msgs.select(F.col("key").alias("file_name"),
+    parsed = msgs.select(F.col("key").alias("file_name"), F.to_date("ts").alias("day"),
                          F.from_json("value", f"struct<records:{SURVEY_RECORDS}>")
                          .alias("b"))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        counts = batch.select("file_name", F.size("b.records").cast("bigint").alias("consumed_count"),
+        counts = batch.select("file_name", "day", F.size("b.records").cast("bigint").alias("consumed_count"),
                               F.current_timestamp().alias("consumed_at"))
-        _append_only(counts, consumed_table, ["file_name"])
+        _append_only(counts, consumed_table, ["file_name"], ["day"])
 
     return run_stream(parsed, handle, checkpoint, trigger)
 

@@ -31,18 +31,14 @@ def touched_partitions(batch: DataFrame, partition_by: Sequence[str]) -> list[tu
 
 
 def partition_filter(partition_by: Sequence[str], values: list[tuple]) -> Column:
-    """A literal predicate selecting exactly the given partitions (prunable at scan)."""
-    if not values:
-        return F.lit(False)
-    if len(partition_by) == 1:
-        return F.col(partition_by[0]).isin([v[0] for v in values])
-    out = None
-    for v in values:
-        term = None
-        for c, x in zip(partition_by, v):
-            t = F.col(c).isNull() if x is None else (F.col(c) == F.lit(x))
-            term = t if term is None else term & t
-        out = term if out is None else out | term
+    """A literal predicate that prunes the scan to the given values of each partition column.
+
+    With several columns it may also let through other combinations of those values.
+    """
+    out = F.lit(bool(values))
+    for name, seen in zip(partition_by, zip(*values)):
+        term = F.col(name).isin(sorted({x for x in seen if x is not None}))
+        out = out & (term | F.col(name).isNull() if None in seen else term)
     return out
 
 
