@@ -117,3 +117,26 @@ SELECT store_id, visit_date, count(*) AS lines, CAST(sum(units) AS DECIMAL(19,2)
        CAST(sum(amount) AS DECIMAL(19,2)) AS amount
 FROM (SELECT DISTINCT * FROM scan_lines) GROUP BY 1, 2
 """
+
+
+def quarantine_unusable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams all topics into usable messages and a quarantine; returns the quarantine."""
+    run = new_run_dir(spark, "quarantine")
+    p.quarantine_stream(spark, _topic_source(tables_dir), f"{run}/usable", f"{run}/quarantine", f"{run}/checkpoint")
+    columns = "topic string, partition int, offset bigint, reason string, key string, value string, ts timestamp"
+    return spark.read.schema(columns).parquet(f"{run}/quarantine").select(
+        "topic", "partition", "offset", "reason", "key", "value", "ts")
+
+
+QUARANTINE_UNUSABLE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") *,
+                  CASE WHEN topic = 'experiments' THEN regexp_extract(value, '(?s)\\{.*') ELSE value END AS j
+           FROM raw_messages),
+v AS (SELECT *, CASE WHEN json_valid(j) THEN CAST(j AS JSON) END AS v FROM m),
+r AS (SELECT *, CASE WHEN topic NOT IN ('posts', 'prices', 'surveys', 'experiments') THEN 'unknown_topic'
+                     WHEN v IS NULL THEN 'not_json'
+                     WHEN CASE topic WHEN 'posts' THEN v->>'$.id' WHEN 'prices' THEN v->>'$[0].ts'
+                                     WHEN 'surveys' THEN v->>'$.records' ELSE v->>'$.user' END IS NULL
+                     THEN 'missing_value' END AS reason FROM v)
+SELECT topic, partition, "offset", reason, key, value, ts FROM r WHERE reason IS NOT NULL
+"""

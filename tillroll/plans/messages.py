@@ -198,3 +198,21 @@ def delivery_counts(messages: DataFrame) -> DataFrame:
             .select("topic", "partition", "delivered", "distinct_messages",
                     (F.col("delivered") - F.col("distinct_messages")).alias("redelivered"),
                     "first_offset", "last_offset"))
+
+
+# the value that each topic's messages must have, as a JSON path
+NEEDED_VALUES = {"posts": "$.id", "prices": "$[0].ts", "surveys": "$.records", "experiments": "$.user"}
+
+
+def unusable_reason() -> Column:
+    """Why a message can't be used: unknown_topic, not_json or missing_value; null if it can.
+
+    Experiment messages are log lines whose JSON starts at the first brace.
+    """
+    value = F.when(F.col("topic") == "experiments", F.regexp_extract("value", r"(?s)\{.*", 0)).otherwise(F.col("value"))
+    needed = F.coalesce(*[F.when(F.col("topic") == topic, F.get_json_object(value, path))
+                          for topic, path in NEEDED_VALUES.items()])
+    malformed = F.get_json_object(value, "$").isNull() & (F.trim(value) != "null")
+    return (F.when(~F.col("topic").isin(*NEEDED_VALUES), F.lit("unknown_topic"))
+            .when(F.coalesce(malformed, F.lit(True)), F.lit("not_json"))
+            .when(needed.isNull(), F.lit("missing_value")))

@@ -75,6 +75,19 @@ def land_messages(spark: SparkSession, source: str, table: str, checkpoint: str,
     return run_stream(stream, handle, checkpoint, trigger)
 
 
+def quarantine_stream(spark: SparkSession, source: str, usable: str, quarantine: str, checkpoint: str,
+                      transport: str = "files", trigger: dict | None = None) -> StreamingQuery:
+    """Put each message once into the table ``usable``, or into ``quarantine`` with the reason."""
+    stream = arriving(read_topic(spark, source, transport=transport)).withColumn("reason", messages.unusable_reason())
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        good = batch.where(F.col("reason").isNull()).drop("reason")
+        _append_only(good, usable, TOPIC_KEYS, ["topic", "arrival_day"])
+        _append_only(batch.where(F.col("reason").isNotNull()), quarantine, TOPIC_KEYS, ["topic", "arrival_day"])
+
+    return run_stream(stream, handle, checkpoint, trigger)
+
+
 def flatten_posts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                          transport: str = "files", trigger: dict | None = None) -> StreamingQuery:
     """Parse post messages as they arrive and append each (partition, offset) once."""
