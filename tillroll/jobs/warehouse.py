@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from tillroll.plans import warehouse
 from tillroll.session import new_run_dir, read_table
-from tillroll.sinks.tables import (overwrite_partitions, register_table, replace_table,
-                                   write_bucketed, write_compacted, write_delimited)
-from tillroll.sources.files import scan_delimited, scan_json
+from tillroll.sinks.tables import (insert_overwrite, overwrite_partitions, recreate_table,
+                                   register_table, replace_table, save_table, write_bucketed,
+                                   write_compacted, write_delimited)
+from tillroll.sources.files import scan_delimited, scan_json, scan_orc
 
 # Load time stamped on dimension rows when the caller gives none (a fixed instant keeps
 # reruns of one load identical).
@@ -263,3 +264,14 @@ SELECT '{child}.{column}' AS child_column, '{parent}.{key}' AS parent_column, co
            (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_keys
 FROM {child}
 """ for child, column, parent, key in REFERENCES)
+
+
+def import_sales_archive(spark: SparkSession, archive: str, table: str) -> DataFrame:
+    """Archived ORC sales files without column names into ``table``, which is created anew.
+
+    Columns are matched by position.  The control totals are saved as ``<table>_totals`` and returned.
+    """
+    run = new_run_dir(spark, "sales_archive")
+    recreate_table(spark, table, warehouse.SALES_SCHEMA, path=f"{run}/sales")
+    insert_overwrite(scan_orc(spark, archive, [n for n, _ in warehouse.SALES_SCHEMA]), table)
+    return save_table(warehouse.sales_control_totals(spark.table(table)), f"{table}_totals", path=f"{run}/totals")

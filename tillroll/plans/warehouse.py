@@ -204,3 +204,11 @@ def orphan_keys(references: Sequence[tuple[str, DataFrame, str, str, DataFrame,
             total(F.lit(True)).alias("rows"), total(F.col("key").isNull()).alias("null_rows"),
             total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys")))
     return union_all(*parts)
+
+
+def sales_control_totals(fact: DataFrame) -> DataFrame:
+    """Lines, distinct stores and items, and exact sums of the sales fact per company and month."""
+    sums = [F.sum(c).cast("decimal(19,2)").alias(c) for c in ("units", "amount", "cost", "returns")]
+    return (fact.groupBy("company", F.date_format("visit_date", "yyyy-MM").alias("month"))
+            .agg(F.count("*").alias("lines"), F.count_distinct("store_id").alias("stores"),
+                 F.count_distinct("item_id").alias("items"), *sums))
