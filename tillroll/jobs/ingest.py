@@ -40,13 +40,19 @@ def incremental_import(spark: SparkSession, source: DataFrame, target_path: str,
 
 @dataclass(frozen=True)
 class IngestSpec:
-    """One configuration row: what to load, where, and how."""
+    """One configuration row: what to load, where, and how.
+
+    ``split_column`` and ``parallel_reads`` spread the load over tasks and never change its rows.
+    """
 
     project: str
     source_table: str
     target_table: str
     mode: str  # 'F' full reload, 'I' incremental
     check_column: str | None = None
+    query_filter: str | None = None
+    split_column: str | None = None
+    parallel_reads: int = 1
 
 
 def ingest_project(spark: SparkSession, specs: Iterable[IngestSpec],
@@ -57,8 +63,8 @@ def ingest_project(spark: SparkSession, specs: Iterable[IngestSpec],
     A missing target is created and fully loaded whatever the mode; otherwise mode 'F'
     replaces it and mode 'I' appends the rows above its check column's greatest value.
     Rows load distinct targets, so up to ``parallel`` of them run as concurrent Spark
-    jobs.  Returns one row per configuration row: the action taken and the target's
-    row count.
+    jobs.  Returns one row per configuration row: the action taken, the rows loaded and
+    the target's row count.
     """
     chosen = [s for s in specs if project is None or s.project == project]
     if len({s.target_table for s in chosen}) != len(chosen):
@@ -67,26 +73,46 @@ def ingest_project(spark: SparkSession, specs: Iterable[IngestSpec],
     def run(spec: IngestSpec) -> tuple:
         path = f"{target_root.rstrip('/')}/{spec.target_table}"
         src = source(spec.source_table)
+        if spec.query_filter:
+            src = src.where(spec.query_filter)
+        if spec.split_column and spec.parallel_reads > 1:
+            # adaptive execution splits parts that are too large, so a frequent value is no bottleneck
+            src = src.hint("rebalance", spec.parallel_reads, spec.split_column)
+        before = 0
         if not table_exists_at(spark, path):
             replace_table(src, path)
             action = "created"
         elif spec.mode.upper() == "F":
             replace_table(src, path)
-            action = "reloaded"
+            action = "replaced"
         elif spec.mode.upper() == "I":
             if not spec.check_column:
                 raise ValueError(f"{spec.target_table}: incremental mode needs a check column")
+            before = spark.read.parquet(path).count()
             incremental_import(spark, src, path, spec.check_column)
             action = "appended"
         else:
             raise ValueError(f"{spec.target_table}: unknown mode {spec.mode!r}")
         rows = spark.read.parquet(path).count()
-        return (spec.project, spec.source_table, spec.target_table, spec.mode, action, rows)
+        return (spec.project, spec.source_table, spec.target_table, spec.mode, action, rows - before, rows)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = list(pool.map(run, chosen))
     return spark.createDataFrame(results, "project string, source_table string, target_table string, "
-                                          "mode string, action string, target_rows bigint")
+                                          "mode string, action string, rows_loaded bigint, target_rows bigint")
+
+
+def run_configured_project(spark: SparkSession, config: DataFrame, project: str, run: int,
+                           source: Callable[[str], DataFrame], target_root: str, log_path: str) -> DataFrame:
+    """Run the loads that a configuration table lists for ``project``, and log them.
+
+    ``config`` has the columns of :class:`IngestSpec`.  What each load did is appended to the
+    load log under the number ``run``.  Returns the whole log.
+    """
+    specs = [IngestSpec(**row.asDict()) for row in config.where(F.col("project") == project).collect()]
+    done = ingest_project(spark, specs, source, target_root).select(F.lit(run).alias("run"), "*")
+    done.write.mode("append").parquet(log_path)
+    return spark.read.schema(done.schema).parquet(log_path)
 
 
 def publish_increment(spark: SparkSession, source: DataFrame, id_column: str, state_dir: str,

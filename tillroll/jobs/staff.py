@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import staff
+from tillroll.plans import reporting, staff
 from tillroll.session import new_run_dir, read_table
 from tillroll.sinks.tables import read_version, replace_table, replace_via_staging, table_exists_at
 
@@ -125,6 +125,11 @@ def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff.department_headcount(snap)
 
 
+def reporting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current employee's reports, the payroll under them and the top of their line."""
+    return reporting.reporting_lines(staff.active_rows(_history(spark, tables_dir)))
+
+
 def employee_history_as_of(spark: SparkSession, tables_dir: str, day: str = "2024-02-20") -> DataFrame:
     """Each employee's history version valid on a given date."""
     return staff.history_as_of(_history(spark, tables_dir), day)
