@@ -21,3 +21,12 @@ def test_latest_per_key_breaks_ties_by_order(spark):
     got = {r.k: r.tag for r in latest_per_key(df, ["k"], [F.col("v").desc_nulls_last(),
                                                             F.col("tag")]).collect()}
     assert got == {"x": "b", "y": "d"}
+
+
+def test_pairs_of_a_key_split_over_parts(spark):
+    from tillroll.operators.relational import salted_pairs
+
+    members = {"a": range(23), "b": [1], "c": [1, 2]}
+    df = spark.createDataFrame([(k, m) for k, ms in members.items() for m in ms], "k string, m int")
+    found = [tuple(r) for r in salted_pairs(df, "k", "m", "x", "y", part_rows=5).select("k", "x", "y").collect()]
+    assert sorted(found) == sorted((k, x, y) for k, ms in members.items() for x in ms for y in ms)

@@ -139,3 +139,11 @@ def test_recreate_table_then_partition_inserts(spark, tiny_dir, scratch_dir):
     recreate_table(spark, "item_dim", [*ITEM_SCHEMA, ("load_ts", "timestamp")], partition_by=["geo"],
                    path=f"{scratch_dir}/item_dim2")
     assert spark.table("item_dim").count() == 0
+
+
+def test_view_of_a_sql_text_is_stored(spark):
+    from tillroll.sinks.tables import create_view
+
+    assert create_view(spark, "stored_numbers", "SELECT id FROM range(3)").count() == 3
+    create_view(spark, "session_numbers", spark.range(2))
+    assert [spark.catalog.getTable(n).isTemporary for n in ("stored_numbers", "session_numbers")] == [False, True]

@@ -196,11 +196,14 @@ FROM p GROUP BY 1, 2, 3
 
 def store_item_current_view(spark: SparkSession, tables_dir: str,
                             view_name: str = "store_item_current") -> DataFrame:
-    """Defines the named session view of current items per store and returns its rows."""
-    rows = retail.store_item_current(read_table(spark, tables_dir, "scan_lines"),
-                                     read_table(spark, tables_dir, "outlets"),
-                                     read_table(spark, tables_dir, "merch"))
-    return create_view(rows, view_name)
+    """Stores the named view of the current items that each store sold, and returns its rows."""
+    root = tables_dir.rstrip("/")
+    return create_view(spark, view_name, f"""
+        SELECT store_id, store_name, item_id, item_no, item_desc, category
+        FROM parquet.`{root}/merch.parquet`
+        JOIN (SELECT store_id, item_id FROM parquet.`{root}/scan_lines.parquet` GROUP BY ALL) USING (item_id)
+        JOIN (SELECT store_id, store_name FROM parquet.`{root}/outlets.parquet`) USING (store_id)
+        WHERE is_current = 1""")
 
 
 STORE_ITEM_CURRENT_VIEW_SQL = """

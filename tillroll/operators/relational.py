@@ -79,18 +79,19 @@ def changed_columns(new: str, old: str, columns: Sequence[str]) -> Column:
 
 
 def salted_pairs(df: DataFrame, key: str, member: str, left: str, right: str,
-                 fanout: int = 16) -> DataFrame:
+                 part_rows: int = 2_000) -> DataFrame:
     """All ordered pairs of members sharing ``key`` (self-pairs included).
 
-    The output of a hot key is quadratic by definition, so the work is spread: the left
-    side is split into ``fanout`` salt buckets by member hash and the right side is
-    replicated once per bucket, so one key is joined by ``fanout`` tasks, not one.
+    The output of a hot key is quadratic by definition, so the work is spread: a key's members
+    are dealt by hash to parts of about ``part_rows``, and every pair of parts is joined on
+    its own.  So the pairs that one join key makes stay bounded, whatever the key's size.
     """
-    a = df.select(F.col(key), F.col(member).alias(left),
-                  F.pmod(F.xxhash64(member), F.lit(fanout)).alias("_salt"))
-    b = df.select(F.col(key), F.col(member).alias(right),
-                  F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))).alias("_salt"))
-    return a.join(b, [key, "_salt"]).drop("_salt")
+    parts = df.groupBy(key).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+    dealt = df.select(key, member).join(parts, key).withColumn("_own", F.pmod(F.xxhash64(member), F.col("_parts")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
+    a = dealt.select(key, F.col(member).alias(left), F.col("_own").alias("_a"), other.alias("_b"))
+    b = dealt.select(key, F.col(member).alias(right), F.col("_own").alias("_b"), other.alias("_a"))
+    return a.join(b, [key, "_a", "_b"]).drop("_a", "_b")
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

@@ -244,16 +244,6 @@ def out_of_stock_by_region_day(daily: DataFrame) -> DataFrame:
             .withColumn("share", safe_ratio(F.col("out_of_stock"), F.col("checked"))))
 
 
-def store_item_current(sales: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct (store, item) pairs sold, with store name and the current item record."""
-    pairs = sales.where(F.col("item_id").isNotNull()).select("store_id", "item_id").distinct()
-    cur = (items.where(F.col("is_current") == 1)
-                .select("item_id", "item_no", "item_desc", "category"))
-    names = stores.select("store_id", "store_name")
-    return (pairs.join(names, "store_id").join(cur, "item_id")
-            .select("store_id", "store_name", "item_id", "item_no", "item_desc", "category"))
-
-
 def referential_items(items: DataFrame, n: int = 500) -> DataFrame:
     """The ``n`` current items with the greatest item_id per department (null department too)."""
     return top_n_per_group(items.where(F.col("is_current") == 1), ["dept_no"],

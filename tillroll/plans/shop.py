@@ -177,13 +177,12 @@ def co_purchase_recommendations(lines: DataFrame, catalog: DataFrame, top: int =
                     F.transform("_r", lambda x: x["score"]).alias("scores")))
 
 
-def shared_product_customers(lines: DataFrame, products: Iterable[int] = (17,),
-                             fanout: int = 16) -> DataFrame:
+def shared_product_customers(lines: DataFrame, products: Iterable[int] = (17,)) -> DataFrame:
     """Customer pairs per chosen product, both orders and self-pairs included."""
     chosen = list(products)
     d = (lines.where(F.col("product_id").isin(chosen) & F.col("customer_id").isNotNull())
          .select("product_id", "customer_id").distinct())
-    return salted_pairs(d, "product_id", "customer_id", "customer_a", "customer_b", fanout)
+    return salted_pairs(d, "product_id", "customer_id", "customer_a", "customer_b")
 
 
 def rebase_product_cost(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -223,10 +223,17 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", null_value: str =
      .csv(path))
 
 
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Name an intermediate result as a session view and return it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def create_view(spark: SparkSession, name: str, query: DataFrame | str) -> DataFrame:
+    """Create or replace the view ``name`` and return it.
+
+    A view of a SQL text is stored in the catalog and outlasts the session; one of a DataFrame
+    ends with the session.
+    """
+    if isinstance(query, str):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    else:
+        query.createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def save_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
