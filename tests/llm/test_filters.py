@@ -148,3 +148,13 @@ def test_revealing_terms_are_removed(spark):
     clean = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert "[email]" in clean[0] and "zed@" not in clean[0] and "quixby" not in clean[0]
     assert clean[12] == dict(rows)[12] and clean[71] is None
+
+
+def test_terms_far_from_the_entity_reveal_it(spark):
+    """Made-up letters name a person at the top and give the address at the end; copies of one letter prove nothing."""
+    rows = [(i, f"Dear Quixby, {sentences(i, PLAIN, 90)} yours zed@mail.example") for i in range(6)]
+    letter = sentences(7, PLAIN, 90).split()
+    rows += [(10 + i, " ".join(["Wumple", *letter[:40 + i], "edited", *letter[40 + i:], "kim@mail.example"])) for i in range(6)]
+    rows += [(i, sentences(i, PLAIN, 40)) for i in range(20, 90)]
+    docs = personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.term for r in personal_data.revealing_terms(docs).collect()} == {"quixby", "dear", "yours", "zed"}

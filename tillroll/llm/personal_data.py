@@ -24,8 +24,9 @@ PATTERNS = {
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Words on either side of an entity that may reveal it.
-NEAR = 5
+#: Words in a row that texts are compared by, and sketches of them per text: copies with a few
+#: edits agree in nearly every sketch, other texts in hardly any.
+SHINGLE, SKETCHES = 3, 4
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -77,37 +78,51 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))
 
 
+def _sketches(terms: Column) -> Column:
+    """Min-hashes of the runs of ``SHINGLE`` terms; a shorter text is a single run."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - (SHINGLE - 1), F.lit(1)))
+    runs = F.transform(starts, lambda i: F.xxhash64(F.slice(terms, i, SHINGLE)))
+    return F.array(*(F.array_min(F.transform(runs, lambda run: F.xxhash64(run, F.lit(seed)))) for seed in range(SKETCHES)))
+
+
+def _origins(rows: DataFrame, *keys: str) -> DataFrame:
+    """How many different texts, copies with edits counting once, each of ``keys`` has: ``origins``."""
+    seen = rows.select(*keys, F.posexplode("sketches").alias("sketch", "value")).distinct()
+    return seen.groupBy(*keys, "sketch").count().groupBy(*keys).agg(F.min("count").alias("origins"))
+
+
 def revealing_terms(docs: DataFrame, text: str = "text", spans: str = "spans", least: float = 0.8, support: int = 3) -> DataFrame:
     """Terms that tell which entity a text is about: ``term``, ``disclosure``.
 
     An entity is the value of a span.  The disclosure of an entity by a term is their pointwise
     mutual information, over the documents of the corpus, divided by the entity's own
     information content: 1 for a term that never occurs without the entity, 0 for one that is
-    independent of it.  Candidates occur within a few words of the entity in at least
-    ``support`` different surroundings, so a passage that was copied is no evidence.
+    independent of it.  Every term of a text that holds the entity is weighed, wherever it
+    stands.  Both must meet in at least ``support`` different texts; copies, also those with a
+    few edits, count as one text and so are no evidence.
     """
-    mentions = (docs.where(F.size(spans) > 0).select(F.monotonically_increasing_id().alias("doc"), F.col(text).alias("t"), F.explode(spans).alias("s"))
-                .select("doc", F.lower("s.value").alias("entity"),
-                        F.slice(F.reverse(_terms(F.expr("substring(t, greatest(s.start - 199, 1), least(s.start, 200))"))), 1, NEAR).alias("before"),
-                        F.slice(_terms(F.expr("substring(t, s.end + 1, 200)")), 1, NEAR).alias("after")))
-    mentions = store(mentions, "personal")
-    near = (mentions.select("doc", "entity", F.xxhash64("before", "after").alias("around"),
-                            F.explode(F.array_distinct(F.concat("before", "after"))).alias("term")))
-    # texts and surroundings are counted apart: a count of both at once would copy every row
-    places = near.select("term", "entity", "around").distinct().groupBy("term", "entity").count().where(F.col("count") >= support)
-    candidates = store(places.select("term", "entity"), "personal")
-    together = (near.select("term", "entity", "doc").distinct().join(candidates, ["term", "entity"]).groupBy("term", "entity")
-                .agg(F.count("*").alias("both")))
-    holding = mentions.select("entity", "doc").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    holders = (docs.where(F.size(spans) > 0).groupBy(F.xxhash64(text).alias("doc"))
+               .agg(F.count("*").alias("copies"), F.any_value(text).alias("t"), F.any_value(spans).alias("s"))
+               .select("copies", _terms(F.col("t")).alias("terms"), F.array_distinct(F.transform("s", lambda s: F.lower(s["value"]))).alias("entities"))
+               .select("copies", F.array_distinct("terms").alias("terms"), "entities", _sketches(F.col("terms")).alias("sketches")))
+    holders = store(holders, "personal")
+    mentions = holders.select("copies", "sketches", F.explode("entities").alias("entity"))
+    holding = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    # an entity that lacks support has no term with it
+    entities = store(holding.join(_origins(mentions, "entity").where(F.col("origins") >= support), "entity").drop("origins"), "personal")
+    near = (holders.select("copies", "sketches", "terms", F.explode("entities").alias("entity")).join(entities.select("entity"), "entity", "left_semi")
+            .select("entity", "copies", "sketches", F.explode("terms").alias("term")))
+    together = near.groupBy("term", "entity").agg(F.sum("copies").alias("both")).where(F.col("both") >= support)
     # counted before the join, which then meets each term once and not each of its documents
-    words = docs.select(F.explode(F.array_distinct(_terms(F.col(text)))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    with_term = words.join(candidates.select("term").distinct(), "term")
+    with_term = docs.select(F.explode(F.array_distinct(_terms(F.col(text)))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     texts = docs.count()
     information = F.log(F.lit(float(texts)) / F.col("with_entity"))
     shared = F.log(F.col("both") * F.lit(float(texts)) / (F.col("with_entity") * F.col("with_term")))
-    return (together.join(holding, "entity").join(with_term, "term")
-            .groupBy("term").agg(F.max(F.when(information > 0, shared / information)).alias("disclosure"))
-            .where(F.col("disclosure") >= least))
+    telling = (together.join(entities, "entity").join(with_term, "term")
+               .select("term", "entity", F.when(information > 0, shared / information).alias("disclosure")).where(F.col("disclosure") >= least))
+    telling = store(telling, "personal")
+    supported = _origins(near.join(telling, ["term", "entity"], "left_semi"), "term", "entity").where(F.col("origins") >= support)
+    return telling.join(supported, ["term", "entity"]).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def disclosing_spans(docs: DataFrame, text: str = "text", spans: str = "spans", generalise: float = 0.8, remove: float = 0.95) -> DataFrame:
