@@ -19,7 +19,7 @@ _CONTROL = r"(?=\||/?s>|<SYS>>|</SYS>>|/?INST\])"
 _PLAIN = re.compile(rf"([<\[])(\\*){_CONTROL}")
 _ESCAPED = re.compile(rf"([<\[])\\(\\*){_CONTROL}")
 
-#: Turns of a conversation formatted in one piece; a longer one starts anew without history.
+#: Turns of a conversation formatted in one piece; the next piece repeats the last turns as history.
 PIECE = 1_024
 #: Tokens that a turn's marks add.
 MARKS = 4
@@ -41,15 +41,15 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\w+|[^\w\s]")), F.lit(0)).cast("long")
 
 
-def spans(tokens: np.ndarray, budget: int, history: int) -> list[tuple[int, int, int]]:
+def spans(tokens: np.ndarray, budget: int, history: int, start: int = 0) -> list[tuple[int, int, int]]:
     """Windows (first repeated turn, first new turn, end) over turns of the given sizes.
 
     Prefix sums place each end at the last turn that fits.  A window repeats the turns before it
     that fit into ``history`` tokens, fewer if the first new turn needs the room.  A turn that
-    is larger than the budget gets a window of its own.
+    is larger than the budget gets a window of its own.  Turns before ``start`` are only repeated.
     """
     sums = np.concatenate([[0], np.cumsum(tokens)])
-    windows, start = [], 0
+    windows = []
     while start < len(tokens):
         spare = min(history, max(0, budget - int(tokens[start])))
         back = int(np.searchsorted(sums, sums[start] - spare, "left"))
@@ -59,10 +59,20 @@ def spans(tokens: np.ndarray, budget: int, history: int) -> list[tuple[int, int,
     return windows
 
 
-def _format(turns: list[dict], system: dict | None, inside: bool, budget: int, history: int) -> Iterator[dict]:
-    """Windows over ``turns``; ``inside`` says that the system turn is the first of them."""
+def _last_turns(turns: list[dict], history: int) -> list[dict]:
+    """The last turns that fit into ``history`` tokens together."""
+    at = len(turns)
+    while at and turns[at - 1]["tokens"] <= history:
+        at -= 1
+        history -= turns[at]["tokens"]
+    return turns[at:]
+
+
+def _format(before: list[dict], turns: list[dict], system: dict | None, inside: bool, budget: int, history: int) -> Iterator[dict]:
+    """Windows over ``turns``, which follow those ``before``; ``inside`` says that the system turn is the first of them."""
+    first, turns = len(before), [*before, *turns]
     room = budget - (system["tokens"] if system else 0)
-    for number, (back, start, end) in enumerate(spans(np.array([t["tokens"] for t in turns]), room, history)):
+    for number, (back, start, end) in enumerate(spans(np.array([t["tokens"] for t in turns]), room, history, first)):
         shown = [*([system] if system and (back or not inside) else []), *turns[back:end]]
         out, at, loss, repeated = [], 0, [], len(shown) - (end - start)
         for i, turn in enumerate(shown):
@@ -84,7 +94,7 @@ def format_conversations(turns: DataFrame, budget: int = 2_048, history: int = 2
     ``loss`` gives the code-point spans of the new assistant texts, so each is learned once.
     Null texts and roles are formatted as empty ones.  Turns are ordered by number, null first,
     then role and text; repeated rows are turns of their own.  Conversations of more than 1,024
-    turns are formatted in pieces by different tasks.
+    turns are formatted in pieces by different tasks, each with the history that its first window repeats.
     """
     if history >= budget:
         raise ValueError("the history must leave room for new turns")
@@ -92,9 +102,35 @@ def format_conversations(turns: DataFrame, budget: int = 2_048, history: int = 2
                         F.coalesce(F.floor(F.col(turn) / PIECE), F.lit(-1)).alias("piece"), (tokens(F.col(text)) + MARKS).alias("tokens"))
     line = F.struct("turn", "role", "text", "tokens")
     pieces = rows.groupBy("id", "piece").agg(F.array_sort(F.collect_list(line)).alias("turns"))
+    kind = turns.schema[conversation].dataType.simpleString()
+
+    def carried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, before = None, None
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                if before is None or row["of"] != current:
+                    current, before = row["of"], []
+                    own = row["last"][1:] if row["whole"] and row["last"][0]["role"] == "system" else row["last"]
+                else:
+                    out.append({"of": current, "at": row["at"], "before": before})
+                    own = row["last"]
+                before = _last_turns([*before, *own], history)
+            yield pa.RecordBatch.from_pylist(out, pa.schema([batch.schema.field("of"), batch.schema.field("at"), batch.schema.field("last").with_name("before")]))
+
+    # every turn has its marks, so no more turns than these fit into the history
+    most = max(1, history // MARKS)
+    long = rows.groupBy("id").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).where("low < high").select(F.col("id").alias("of"))
+    ends = (pieces.join(long, F.col("id").eqNullSafe(F.col("of")), "left_semi")
+            .select(F.col("id").alias("of"), F.col("piece").alias("at"), (F.size("turns") <= most).alias("whole"),
+                    F.slice("turns", F.greatest(F.size("turns") - (most - 1), F.lit(1)), most).alias("last")))
+    shape = pieces.schema["turns"].dataType.simpleString()
+    earlier = ends.repartition("of").sortWithinPartitions("of", "at").mapInArrow(carried, f"of {kind}, at long, before {shape}")
+    pieces = (pieces.join(earlier, F.col("id").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("at")), "left")
+              .select("id", "piece", "turns", "before"))
     system = (rows.groupBy("id").agg(F.min(F.struct("piece", "turn", "role", "text", "tokens")).alias("system"))
               .where("system.role = 'system'").withColumnRenamed("id", "of"))
-    joined = pieces.join(system, F.col("id").eqNullSafe(F.col("of")), "left").select("id", "piece", "turns", "system")
+    joined = pieces.join(system, F.col("id").eqNullSafe(F.col("of")), "left").select("id", "piece", "before", "turns", "system")
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,10 +138,9 @@ def format_conversations(turns: DataFrame, budget: int = 2_048, history: int = 2
             for row in batch.to_pylist():
                 first = row["system"]
                 rows += [{"id": row["id"], "piece": row["piece"], **window}
-                         for window in _format(row["turns"], first, bool(first) and first["piece"] == row["piece"], budget, history)]
+                         for window in _format(row["before"] or [], row["turns"], first, bool(first) and first["piece"] == row["piece"], budget, history)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    kind = turns.schema[conversation].dataType.simpleString()
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     identity = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
     schema = pa.schema([("id", identity), ("piece", pa.int64()), ("window", pa.int32()), ("text", pa.string()), ("repeated", pa.int32()),
