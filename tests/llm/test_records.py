@@ -1,6 +1,8 @@
-"""Long conversations, on small rows that the tests build."""
+"""Long conversations and archive records, on small rows that the tests build."""
 
-from tillroll.llm import chat
+from hashlib import sha256
+
+from tillroll.llm import chat, warc
 
 
 def test_long_conversations_keep_their_history(spark):
@@ -16,3 +18,11 @@ def test_long_conversations_keep_their_history(spark):
     assert [t[1] for t in chat.read_turns(firsts[2, 8].text)] == ["be kind", "why", "because"]
     new = [t[1] for w in sorted(windows, key=lambda w: (w.piece, w.window)) if w.conv_id == 1 for t in chat.read_turns(w.text)[w.repeated:]]
     assert new == [t[3] for t in turns if t[0] == 1] and all(w.tokens <= 2_048 for w in windows)
+
+
+def test_payload_figures_come_from_the_payload():
+    """The record is damaged on purpose: its payload no longer matches its header."""
+    page = {"key": 1, "url": None, "payload": "whole text", "digest": sha256(b"whole text").hexdigest(), "refers_to": None}
+    read = warc.read_record(warc.record(page).replace(b"whole text", b"other text"))
+    assert read["payload_digest"] == sha256(b"other text").hexdigest() and read["payload_bytes"] == 10
+    assert warc.read_record(warc.record(page | {"refers_to": 0}))["payload_digest"] == page["digest"]

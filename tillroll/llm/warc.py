@@ -8,6 +8,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -157,16 +158,23 @@ def _one_each(archives: DataFrame) -> DataFrame:
 
 
 def read_record(data: bytes) -> dict:
-    """The fields of one record: its ids, type and the payload's digest, length and bytes."""
+    """The fields of one record: its ids, type and the payload's digest, length and bytes.
+
+    Digest and length are taken from the payload itself; a revisit has none, so its header states them.
+    """
     stream = io.BytesIO(data)
     _, fields = _header(stream)
     block = stream.read(int(fields["content-length"]))
     http, _, payload = block.partition(b"\r\n\r\n")
-    length = next(int(x.partition(b":")[2]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
     kind = fields["warc-type"]
+    if kind == "revisit":
+        payload, digest = None, fields["warc-payload-digest"].partition(":")[2]
+        length = next(int(x.partition(b":")[2]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
+    else:
+        digest, length = sha256(payload).hexdigest(), len(payload)
     return {"record_id": fields["warc-record-id"].strip("<>"), "record_type": kind, "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
-            "target_uri": fields["warc-target-uri"], "payload_digest": fields["warc-payload-digest"].partition(":")[2],
-            "payload_bytes": length, "payload": None if kind == "revisit" else payload}
+            "target_uri": fields["warc-target-uri"], "payload_digest": digest,
+            "payload_bytes": length, "payload": payload}
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
