@@ -46,6 +46,16 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert quality.keep_trusted_like(docs.limit(0), labels).count() == 0
 
 
+def test_all_trusted_documents_train_the_model(spark, monkeypatch):
+    """Also when more than a million documents are trusted."""
+    docs = spark.createDataFrame([(i, sentences(i, PLAIN, 20), "en") for i in range(200)], "doc_id long, text string, lang string")
+    labels = spark.range(1_200_000).selectExpr("id as doc_id", "1 as quality")
+    train, sizes = quality.train, []
+    monkeypatch.setattr(quality, "train", lambda trusted, order: sizes.append(trusted.count()) or train(trusted, order))
+    quality.score_quality(docs, labels)
+    assert sizes == [docs.where("pmod(xxhash64(doc_id), 10) <> 0").count()]
+
+
 def brute_segments(scores: list[float]) -> set[tuple[int, int]]:
     """Maximal segments by recursion: the best segment, then the same on either side of it."""
     best = max(((sum(scores[a:b]), -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0, 0, 0),

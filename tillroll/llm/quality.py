@@ -23,8 +23,6 @@ ORDER = 4
 BLOCK_BYTES = 16 << 20
 #: Bytes handled at a time within a block.
 SEGMENT = 4 << 20
-#: At most so many trusted documents train the model; their ids are broadcast.
-TRUSTED_DOCS = 1_000_000
 #: Key under which the model holds a language's limit.
 LIMIT = -1
 
@@ -212,9 +210,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.9, sla
     quantile of their perplexity.  The slack spares clean texts that are short or hold a
     passage in another language.
     """
-    ids = (labels.where("quality = 1").select(F.col(key).alias("_trusted")).distinct()
-           .orderBy(F.xxhash64("_trusted")).limit(TRUSTED_DOCS))
-    trusted = (docs.join(F.broadcast(ids), F.col(key) == F.col("_trusted"), "left_semi")
+    ids = labels.where("quality = 1").select(F.col(key).alias("_trusted")).distinct()
+    trusted = (docs.join(ids, F.col(key) == F.col("_trusted"), "left_semi")
                .select(F.col(lang).alias("lang"), F.col(text).alias("text"), (F.pmod(F.xxhash64(key), F.lit(10)) == 0).alias("held")))
     model = store(train(trusted.where("not held"), order), "quality")
     held = perplexities(trusted.where("held"), model, order=order).where("perplexity is not null")
