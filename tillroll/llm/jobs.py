@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, exact_dedup, mixing, personal_data, quality, sharding, simhash, toxicity, warc
+from tillroll.llm import decontamination, exact_dedup, language, mixing, personal_data, quality, sharding, simhash, toxicity, warc
 from tillroll.llm.frames import word_count
 from tillroll.session import read_table
 
@@ -84,6 +84,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(listed).alias("spans"))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from the names that three quarters of the documents carry; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    told = language.identify_language(docs.select("doc_id", "text"), docs.where(~held_out).select("lang", "text"), language.read_pieces())
+    return told.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to WARC archives, normalise them, and list the records read back."""
     pages = warc.mark_revisits(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"), "page_id", "html")
