@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,6 +47,50 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert quality.keep_trusted_like(docs.limit(0), labels).count() == 0
 
 
+def test_noise_in_a_language_without_held_documents(spark):
+    """All trusted documents of the second language train its model, so it borrows its limit."""
+    noise = "".join(random.Random(5).choice("#%&*$@!<>{}[]") for _ in range(400))
+    held = {r.id: r.held for r in spark.range(400).selectExpr("id", "pmod(xxhash64(id), 10) = 0 as held").collect()}
+    some = [i for i in range(300) if not held[i]][:20]
+    rows = [(i, sentences(i, PLAIN, 80), "xx" if i in some else "en", "kept") for i in range(300)] + [(999, noise, "xx", "kept")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _trusted string")
+    kept = quality.keep_trusted_like(docs, spark.range(300).selectExpr("id as doc_id", "1 as quality"))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(300))
+
+
+def test_perplexity_by_its_definition(spark):
+    """Interpolated Kneser-Ney worked out in plain Python from the model's n-gram counts."""
+    texts = [sentences(i, PLAIN, 30) for i in range(12)]
+    order, data = 3, [b"\0\0" + t.encode() for t in texts]
+    grams = Counter(d[i:i + order] for d in data for i in range(len(d) - order + 1))
+    levels = {order: grams}
+    for k in range(order - 1, 0, -1):
+        levels[k] = Counter(g[1:] for g in levels[k + 1])
+    discounts = {}
+    for k, counts in levels.items():
+        n = Counter(counts.values())
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] + 2 * n[2] else None
+        discounts[k] = [min(i, max(0.1, i - (i + 1) * y * n[i + 1] / n[i])) if y is not None and n[i] else i / 2 for i in (1, 2, 3)]
+
+    def chance(gram: bytes) -> float:
+        if not gram:
+            return 1 / 256
+        counts, d = levels[len(gram)], discounts[len(gram)]
+        after = {g: n for g, n in counts.items() if g[:-1] == gram[:-1]}
+        lower = chance(gram[1:])
+        if not after:
+            return lower
+        left = sum(d[min(n, 3) - 1] for n in after.values()) / sum(after.values())
+        return max(0, after.get(gram, 0) - (d[min(after[gram], 3) - 1] if gram in after else 0)) / sum(after.values()) + left * lower
+
+    model = quality.train(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"), order)
+    new = "thening morly xyz"
+    row = quality.perplexities(spark.createDataFrame([("en", new)], "lang string, text string"), model, order=order).first()
+    padded = b"\0\0" + new.encode()
+    logs = [np.log(chance(padded[i:i + order])) for i in range(len(new))]
+    assert row.text == new and row.perplexity == pytest.approx(np.exp(-np.mean(logs)), rel=1e-4)
+
+
 def test_all_trusted_documents_train_the_model(spark, monkeypatch):
     """Also when more than a million documents are trusted."""
     docs = spark.createDataFrame([(i, sentences(i, PLAIN, 20), "en") for i in range(200)], "doc_id long, text string, lang string")

@@ -8,11 +8,12 @@ n-grams they hold, a join with the model's shards answers, and no text meets the
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import free_name, store
@@ -22,7 +23,9 @@ ORDER = 4
 #: Text scored together: its distinct n-grams are asked for once.
 BLOCK_BYTES = 16 << 20
 #: Bytes handled at a time within a block.
-SEGMENT = 4 << 20
+SEGMENT = 1 << 20
+#: Bits of the filter that sorts out untrusted rows before the join with the trusted ids.
+SIEVE_BITS = 1 << 27
 #: Key under which the model holds a language's limit.
 LIMIT = -1
 
@@ -65,11 +68,52 @@ def model_keys(grams: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_language(table: pa.Table, lang: str, text: str) -> Iterator[tuple[str | None, np.ndarray, list[bytes | None]]]:
+    """Each language's rows and the UTF-8 of their texts; a binary column holds packed texts."""
     langs = table.column(lang).to_pylist()
+    packed = pa.types.is_binary(table.schema.field(text).type)
     texts = table.column(text).cast(pa.binary()).combine_chunks()
     for name in dict.fromkeys(langs):
         rows = np.array([i for i, x in enumerate(langs) if x == name], np.int64)
-        yield name, rows, texts.take(pa.array(rows)).to_pylist()
+        found = texts.take(pa.array(rows)).to_pylist()
+        yield name, rows, [t and zlib.decompress(t) for t in found] if packed else found
+
+
+def _packed(docs: DataFrame, text: str, sieve: np.ndarray | None = None, draw: str | None = None) -> DataFrame:
+    """``docs`` with the texts compressed, for a shuffle; with a sieve, only rows whose ``draw`` may pass it."""
+    if docs.schema[text].dataType.simpleString() == "binary":
+        return docs
+    sent = docs.sparkSession.sparkContext.broadcast(sieve)
+    names = docs.columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if sent.value is not None:
+                draws = batch.column(names.index(draw)).to_numpy(zero_copy_only=False).astype(np.int64)
+                passes = np.ones(len(draws), bool)
+                for bits in _sieve_bits(draws):
+                    passes &= sent.value[bits >> 6] >> (bits & 63).astype(np.uint64) & np.uint64(1) > 0
+                batch = batch.filter(pa.array(passes))
+            texts = [t.as_py() for t in batch.column(names.index(text)).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None if t is None else zlib.compress(t, 1) if t else b"" for t in texts], pa.binary()) if n == text else c
+                 for n, c in zip(names, batch.columns)], names=names)
+
+    return docs.mapInArrow(pack, docs.withColumn(text, F.col(text).cast("binary")).schema)
+
+
+def _sieve_bits(draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return draws & (SIEVE_BITS - 1), draws >> 32 & (SIEVE_BITS - 1)
+
+
+def _sieve(ids: DataFrame) -> np.ndarray:
+    """A Bloom filter, of a fixed size, over the column ``id``."""
+    draw = F.xxhash64("id")
+    bits = F.explode(F.array(draw.bitwiseAND(F.lit(SIEVE_BITS - 1)), F.shiftright(draw, 32).bitwiseAND(F.lit(SIEVE_BITS - 1))))
+    words = (ids.select(bits.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow())
+    sieve = np.zeros(SIEVE_BITS >> 6, np.uint64)
+    sieve[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.int64).view(np.uint64)
+    return sieve
 
 
 def train(trusted: DataFrame, order: int = ORDER) -> DataFrame:
@@ -131,7 +175,7 @@ def perplexities(docs: DataFrame, model: DataFrame, text: str = "text", lang: st
     blocks = max(1, -(-size // BLOCK_BYTES))
     block = free_name(docs, "_block")
     row = [c for c, kind in docs.dtypes if "map<" not in kind]  # not the text alone: many rows may share it
-    dealt = docs.withColumn(block, F.pmod(F.xxhash64(*row), F.lit(blocks)).cast("int")).repartition(blocks, block)
+    dealt = _packed(docs.withColumn(block, F.pmod(F.xxhash64(*row), F.lit(blocks)).cast("int")), text).repartition(blocks, block)
 
     def asked(table: pa.Table) -> pa.Table:
         out = []
@@ -153,20 +197,22 @@ def perplexities(docs: DataFrame, model: DataFrame, text: str = "text", lang: st
             if keys[0] == LIMIT:
                 limits[rows] = values[0]
             data = joined(texts, order)
-            logs = np.empty(len(data) - order + 1, np.float32)
-            for at, part in _segments(data, order):
-                grams, ids = number_grams(part, order)
-                logs[at:at + len(ids)] = np.log(_probability(grams, keys, values, order)).astype(np.float32)[ids]
             sizes = np.array([len(t or b"") for t in texts])
             starts = np.cumsum(sizes + order - 1) - sizes - order + 1
+            sums = np.zeros(len(texts))
+            for at, part in _segments(data, order):
+                grams, ids = number_grams(part, order)
+                so_far = np.concatenate([[0.0], np.cumsum(np.log(_probability(grams, keys, values, order))[ids])])
+                first, last = (np.clip(x - at, 0, len(ids)) for x in (starts, starts + sizes))
+                sums += so_far[last] - so_far[first]
             some = sizes > 0
-            ends = np.stack([starts[some], starts[some] + sizes[some]], 1).ravel()
-            sums = np.add.reduceat(np.append(logs, np.float32(0)), ends, dtype=np.float64)[::2] if some.any() else np.empty(0)
-            result[rows[some]] = np.exp(-sums / sizes[some])
+            result[rows[some]] = np.exp(-sums[some] / sizes[some])
         limits[np.isnan(result)] = np.nan
-        return (table.drop([block]).append_column(perplexity, pa.array(result, from_pandas=True))
+        plain = pa.array([None if t is None else zlib.decompress(t) if t else b"" for t in table.column(text).to_pylist()], pa.binary()).cast(kind)
+        return (table.set_column(table.schema.get_field_index(text), text, plain).drop([block]).append_column(perplexity, pa.array(result, from_pandas=True))
                 .append_column(limit, pa.array(limits, from_pandas=True)))
 
+    kind = pa.string() if docs.schema[text].dataType.simpleString() == "string" else pa.binary()
     schema = docs.withColumn(perplexity, F.lit(0.0)).withColumn(limit, F.lit(0.0)).schema
     for name in (perplexity, limit):
         schema[name].nullable = True
@@ -201,24 +247,33 @@ def _probability(grams: np.ndarray, keys: np.ndarray, values: np.ndarray, order:
     return chance
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.9, slack: float = 2.0, key: str = "doc_id", text: str = "text",
+def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.9, slack: float = 1.15, spread: float = 6.0, key: str = "doc_id", text: str = "text",
                   lang: str = "lang", order: int = ORDER, perplexity: str = "perplexity", limit: str = "limit") -> DataFrame:
     """``docs`` with their ``perplexity`` and the ``limit`` above which a text is unlike trusted text.
 
     Documents whose label says ``quality = 1`` are trusted.  Nine tenths of them, by hash of the
-    key, train the model.  The rest set each language's limit: ``slack`` times the given
-    quantile of their perplexity.  The slack spares clean texts that are short or hold a
-    passage in another language.
+    key, train the model.  The rest set each language's limit: the given quantile of their
+    perplexity, times ``slack`` plus ``spread`` over the root of a text's length in bytes.  So short
+    texts, whose perplexity varies more, have a wider limit than long ones, in which mere repetition
+    shows.  A language none of whose trusted documents was kept back has the greatest
+    limit of all languages.  Rows stay unlimited only where no trusted document was kept back at all.
     """
-    ids = labels.where("quality = 1").select(F.col(key).alias("_trusted")).distinct()
-    trusted = (docs.join(ids, F.col(key) == F.col("_trusted"), "left_semi")
-               .select(F.col(lang).alias("lang"), F.col(text).alias("text"), (F.pmod(F.xxhash64(key), F.lit(10)) == 0).alias("held")))
-    model = store(train(trusted.where("not held"), order), "quality")
-    held = perplexities(trusted.where("held"), model, order=order).where("perplexity is not null")
-    limits = (held.groupBy("lang").agg((slack * F.percentile_approx("perplexity", quantile)).alias("value"))
-              .select("lang", F.lit(LIMIT).cast("long").alias("key"), "value"))
+    ids = labels.where("quality = 1").select(F.col(key).alias("id")).distinct()
+    sieve, held = _sieve(ids), F.pmod(F.xxhash64("id"), F.lit(10)) == 0
+    columns = docs.select(F.col(key).alias("id"), F.xxhash64(key).alias("draw"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+
+    def trusted(part: Column) -> DataFrame:
+        return _packed(columns.where(part), "text", sieve, "draw").join(ids, "id", "left_semi").select("lang", "text")
+
+    model = store(train(trusted(~held), order), "quality")
+    tested = perplexities(trusted(held), model, order=order).where("perplexity is not null")
+    limits = store(tested.groupBy("lang").agg(F.percentile_approx("perplexity", quantile).alias("value")), "quality")
+    others = model.select("lang").distinct().join(limits.select(F.col("lang").alias("tested")), F.expr("lang <=> tested"), "left_anti")
+    limits = (limits.unionByName(others.select("lang", limits.agg(F.max("value").alias("value")).scalar().alias("value")))
+              .select("lang", F.lit(LIMIT).cast("long").alias("key"), "value").where("value is not null"))
     full = store(model.unionByName(limits), "quality")
-    return perplexities(docs, full, text, lang, order, perplexity, limit)
+    wide = F.lit(slack) + F.lit(spread) / F.sqrt(F.octet_length(text))
+    return perplexities(docs, full, text, lang, order, perplexity, limit).withColumn(limit, F.col(limit) * wide)
 
 
 def keep_trusted_like(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
