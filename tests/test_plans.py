@@ -17,7 +17,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
              "FlatMapGroupsInPandas", "MapInPandas")
 
 # jobs that run actions or streams when called; their plans are checked elsewhere
-EAGER = {"build_history", "scd2_history_from_extracts", "scd2_base_load", "employee_current_snapshot",
+EAGER = {"build_history", "merge_late_staff_extract", "scd2_history_from_extracts", "scd2_base_load", "employee_current_snapshot",
          "out_of_stock_daily", "referential_subset_extract", "register_external_sales_table",
          "store_item_current_view", "reconcile_layer_counts"}
 

@@ -195,3 +195,32 @@ def test_base_load_and_headcount(spark, odd_dir):
             c[2] += 1 if h["commission_pct"] is not None and h["commission_pct"] > 0 else 0
     expected = Counter(_norm((k, depts[k]["department_name"], depts[k]["country_name"], *v)) for k, v in counts.items())
     assert spark_rows(jobs.department_headcount(spark, odd_dir)) == expected
+
+
+@pytest.mark.parametrize("order", [[3, 0, 5, 1, 4, 2], [0, 2, 1, 3, 5, 4]])
+def test_history_does_not_depend_on_the_order_of_arrival(spark, odd_dir, scratch_dir, order):
+    extracts = spark.read.parquet(f"{odd_dir}/staff_extracts.parquet")
+    rows = _extract_rows(odd_dir)
+    days = sorted({r["extract_date"] for r in rows})
+    arrived = []
+    for i in order:
+        arrived.append(days[i])
+        history = jobs.build_history(spark, jobs._of_days(extracts, [days[i]]), f"{scratch_dir}/state")
+        expected = brute_history([r for r in rows if r["extract_date"] in arrived])
+        assert spark_rows(history) == _as_counter(expected, staff.HISTORY_COLUMNS)
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_versions_that_a_late_extract_changes(spark, request, which):
+    tables = request.getfixturevalue(which)
+    rows = _extract_rows(tables)
+    late = sorted({r["extract_date"] for r in rows})[1]
+    before, after = ({(h["employee_id"], h["start_date"]): h for h in brute_history(part)}
+                     for part in ([r for r in rows if r["extract_date"] != late], rows))
+    expected = {}
+    for key in before.keys() | after.keys():
+        old, new = ({c: v for c, v in side.get(key, {}).items() if c != "loaded_at"} for side in (before, after))
+        if old != new:
+            expected[key] = ("added" if not old else "removed" if not new else "changed", old.get("end_date"), new.get("end_date"))
+    found = jobs.merge_late_staff_extract(spark, tables).collect()
+    assert expected and {tuple(r[:2]): tuple(r[2:]) for r in found} == expected and len(found) == len(expected)

@@ -5,6 +5,10 @@ new history version through a staging folder and then records (extract date, ver
 path) in a small progress table; readers always follow the last recorded version, so
 the previous history stays intact until the new one is completely written, and a rerun
 after a stop resumes after the last recorded extract without duplicating versions.
+
+The lines of applied extracts are kept beside the history.  An extract that arrives after
+later ones is spliced in: the employees it names are worked out anew from their lines, and
+everybody else's versions are carried over.
 """
 
 from __future__ import annotations
@@ -16,28 +20,33 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import reporting, staff
 from tillroll.session import new_run_dir, read_table
-from tillroll.sinks.tables import read_version, replace_table, replace_via_staging, table_exists_at
+from tillroll.sinks.tables import overwrite_partitions, read_version, replace_table, replace_via_staging, table_exists_at
 
 
 def _applied(spark: SparkSession, state_dir: str) -> list[tuple[dt.date, str, int]]:
+    """Applied extracts with their version and bucket count; the last entry is the current version."""
     progress = f"{state_dir}/progress"
     if not table_exists_at(spark, progress):
         return []
-    rows = spark.read.parquet(progress).orderBy("extract_date").collect()
+    rows = spark.read.parquet(progress).orderBy("step", "extract_date").collect()
     return [(r["extract_date"], r["version"], r["buckets"]) for r in rows]
 
 
 def _write_version(spark: SparkSession, history: DataFrame, state_dir: str, buckets: int,
-                   days: list[dt.date]) -> str:
+                   days: list[dt.date], step: int) -> str:
     """Write a history version (bucketed by employee), then record the applied days."""
     path = replace_via_staging(history.select(*staff.HISTORY_COLUMNS), f"{state_dir}/history",
                                bucket_by=staff.KEYS, buckets=buckets)
-    (spark.createDataFrame([(d, path, buckets) for d in days],
-                           "extract_date date, version string, buckets int")
+    (spark.createDataFrame([(d, path, buckets, step) for d in days],
+                           "extract_date date, version string, buckets int, step int")
      .write.mode("append").parquet(f"{state_dir}/progress"))
     return path
 
 
+def _of_days(extracts: DataFrame, days: list[dt.date]) -> DataFrame:
+    return extracts.where(F.col("extract_date").isin(days))
+
+
 def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
                   before: dt.date | None = None) -> DataFrame:
     """Type-2 history after applying every extract (dated before ``before``, if given).
@@ -45,8 +54,10 @@ def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
     From an empty history every pending extract is applied in one pass
     (:func:`staff.history_in_one_pass`); later extracts are merged one at a time.  Each
     version is bucketed by employee into as many buckets as the session's shuffle
-    partitions, so a merge shuffles only the extract, never the history.  Only the list
-    of extract dates and the progress rows reach the driver.
+    partitions, so a merge shuffles only the extract, never the history.  Extracts older
+    than the last applied one are spliced in together (:func:`staff.splice_extracts`), so
+    the history doesn't depend on the order of arrival.  Only the list of extract dates
+    and the progress rows reach the driver.
     """
     dates_df = extracts.select("extract_date").distinct()
     if before is not None:
@@ -54,23 +65,31 @@ def build_history(spark: SparkSession, extracts: DataFrame, state_dir: str,
     dates = [r[0] for r in dates_df.orderBy("extract_date").collect()]
     done = _applied(spark, state_dir)
     current = done[-1][1] if done else None
-    last = done[-1][0] if done else None
+    last = max((d for d, _, _ in done), default=None)
     buckets = done[-1][2] if done else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pending = [d for d in dates if last is None or d > last]
+    applied = {d for d, _, _ in done}
+    pending = [d for d in dates if d not in applied]
+    lines = f"{state_dir}/lines"
+    if pending:
+        overwrite_partitions(_of_days(extracts, pending), lines, ["extract_date"])
+    late = [d for d in pending if last is not None and d < last]
+    recorded = len(done)  # grows with every version, so it orders them
     if current is None and pending:
-        upto = F.lit(pending[-1].isoformat()).cast("date")
-        caught_up = staff.history_in_one_pass(extracts.where(F.col("extract_date") <= upto))
-        current = _write_version(spark, caught_up, state_dir, buckets, pending)
-        last = pending[-1]
-    for day in dates:
-        if last is not None and day <= last:
+        current = _write_version(spark, staff.history_in_one_pass(_of_days(extracts, pending)), state_dir, buckets, pending, recorded)
+        pending = []
+    elif late:
+        kept = spark.read.parquet(lines).select(*extracts.columns)
+        history = read_version(spark, current, bucket_by=staff.KEYS, buckets=buckets)
+        spliced = staff.splice_extracts(history, _of_days(kept, sorted(applied | set(late))), _of_days(extracts, late))
+        current = _write_version(spark, spliced, state_dir, buckets, late, recorded)
+        recorded += len(late)
+    for day in pending:
+        if day in late:
             continue
-        source = staff.latest_lines(extracts.where(F.col("extract_date") == F.lit(day.isoformat())
-                                                   .cast("date")))
+        source = staff.latest_lines(_of_days(extracts, [day]))
         history = read_version(spark, current, bucket_by=staff.KEYS, buckets=buckets)
-        current = _write_version(spark, staff.scd2_merge(history, source, day), state_dir,
-                                 buckets, [day])
-        last = day
+        current = _write_version(spark, staff.scd2_merge(history, source, day), state_dir, buckets, [day], recorded)
+        recorded += 1
     if current is None:
         return spark.createDataFrame([], extracts.select(*staff.EMPLOYEE_COLUMNS).schema).select(
             *staff.EMPLOYEE_COLUMNS, F.lit(None).cast("date").alias("start_date"),
@@ -98,6 +117,19 @@ def scd2_history_from_extracts(spark: SparkSession, tables_dir: str,
     return build_history(spark, extracts, state_dir or new_run_dir(spark, "employee_history"))
 
 
+def merge_late_staff_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Splices the second-earliest extract into a history that already holds all others.
+
+    Returns every version that this adds, removes or changes.
+    """
+    extracts = read_table(spark, tables_dir, "staff_extracts")
+    dates = [r[0] for r in extracts.select("extract_date").distinct().orderBy("extract_date").limit(2).collect()]
+    state = new_run_dir(spark, "late_extract")
+    on_time = extracts.where(F.col("extract_date") != dates[1]) if len(dates) > 1 else extracts
+    before = build_history(spark, on_time, state)
+    return staff.version_changes(before, build_history(spark, extracts, state))
+
+
 def scd2_base_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the earliest extract into an empty history table and returns the table."""
     extracts = read_table(spark, tables_dir, "staff_extracts")

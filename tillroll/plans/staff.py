@@ -146,6 +146,28 @@ def history_in_one_pass(extracts: DataFrame, tracked: Sequence[str] = TRACKED_CO
         stamp.alias("loaded_at"))
 
 
+def splice_extracts(history: DataFrame, applied: DataFrame, late: DataFrame) -> DataFrame:
+    """``history`` with extracts put in that are older than some it already holds.
+
+    ``applied`` holds the lines of all extracts, the late ones included.  A late line can make a
+    later change disappear, or appear, so the versions of the employees in ``late`` are
+    built anew from their own lines; all other versions stay as they are.
+    """
+    named = late.select(*KEYS).distinct()
+    anew = history_in_one_pass(applied.join(named, KEYS, "left_semi"))
+    return history.join(named, KEYS, "left_anti").select(*HISTORY_COLUMNS).unionByName(anew.select(*HISTORY_COLUMNS))
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions that only one of two histories has, or that differ in more than their load time."""
+    keys = [*KEYS, "start_date"]
+    compared = [c for c in HISTORY_COLUMNS if c not in (*keys, "loaded_at")]
+    sides = [side.select(*keys, F.struct(*compared).alias(name)) for side, name in ((before, "old"), (after, "new"))]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (sides[0].join(sides[1], keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(*keys, change.alias("change"), F.col("old.end_date").alias("end_before"), F.col("new.end_date").alias("end_after")))
+
+
 def active_rows(history: DataFrame) -> DataFrame:
     """The current version of each key (active flag '1')."""
     return history.where(F.col("active_flag") == "1")
