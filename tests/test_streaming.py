@@ -8,10 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from tillroll.jobs import streams
 from tillroll.plans import messages
 from tillroll.plans.retail import store_item_daily_sales
 from tillroll.plans.warehouse import SALES_SCHEMA
 from tillroll.streaming import pipelines as p
+from tillroll.streaming import windows
 
 
 def _split(df, folder, parts, order_col):
@@ -128,3 +130,29 @@ def test_files_topic_round_trip(spark, scratch_dir):
         .option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start()
     q.awaitTermination()
     assert len(got) == 20
+
+
+def test_final_windows_are_published_once(spark, odd_dir, scratch_dir):
+    """Divided into files read one by one, stopped in between and replayed: still the windows of a single run."""
+    raw = spark.read.parquet(f"{odd_dir}/raw_messages.parquet").where("topic = 'posts'")
+    src, places = f"{scratch_dir}/src", [f"{scratch_dir}/{x}" for x in ("windows", "late", "state")]
+    _split(raw, src, 4, "ts")
+    windows.final_windows_stream(spark, src, *places, max_files_per_trigger=1)
+    early = spark_rows(spark.read.parquet(places[0]))
+    raw.orderBy("ts").limit(30).coalesce(1).write.mode("append").parquet(src)  # delivered again
+    windows.final_windows_stream(spark, src, *places)
+    _forget_last_commit(f"{places[2]}/windows")
+    windows.end_topic(spark, places[2])
+    windows.final_windows_stream(spark, src, *places)
+    published = spark.read.parquet(places[0])
+    assert early and not early - spark_rows(published)
+    got = windows.windows_with_late_posts(published, spark.read.parquet(places[1]))
+    whole = streams.final_post_windows(spark, odd_dir)
+    assert spark_rows(got) == spark_rows(whole.select(*got.columns))
+    assert got.agg(F.sum(F.col("posts") + F.col("late_posts"))).first()[0] == streams.tumbling_post_kpi(spark, odd_dir).agg(F.sum("posts")).first()[0]
+
+
+def test_topics_without_posts_give_no_rows(spark, odd_dir, scratch_dir):
+    spark.read.parquet(f"{odd_dir}/raw_messages.parquet").where("topic = 'prices'").write.parquet(f"{scratch_dir}/raw_messages.parquet")
+    for job in (streams.flatten_posts, streams.tumbling_post_kpi, streams.final_post_windows):
+        assert job(spark, scratch_dir).collect() == []

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from tillroll.jobs.messages import POSTS_SQL, PRICES_SQL
 from tillroll.plans.warehouse import SALES_SCHEMA
 from tillroll.session import new_run_dir
+from tillroll.sinks.tables import table_exists_at
 from tillroll.streaming import pipelines as p
+from tillroll.streaming import windows
 
 
 def _topic_source(tables_dir: str) -> str:
     return p.stream_source(f"{tables_dir.rstrip('/')}/raw_messages.parquet")
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that a stream wrote; empty if the topic had nothing for it."""
+    return spark.read.schema(schema).parquet(path) if table_exists_at(spark, path) else spark.createDataFrame([], schema)
+
+
 def land_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the topic table and lands each message once, by topic and arrival day."""
     run = new_run_dir(spark, "land_topic_messages")
@@ -39,7 +46,9 @@ def flatten_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams post messages, parses and cleans them, and appends each message once."""
     run = new_run_dir(spark, "flatten_posts")
     p.flatten_posts_stream(spark, _topic_source(tables_dir), f"{run}/posts", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/posts").select(
+    columns = ("partition int, offset bigint, created_at string, id bigint, text string, source string, "
+               "user_name string, screen_name string, user_lang string")
+    return _written(spark, f"{run}/posts", columns).select(
         F.col("partition").cast("int"), "offset", "created_at", "id", "text", "source",
         "user_name", "screen_name", "user_lang")
 
@@ -86,7 +95,7 @@ def tumbling_post_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "tumbling_post_kpi")
     p.tumbling_kpi_stream(spark, _topic_source(tables_dir), f"{run}/posts", f"{run}/kpi",
                           f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/kpi").select(
+    return _written(spark, f"{run}/kpi", windows.WINDOW_SCHEMA).select(
         "window_start", "window_end", "user_lang", "posts", "first_at", "last_at")
 
 
@@ -102,6 +111,28 @@ FROM w GROUP BY ws, user_lang
 """
 
 
+def final_post_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per language and 30-second window, published once 10 minutes after its end, and the posts that came later."""
+    run = new_run_dir(spark, "final_post_windows")
+    places = _topic_source(tables_dir), f"{run}/windows", f"{run}/late", f"{run}/state"
+    windows.final_windows_stream(spark, *places)
+    windows.end_topic(spark, f"{run}/state")
+    windows.final_windows_stream(spark, *places)
+    return windows.windows_with_late_posts(_written(spark, f"{run}/windows", windows.WINDOW_SCHEMA), _written(spark, f"{run}/late", windows.LATE_SCHEMA))
+
+
+FINAL_POST_WINDOWS_SQL = POSTS_SQL + """
+, t AS (SELECT p.user_lang, m.ts, try_strptime(substr(p.created_at, 5), '%b %d %H:%M:%S %z %Y') AS e
+        FROM p JOIN (SELECT DISTINCT partition, "offset", ts FROM raw_messages WHERE topic = 'posts') m USING (partition, "offset")
+        WHERE regexp_matches(p.created_at, '^[A-Za-z]{3} [A-Za-z]{3} \\d{2} \\d{2}:\\d{2}:\\d{2} [+-]\\d{4} \\d{4}$')),
+w AS (SELECT user_lang, ts, e, to_timestamp(floor(epoch(e) / 30) * 30) AS ws FROM t WHERE e IS NOT NULL),
+d AS (SELECT *, CAST(ts AS TIMESTAMP) <= CAST(ws AS TIMESTAMP) + INTERVAL 630 SECOND AS in_time FROM w)
+SELECT ws AS window_start, ws + INTERVAL 30 SECOND AS window_end, user_lang, count(*) FILTER (in_time) AS posts,
+       min(e) FILTER (in_time) AS first_at, max(e) FILTER (in_time) AS last_at, count(*) FILTER (NOT in_time) AS late_posts
+FROM d GROUP BY ws, user_lang
+"""
+
+
 def streaming_store_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams scan lines and keeps per store and day totals, each line counted once."""
     run = new_run_dir(spark, "store_sales_totals")
