@@ -8,6 +8,7 @@ folder in the shared work area (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tillroll.session import new_run_dir, read_table
 from tillroll.sinks.tables import (insert_overwrite, overwrite_partitions, recreate_table,
                                    register_table, replace_table, save_table, write_bucketed,
                                    write_compacted, write_delimited)
+from tillroll.sinks.versions import VersionedTable
 from tillroll.sources.files import scan_delimited, scan_json, scan_orc
 
 # Load time stamped on dimension rows when the caller gives none (a fixed instant keeps
@@ -275,3 +277,33 @@ def import_sales_archive(spark: SparkSession, archive: str, table: str) -> DataF
     recreate_table(spark, table, warehouse.SALES_SCHEMA, path=f"{run}/sales")
     insert_overwrite(scan_orc(spark, archive, [n for n, _ in warehouse.SALES_SCHEMA]), table)
     return save_table(warehouse.sales_control_totals(spark.table(table)), f"{table}_totals", path=f"{run}/totals")
+
+
+def versioned_sales_reloads(spark: SparkSession, tables_dir: str, keep: int = 3) -> DataFrame:
+    """Loads a versioned sales table in four steps, two of them at once, and describes each version kept.
+
+    The first three loads bring January, February and March; the last one replaces February by its rows
+    without repeated lines.
+    """
+    lines = read_table(spark, tables_dir, "scan_lines")
+    month = F.date_format("visit_date", "yyyy-MM")
+    february = F.col("visit_date").between("2024-02-01", "2024-02-29")
+    table = VersionedTable(spark, new_run_dir(spark, "versioned_sales"), month, keep)
+    table.append(lines.where("visit_date < '2024-02-01'"))
+    overlapping = [table.stage(lines.where(february)), table.stage(lines.where("visit_date >= '2024-03-01'"))]
+    for load in overlapping:
+        table.commit(load)
+    table.replace(table.read().where(february).dropDuplicates(["scan_id"]))
+    described = [table.read(version).agg(
+        F.lit(version).alias("version"), F.count("*").alias("rows"), F.count(F.when(february, 1)).alias("february_rows"),
+        F.sum(F.col("units").cast("decimal(38,2)")).alias("units")) for version in sorted(table.versions())]
+    return reduce(DataFrame.unionByName, described)
+
+
+VERSIONED_SALES_RELOADS_SQL = """
+WITH r AS (SELECT *, CASE WHEN visit_date < DATE '2024-02-01' THEN 1 WHEN visit_date < DATE '2024-03-01' THEN 2 ELSE 3 END AS load,
+                  row_number() OVER (PARTITION BY scan_id) AS copy FROM scan_lines),
+v AS (SELECT unnest([2, 3, 4]) AS version)
+SELECT CAST(version AS INT) AS version, count(scan_id) AS rows, count(*) FILTER (load = 2) AS february_rows, CAST(sum(units) AS DECIMAL(38,2)) AS units
+FROM v LEFT JOIN r ON load <= version AND NOT (version = 4 AND load = 2 AND copy > 1) GROUP BY version
+"""
