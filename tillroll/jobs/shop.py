@@ -272,3 +272,19 @@ SELECT strftime(k.c, '%Y-%m') AS cohort_month, CAST(date_diff('month', k.c, m) A
        CAST(sum(coalesce(quantity, 0) * unit_price) AS DECIMAL(38,2)) AS revenue
 FROM k JOIN n ON n.c = k.c GROUP BY k.c, m
 """
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day the distinct customers of the last 1, 7 and 30 days, and those who are new or came back."""
+    return shop.rolling_active_customers(read_table(spark, tables_dir, "shop_lines"))
+
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""
+WITH x AS (SELECT DISTINCT * FROM shop_lines),
+a AS (SELECT DISTINCT customer_id AS c, CAST({ORDER_TS_SQL} AS DATE) AS d FROM x WHERE customer_id IS NOT NULL),
+b AS (SELECT *, lag(d) OVER (PARTITION BY c ORDER BY d) AS p FROM a WHERE d IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT day, count(DISTINCT c) FILTER (d = day) AS active_1d, count(DISTINCT c) FILTER (d > day - 7) AS active_7d, count(DISTINCT c) AS active_30d,
+       count(*) FILTER (d = day AND p IS NULL) AS new_customers, count(*) FILTER (d = day AND p < day - 30) AS returned_customers
+FROM days LEFT JOIN b ON d BETWEEN day - 29 AND day GROUP BY day
+"""

@@ -21,6 +21,7 @@ from tillroll.sinks.tables import (insert_overwrite, overwrite_partitions, recre
                                    write_compacted, write_delimited)
 from tillroll.sinks.versions import VersionedTable
 from tillroll.sources.files import scan_delimited, scan_json, scan_orc
+from tillroll.sources.ranges import read_ranges
 
 # Load time stamped on dimension rows when the caller gives none (a fixed instant keeps
 # reruns of one load identical).
@@ -307,3 +308,13 @@ v AS (SELECT unnest([2, 3, 4]) AS version)
 SELECT CAST(version AS INT) AS version, count(scan_id) AS rows, count(*) FILTER (load = 2) AS february_rows, CAST(sum(units) AS DECIMAL(38,2)) AS units
 FROM v LEFT JOIN r ON load <= version AND NOT (version = 4 AND load = 2 AND copy > 1) GROUP BY version
 """
+
+
+def balanced_import_ranges(spark: SparkSession, tables_dir: str, parts: int = 10) -> DataFrame:
+    """Imports the sales lines in parallel ranges of item ids and reports the rows that each range brought."""
+    lines = read_table(spark, tables_dir, "scan_lines")
+    target = f"{new_run_dir(spark, 'balanced_import')}/lines"
+    read_ranges(lines, "item_id", parts).write.partitionBy("range_no").parquet(target)
+    imported = spark.read.schema(lines.withColumn("range_no", F.lit(0)).schema).parquet(target)
+    check_counts(lines, imported, "balanced import")
+    return imported.groupBy("range_no").agg(F.min("item_id").alias("low_item_id"), F.max("item_id").alias("high_item_id"), F.count("*").alias("rows"))

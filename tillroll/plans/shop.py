@@ -12,9 +12,9 @@ bounded by ``anchors x distinct products`` of that customer, not by its line cou
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_name_timestamp
@@ -289,3 +289,29 @@ def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     return cells.join(size, "cohort").select(
         F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since", "cohort_size",
         "customers", (F.col("customers") / F.col("cohort_size")).alias("retention"), "orders", "revenue")
+
+
+def rolling_active_customers(lines: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Distinct customers of the last 1, 7 and 30 days for every day, and those who are new or came back.
+
+    Each day's customers become bitmaps, of 32,768 customers each.  A period's bitmaps are merged, so its exact count
+    needs neither the order lines nor a list of customers.  A customer came back after an absence of the longest span.
+    """
+    active = (lines.select("customer_id", F.to_date(month_name_timestamp(F.col("order_date"))).alias("day"))
+              .where("customer_id is not null and day is not null").distinct())
+    bitmaps = active.groupBy("day", F.bitmap_bucket_number("customer_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("bits"))
+    ends = active.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    days = ends.select(F.explode(F.sequence("first", "last")).alias("day"))
+    before = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    back = F.col("before") < F.date_sub("day", max(spans))
+    changes = active.withColumn("before", before).groupBy("day").agg(
+        F.count(F.when(F.col("before").isNull(), 1)).alias("new_customers"), F.count(F.when(back, 1)).alias("returned_customers"))
+    out, counts = days, []
+    for span in spans:
+        name = f"active_{span}d"
+        reached = bitmaps.withColumn("day", F.explode(F.sequence("day", F.date_add("day", span - 1))))
+        merged = reached.groupBy("day", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+        out = out.join(merged.groupBy("day").agg(F.sum(F.bitmap_count("bits")).alias(name)), "day", "left")
+        counts.append(name)
+    return out.join(changes, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (*counts, "new_customers", "returned_customers")])

@@ -43,6 +43,16 @@ def jdbc_import_split(spark: SparkSession, url: str, table_or_query: str, split_
             .option("fetchsize", fetch_size).options(**properties).load())
 
 
+def jdbc_import_ranges(spark: SparkSession, url: str, table: str, predicates: Sequence[str],
+                       properties: dict[str, str]) -> DataFrame:
+    """A table read over one connection per predicate, for skewed keys.
+
+    :func:`tillroll.sources.ranges.balanced_predicates` gives the predicates from a sample or an earlier
+    import of the table; the open first and last ranges take rows that came since.  Add ``<key> IS NULL`` for rows without a key.
+    """
+    return spark.read.jdbc(url, table, predicates=list(predicates), properties=properties)
+
+
 def jdbc_import_incremental(source: DataFrame, check_column: str, last_value) -> DataFrame:
     """Only rows strictly above ``last_value`` (everything when it is None).
 
