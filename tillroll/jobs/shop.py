@@ -280,7 +280,7 @@ def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ROLLING_ACTIVE_CUSTOMERS_SQL = f"""
-WITH x AS (SELECT DISTINCT * FROM shop_lines),
+WITH x AS (SELECT customer_id, regexp_replace(trim(order_date), '\\s+', ' ', 'g') AS s FROM shop_lines),
 a AS (SELECT DISTINCT customer_id AS c, CAST({ORDER_TS_SQL} AS DATE) AS d FROM x WHERE customer_id IS NOT NULL),
 b AS (SELECT *, lag(d) OVER (PARTITION BY c ORDER BY d) AS p FROM a WHERE d IS NOT NULL),
 days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM b)

@@ -6,6 +6,7 @@ session catalog.  Writers that change a session setting restore it afterwards.
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from collections.abc import Sequence
@@ -140,9 +141,10 @@ def write_bucketed(df: DataFrame, name: str, path: str, buckets: int, by: Sequen
     """
     exists = spark_table_exists(df.sparkSession, name)
     if exists:
+        rows = rebalanced(df.select(*df.sparkSession.table(name).columns), partition_by)
         with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode",
-                             "dynamic"):
-            df.select(*df.sparkSession.table(name).columns).write.insertInto(name, overwrite=True)
+                             "dynamic"), parallel_write(df.sparkSession, partition_by):
+            rows.write.insertInto(name, overwrite=True)
         return False
     w = (rebalanced(df, partition_by).write.format(fmt).option("path", path)
          .bucketBy(buckets, *by).sortBy(*sort))
@@ -214,8 +216,16 @@ def write_compacted(df: DataFrame, path: str, partition_by: Sequence[str],
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", null_value: str = "\\N",
                     header: bool = False) -> None:
-    """Uncompressed delimited text extract without quoting; nulls written as ``null_value``."""
-    (df.write.mode("overwrite").option("sep", sep).option("header", header)
+    """Uncompressed delimited text extract without quoting; nulls written as ``null_value``.
+
+    Without quotes a reader can't tell a separator or line break inside a text from a real one,
+    nor a text equal to ``null_value`` from null.  Such a value fails the write.
+    """
+    unsafe = f"[\\r\\n{re.escape(sep)}]"
+    texts = {f.name: F.when(F.col(f"`{f.name}`").rlike(unsafe) | (F.col(f"`{f.name}`") == null_value),
+                            F.raise_error(F.concat(F.lit(f"{f.name} can't be written without quotes: "), F.col(f"`{f.name}`"))))
+             .otherwise(F.col(f"`{f.name}`")) for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    (df.withColumns(texts).write.mode("overwrite").option("sep", sep).option("header", header)
      .option("quote", "\u0000").option("escape", "\u0000").option("nullValue", null_value)
      .option("emptyValue", "").option("compression", "none")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
