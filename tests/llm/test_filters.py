@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tillroll.llm import decontamination, personal_data, quality, toxicity
+from pyspark.sql import functions as F
+
+from tillroll.llm import decontamination, mixing, personal_data, quality, toxicity
 
 
 def sentences(seed: int, words: list[str], n: int) -> str:
@@ -213,3 +215,16 @@ def test_terms_far_from_the_entity_reveal_it(spark):
     rows += [(i, sentences(i, PLAIN, 40)) for i in range(20, 90)]
     docs = personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.term for r in personal_data.revealing_terms(docs).collect()} == {"quixby", "dear", "yours", "zed"}
+
+
+def test_columns_of_any_name_pass_through(spark):
+    """Names that the operators use for themselves are ordinary columns of the input."""
+    names = ["_source", "_rate", "Target", "Source_Size", "_copies", "_doc", "_hint", "_trusted", "term"]
+    docs = spark.createDataFrame([(i, f"write to me{i}@example.org or call", "ab"[i % 2]) for i in range(20)], "doc_id long, text string, source string")
+    docs = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    mixed = mixing.mix(docs, mixing.cycled_weights(docs), F.lit(10))
+    clean = personal_data.sanitise(docs)
+    assert mixed.columns == clean.columns == docs.columns
+    for rows in (mixed.collect(), clean.collect()):
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+    assert clean.where("text like 'write to [email] or call'").count() == 20

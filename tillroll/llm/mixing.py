@@ -82,18 +82,14 @@ def plan_copies(docs: DataFrame, weights: DataFrame, size: Column, source: str =
             .drop(sized, "_source", "_rate", "_seed"))
 
 
-def mix(docs: DataFrame, weights: DataFrame, size: Column, **options) -> DataFrame:
-    """The mixed corpus: the columns of ``docs``, each row as often as ``plan_copies`` says."""
-    copies = free_name(docs, "_copies")
-    kept = docs
-    for name in ("source_size", "target"):  # columns of the input that the plan would replace
-        if name in docs.columns:
-            kept = kept.withColumnRenamed(name, f"_kept_{name}")
-    planned = plan_copies(kept, weights, size, copies=copies, **options).drop("source_size", "target")
-    for name in ("source_size", "target"):
-        planned = planned.withColumnRenamed(f"_kept_{name}", name)
-    times = F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))
-    return (planned.where(F.col(copies) > 0).withColumn(copies, times).select(*docs.columns))
+def mix(docs: DataFrame, weights: DataFrame, size: Column, source: str = "source", key: str = "doc_id", **options) -> DataFrame:
+    """The mixed corpus: the columns of ``docs``, whatever their names, each row as often as ``plan_copies`` says."""
+    sized = docs.withColumn(free_name(docs, "_size"), size)
+    plain = sized.toDF(*[f"c{i}" for i in range(len(sized.columns))])  # no name of theirs clashes with the plan's
+    at = {c.lower(): n for c, n in zip(sized.columns, plain.columns)}
+    planned = plan_copies(plain, weights, F.col(plain.columns[-1]), at[source.lower()], at[key.lower()], **options)
+    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return planned.where("copies > 0").withColumn("copies", times).select(*[F.col(at[c.lower()]).alias(c) for c in docs.columns])
 
 
 def cycled_weights(docs: DataFrame, source: str = "source", cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:

@@ -133,6 +133,15 @@ def disclosing_spans(docs: DataFrame, text: str = "text", spans: str = "spans",
     personal data.  ``spans`` replaces a column of that name.  Null texts count as empty and
     have no span; repeated rows get the same spans.
     """
+    docs = docs.drop(spans)
+    columns = docs.columns
+    docs = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # no name of theirs clashes with ours
+    names = dict(zip(columns, docs.columns))
+    found = _disclosing(docs, names[next(c for c in columns if c.lower() == text.lower())], "spans", generalise, remove)
+    return found.select(*[F.col(n).alias(c) for c, n in names.items()], F.col("spans").alias(spans))
+
+
+def _disclosing(docs: DataFrame, text: str, spans: str, generalise: float, remove: float) -> DataFrame:
     based = personal_spans(docs, text, spans)
     terms = store(revealing_terms(based, text, spans, generalise), "personal")
     words = docs.select(F.xxhash64(text).alias("_doc"), F.explode(F.array_distinct(_terms(F.col(text)))).alias("term"))
