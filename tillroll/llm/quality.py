@@ -24,6 +24,8 @@ ORDER = 4
 BLOCK_BYTES = 16 << 20
 #: Bytes handled at a time within a block.
 SEGMENT = 1 << 20
+#: Rows of an Arrow batch handled at a time, which bounds the copies of their texts.
+SLICE = 1000
 #: Bits of the filter that sorts out untrusted rows before the join with the trusted ids.
 SIEVE_BITS = 1 << 27
 #: Key under which the model holds a language's limit.
@@ -78,6 +80,12 @@ def _by_language(table: pa.Table, lang: str, text: str) -> Iterator[tuple[str |
         yield name, rows, [t and zlib.decompress(t) for t in found] if packed else found
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def _packed(docs: DataFrame, text: str, sieve: np.ndarray | None = None, draw: str | None = None) -> DataFrame:
     """``docs`` with the texts compressed, for a shuffle; with a sieve, only rows whose ``draw`` may pass it."""
     if docs.schema[text].dataType.simpleString() == "binary":
@@ -86,7 +94,7 @@ def _packed(docs: DataFrame, text: str, sieve: np.ndarray | None = None, draw: s
     names = docs.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             if sent.value is not None:
                 draws = batch.column(names.index(draw)).to_numpy(zero_copy_only=False).astype(np.int64)
                 passes = np.ones(len(draws), bool)
@@ -125,7 +133,7 @@ def train(trusted: DataFrame, order: int = ORDER) -> DataFrame:
     the numbers of grams seen one to four times.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             for lang, _, texts in _by_language(pa.Table.from_batches([batch]), "lang", "text"):
                 for _, part in _segments(joined(texts, order), order):
                     grams, ids = number_grams(part, order)
@@ -207,6 +215,7 @@ def perplexities(docs: DataFrame, model: DataFrame, text: str = "text", lang: st
                 sums += so_far[last] - so_far[first]
             some = sizes > 0
             result[rows[some]] = np.exp(-sums[some] / sizes[some])
+            del data, texts  # before the next language's, and before all texts are unpacked for the result
         limits[np.isnan(result)] = np.nan
         plain = pa.array([None if t is None else zlib.decompress(t) if t else b"" for t in table.column(text).to_pylist()], pa.binary()).cast(kind)
         return (table.set_column(table.schema.get_field_index(text), text, plain).drop([block]).append_column(perplexity, pa.array(result, from_pandas=True))
