@@ -27,7 +27,7 @@ SEGMENT = 1 << 20
 #: Rows of an Arrow batch handled at a time, which bounds the copies of their texts.
 SLICE = 1000
 #: Bits of the filter that sorts out untrusted rows before the join with the trusted ids.
-SIEVE_BITS = 1 << 27
+SIEVE_BITS = 1 << 24
 #: Key under which the model holds a language's limit.
 LIMIT = -1
 
