@@ -9,10 +9,11 @@ n-grams they hold, a join with the model's shards answers, and no text meets the
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ ORDER = 4
 #: Text scored together: its distinct n-grams are asked for once.
 BLOCK_BYTES = 16 << 20
 #: Bytes handled at a time within a block.
-SEGMENT = 1 << 20
-#: Rows of an Arrow batch handled at a time, which bounds the copies of their texts.
+SEGMENT = 1 << 18
+#: Rows of a batch or block handled at a time, which bounds the copies of their texts.
 SLICE = 1000
 #: Bits of the filter that sorts out untrusted rows before the join with the trusted ids.
 SIEVE_BITS = 1 << 24
@@ -69,18 +70,18 @@ def model_keys(grams: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return tail | k << 40, tail >> 8 | (16 + k) << 40
 
 
-def _by_language(table: pa.Table, lang: str, text: str) -> Iterator[tuple[str | None, np.ndarray, list[bytes | None]]]:
+def _by_language(table: pa.RecordBatch, lang: str, text: str) -> Iterator[tuple[str | None, np.ndarray, list[bytes | None]]]:
     """Each language's rows and the UTF-8 of their texts; a binary column holds packed texts."""
     langs = table.column(lang).to_pylist()
     packed = pa.types.is_binary(table.schema.field(text).type)
-    texts = table.column(text).cast(pa.binary()).combine_chunks()
+    texts = table.column(text).cast(pa.binary())
     for name in dict.fromkeys(langs):
         rows = np.array([i for i, x in enumerate(langs) if x == name], np.int64)
         found = texts.take(pa.array(rows)).to_pylist()
         yield name, rows, [t and zlib.decompress(t) for t in found] if packed else found
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE):
             yield batch.slice(at, SLICE)
@@ -134,7 +135,7 @@ def train(trusted: DataFrame, order: int = ORDER) -> DataFrame:
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            for lang, _, texts in _by_language(pa.Table.from_batches([batch]), "lang", "text"):
+            for lang, _, texts in _by_language(batch, "lang", "text"):
                 for _, part in _segments(joined(texts, order), order):
                     grams, ids = number_grams(part, order)
                     real = grams & 0xFF > 0
@@ -186,19 +187,29 @@ def perplexities(docs: DataFrame, model: DataFrame, text: str = "text", lang: st
     dealt = _packed(docs.withColumn(block, F.pmod(F.xxhash64(*row), F.lit(blocks)).cast("int")), text).repartition(blocks, block)
 
     def asked(table: pa.Table) -> pa.Table:
-        out = []
-        for name, _, texts in _by_language(table, lang, text):
-            grams = [number_grams(part, order)[0] for _, part in _segments(joined(texts, order), order)]
-            grams = np.unique(np.concatenate(grams)) if grams else np.empty(0, np.int64)
+        seen: dict[str | None, np.ndarray] = {}
+        for batch in _slices(table.to_batches()):
+            for name, _, texts in _by_language(batch, lang, text):
+                grams = [number_grams(part, order)[0] for _, part in _segments(joined(texts, order), order)]
+                seen[name] = np.unique(np.concatenate([seen.get(name, np.empty(0, np.int64)), *grams]))
+        number, out = table.column(block)[0].as_py(), []
+        for name, grams in seen.items():
             keys = np.unique(np.concatenate([[LIMIT], *(x for k in range(1, order + 1) for x in model_keys(grams, k))]))
-            out.append(pa.table({"block": pa.array(np.full(len(keys), table.column(block)[0].as_py(), np.int32)),
-                                 "lang": pa.array([name] * len(keys), pa.string()), "key": pa.array(keys)}))
+            out.append(pa.table({"block": pa.array(np.full(len(keys), number, np.int32)),
+                                 "lang": pa.repeat(pa.scalar(name, pa.string()), len(keys)), "key": pa.array(keys)}))
         return pa.concat_tables(out)
 
     def scored(table: pa.Table, answers: pa.Table) -> pa.Table:
-        result, limits = np.full(table.num_rows, np.nan), np.full(table.num_rows, np.nan)
         by = {name: (keys, values) for name, keys, values in _answers(answers)}
-        for name, rows, texts in _by_language(table, lang, text) if table.num_rows else ():
+        parts = [score(batch, by) for batch in _slices(table.to_batches())]
+        return pa.Table.from_batches(parts or [score(pa.RecordBatch.from_pylist([], table.schema), by)])
+
+    def score(batch: pa.RecordBatch, by: dict[str | None, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        result, limits = np.full(batch.num_rows, np.nan), np.full(batch.num_rows, np.nan)
+        plain: list[bytes | None] = [None] * batch.num_rows
+        for name, rows, texts in _by_language(batch, lang, text):
+            for row, found in zip(rows.tolist(), texts):
+                plain[row] = found
             keys, values = by.get(name, (np.empty(0, np.int64), np.empty(0)))
             if len(keys) <= 1:
                 continue
@@ -215,11 +226,10 @@ def perplexities(docs: DataFrame, model: DataFrame, text: str = "text", lang: st
                 sums += so_far[last] - so_far[first]
             some = sizes > 0
             result[rows[some]] = np.exp(-sums[some] / sizes[some])
-            del data, texts  # before the next language's, and before all texts are unpacked for the result
         limits[np.isnan(result)] = np.nan
-        plain = pa.array([None if t is None else zlib.decompress(t) if t else b"" for t in table.column(text).to_pylist()], pa.binary()).cast(kind)
-        return (table.set_column(table.schema.get_field_index(text), text, plain).drop([block]).append_column(perplexity, pa.array(result, from_pandas=True))
-                .append_column(limit, pa.array(limits, from_pandas=True)))
+        columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != block}
+        columns |= {text: pa.array(plain, pa.binary()).cast(kind), perplexity: pa.array(result, from_pandas=True), limit: pa.array(limits, from_pandas=True)}
+        return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     kind = pa.string() if docs.schema[text].dataType.simpleString() == "string" else pa.binary()
     schema = docs.withColumn(perplexity, F.lit(0.0)).withColumn(limit, F.lit(0.0)).schema
@@ -233,12 +243,10 @@ def perplexities(docs: DataFrame, model: DataFrame, text: str = "text", lang: st
 
 
 def _answers(table: pa.Table) -> Iterator[tuple[str | None, np.ndarray, np.ndarray]]:
-    langs = table.column("lang").to_pylist()
+    langs = table.column("lang").combine_chunks()
     keys, values = table.column("key").to_numpy(), table.column("value").to_numpy()
-    codes = {name: i for i, name in enumerate(dict.fromkeys(langs))}
-    of = np.fromiter((codes[x] for x in langs), np.int64, len(langs))
-    for name, i in codes.items():
-        rows = np.flatnonzero(of == i)
+    for name in langs.unique().to_pylist():
+        rows = np.flatnonzero(pc.is_null(langs) if name is None else pc.fill_null(pc.equal(langs, name), False))
         rows = rows[np.argsort(keys[rows])]
         yield name, keys[rows], values[rows].astype(np.float64)
 
