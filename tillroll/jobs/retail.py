@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.plans import retail
+from tillroll.plans import colocated, retail
 from tillroll.session import new_run_dir, read_table
 from tillroll.sinks.tables import create_view, overwrite_static_partition, write_delimited
 
@@ -117,6 +117,27 @@ WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM scan_lines s WHERE s.store_id = r.sto
 """
 
 
+def stock_beside_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock and sales of each store, item and day, to find sales without a stock figure and the reverse."""
+    tables = colocated.colocate(read_table(spark, tables_dir, "stock_daily"), read_table(spark, tables_dir, "scan_lines"),
+                                new_run_dir(spark, "stock_beside_sales"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return colocated.stock_beside_sales(*tables)
+
+
+STOCK_BESIDE_SALES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY store_id, item_id, business_date
+                 ORDER BY load_ts DESC, updated_ts DESC NULLS LAST, on_hand DESC NULLS LAST) AS rn
+           FROM stock_daily),
+k AS (SELECT * FROM r WHERE rn = 1),
+s AS (SELECT store_id, item_id, visit_date AS business_date, count(*) AS lines, CAST(sum(units) AS DECIMAL(19,2)) AS units_sold
+      FROM (SELECT DISTINCT * FROM scan_lines) GROUP BY 1, 2, 3)
+SELECT store_id, item_id, business_date,
+       CASE WHEN k.rn IS NULL THEN 'sales' WHEN s.lines IS NULL THEN 'stock' ELSE 'both' END AS found,
+       k.on_hand, s.lines, s.units_sold
+FROM k FULL JOIN s USING (store_id, item_id, business_date)
+"""
+
+
 def top_category_per_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category with the greatest sales amount per store and day."""
     return retail.top_category_per_store_day(read_table(spark, tables_dir, "scan_lines"),
