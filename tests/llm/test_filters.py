@@ -228,3 +228,15 @@ def test_columns_of_any_name_pass_through(spark):
     for rows in (mixed.collect(), clean.collect()):
         assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
     assert clean.where("text like 'write to [email] or call'").count() == 20
+
+
+def test_equal_matches_go_to_the_first_item_however_the_benchmark_is_cut(spark, monkeypatch):
+    passage = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, f"so {passage} it is"), (2, "nothing of it"), (3, None)], "doc_id long, text string")
+    for first in (None, 3):
+        items = [first, *range(4, 11)]
+        benchmark = spark.createDataFrame([(i, passage) for i in reversed(items)], "item_id long, text string")
+        for size in (1 << 20, 100, 40):  # one block and several
+            monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+            rows = {r.doc_id: r.overlap for r in decontamination.benchmark_overlap(docs, benchmark).collect()}
+            assert (rows[1].item_id, rows[1].coverage) == (first, 1.0) and rows[2] is None and rows[3] is None

@@ -119,6 +119,13 @@ class _Seeds:
         return found
 
 
+def _comes_first(match: tuple, other: tuple) -> bool:
+    """Whether an (item, coverage) covers more, or as much of an item with a smaller id, null first."""
+    if match[1] != other[1] or other[0] is None:
+        return match[1] > other[1]
+    return match[0] is None or match[0] < other[0]
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, text: str = "text", item: str = "item_id",
                       overlap: str = "overlap") -> DataFrame:
     """``docs`` with ``overlap``: the benchmark item that each text covers most.
@@ -147,7 +154,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, shortest: int = 5,
                 found = batch.column(place).to_pylist()
                 for i, value in enumerate(batch.column(batch.schema.get_field_index(text))):
                     best = seeds.best(value.as_py())
-                    if best and (found[i] is None or best[1] > found[i]["coverage"]):
+                    if best and (found[i] is None or _comes_first(best, (found[i]["item_id"], found[i]["coverage"]))):
                         found[i] = {"item_id": best[0], "coverage": best[1], "tiles": best[2]}
                 yield batch.set_column(place, batch.schema.field(place), pa.array(found, batch.schema.field(place).type))
 
