@@ -152,6 +152,25 @@ def test_final_windows_are_published_once(spark, odd_dir, scratch_dir):
     assert got.agg(F.sum(F.col("posts") + F.col("late_posts"))).first()[0] == streams.tumbling_post_kpi(spark, odd_dir).agg(F.sum("posts")).first()[0]
 
 
+def test_open_windows_share_groups_of_the_state_store(spark, scratch_dir, monkeypatch):
+    # made-up posts: two a minute, in one window, some without a language
+    post = ("format_string('{\"created_at\": \"%s +0000 2024\", \"id\": %d, \"text\": \"x\", \"source\": \"y\", \"user\": {\"name\": \"n\", \"screen_name\": \"s\"%s}}', "
+            "date_format(ts, 'EEE MMM dd HH:mm:ss'), id, if(id div 2 % 5 = 0, '', ', \"lang\": \"en\"'))")
+    topic = (spark.range(1200).withColumn("ts", F.expr("timestamp_seconds(1704067200 + id div 2 * 60 + id % 2 * 10)"))
+             .selectExpr("'posts' AS topic", "0 AS partition", "id AS offset", "'k' AS key", f"{post} AS value", "ts"))
+    topic.coalesce(1).write.parquet(f"{scratch_dir}/src")
+    queries, places = [], [f"{scratch_dir}/{x}" for x in ("windows", "late", "state")]
+    monkeypatch.setattr(windows, "run_stream", lambda *a: queries.append(p.run_stream(*a)) or queries[-1])
+    windows.final_windows_stream(spark, f"{scratch_dir}/src", *places)
+    groups = [o["numRowsTotal"] for q in queries for x in q.recentProgress for o in x["stateOperators"] if o["operatorName"] == "applyInPandasWithState"]
+    assert 0 < max(groups) <= windows.SLOTS
+    windows.end_topic(spark, places[2])
+    windows.final_windows_stream(spark, f"{scratch_dir}/src", *places)
+    got = {(r.start, r.user_lang, r.posts, r.last - r.first) for r in spark.read.parquet(places[0]).selectExpr(
+        "unix_seconds(window_start) AS start", "user_lang", "posts", "unix_seconds(first_at) AS first", "unix_seconds(last_at) AS last").collect()}
+    assert got == {(1704067200 + i * 60, "" if i % 5 == 0 else "en", 2, 10) for i in range(600)}
+
+
 def test_topics_without_posts_give_no_rows(spark, odd_dir, scratch_dir):
     spark.read.parquet(f"{odd_dir}/raw_messages.parquet").where("topic = 'prices'").write.parquet(f"{scratch_dir}/raw_messages.parquet")
     for job in (streams.flatten_posts, streams.tumbling_post_kpi, streams.final_post_windows):

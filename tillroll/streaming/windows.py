@@ -21,6 +21,13 @@ from tillroll.streaming.topics import MAX_FILE_AGE, TOPIC_SCHEMA, read_topic
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, user_lang string, posts bigint, first_at timestamp, last_at timestamp"
 LATE_SCHEMA = "partition int, offset bigint, id bigint, user_lang string, event_ts timestamp, ts timestamp, window_start timestamp, window_end timestamp"
 
+#: Groups of the state store.  Each holds many open windows, since every group costs a call of Python.
+#: A stream must keep this number for as long as it keeps its checkpoint.
+SLOTS = 256
+
+_WINDOW = ["window_start", "window_end", "user_lang", "due"]
+_TOTALS = {"posts": "sum", "first_at": "min", "last_at": "max"}
+
 
 def _timed_posts(topic: DataFrame, size: str, grace: str) -> DataFrame:
     """Posts with their window, and ``due``, the moment at which it is final."""
@@ -54,25 +61,31 @@ def final_windows_stream(spark: SparkSession, source: str, table: str, late_tabl
             .withWatermark("ts", disorder).dropDuplicates(["partition", "offset", "ts"]))
 
     def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        start, lang = key
-        if pd.isna(start):
+        """Add posts to the open windows of a slot, and give out those that are final by now."""
+        if pd.isna(key[0]):
             return
-        if state.hasTimedOut:
-            end, n, first, last = state.get
-            state.remove()
-            yield pd.DataFrame([[start, end, lang, n, first, last]], columns=["window_start", "window_end", "user_lang", "posts", "first_at", "last_at"])
-            return
-        end, n, first, last = state.get if state.exists else (0, 0, 2 ** 62, -2 ** 62)
-        due = 0
+        windows = pd.DataFrame(dict(zip([*_WINDOW, *_TOTALS], state.get))) if state.exists else None
         for rows in batches:
-            end, due, n = int(rows.window_end.iloc[0]), int(rows.due.iloc[0]), n + len(rows)
-            first, last = min(first, int(rows.event_ts.min())), max(last, int(rows.event_ts.max()))
-        state.update((end, n, first, last))
-        state.setTimeoutTimestamp(max(due // 1000, state.getCurrentWatermarkMs() + 1))
-
-    counted = rows.groupBy("window_start", "user_lang").applyInPandasWithState(
-        count, "window_start bigint, window_end bigint, user_lang string, posts bigint, first_at bigint, last_at bigint",
-        "window_end bigint, posts bigint, first_at bigint, last_at bigint", "append", GroupStateTimeout.EventTimeTimeout)
+            if len(rows):
+                posts = rows.assign(posts=1, first_at=rows.event_ts, last_at=rows.event_ts)[[*_WINDOW, *_TOTALS]]
+                posts = posts.astype({c: "int64" for c in posts if c != "user_lang"})  # the null times of a mark make them floats
+                windows = pd.concat([windows, posts]).groupby(_WINDOW, as_index=False, sort=False).agg(_TOTALS)
+        now = state.getCurrentWatermarkMs()
+        final = windows.due <= now * 1000
+        if final.all():
+            state.remove()
+        else:
+            still = windows[~final]
+            state.update(tuple(still[c].tolist() for c in still))
+            state.setTimeoutTimestamp(max(int(still.due.min()) // 1000, now + 1))
+        if final.any():
+            yield windows[final].drop(columns="due")
+
+    counted = (rows.withColumn("slot", F.when(F.col("window_start").isNotNull(), F.pmod(F.hash("window_start", "user_lang"), F.lit(SLOTS))))
+               .groupBy("slot").applyInPandasWithState(
+                   count, "window_start bigint, window_end bigint, user_lang string, posts bigint, first_at bigint, last_at bigint",
+                   ", ".join(f"{c} array<{'string' if c == 'user_lang' else 'bigint'}>" for c in [*_WINDOW, *_TOTALS]), "append",
+                   GroupStateTimeout.EventTimeTimeout))
     final = counted.select(*[F.timestamp_micros(c).alias(c) if c not in ("user_lang", "posts") else F.col(c) for c in counted.columns])
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
