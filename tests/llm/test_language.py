@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm.jobs import document_languages
-from tillroll.llm.language import Cuts, identify_language, look_up, read_pieces
+from tillroll.llm.language import Cuts, identify_language, look_up, read_pieces, summed
 
 PIECES = ["▁a", "▁ab", "b", "ba", "bab", "▁b", "a", "▁abab"]
 
@@ -39,6 +39,13 @@ def test_sums_and_counts_over_all_segmentations():
     assert cuts.expected(chances[:, 0], times) == pytest.approx(expected)
 
 
+def test_tokens_have_the_sum_of_their_words():
+    chances = np.random.default_rng(5).random((len(PIECES) + 1, 2))
+    a, joined, b, none, long = summed(["Abab", "abab-ba,abab", "ba", "12½", "b" * 33], look_up(PIECES), chances)
+    assert joined == pytest.approx(2 * a + b) and joined[-1] == 3
+    assert not none.any() and long[-1] == 2
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(words) for _ in range(20)), lang) for i in range(40)

@@ -12,6 +12,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,10 @@ def read_pieces(path: str | None = None) -> list[str]:
 
 def _letters(token: str) -> list[str]:
     """The words in a stretch of text without white space.  Number signs such as fractions aren't letters."""
-    words = _LETTERS.findall(token.lower())
+    token = token.lower()
+    if token.isalpha() and len(token) <= LONGEST:
+        return [token]
+    words = _LETTERS.findall(token)
     return words if token.isascii() else [w for w in words if any(map(str.isalpha, w))]
 
 
@@ -119,14 +123,18 @@ class Cuts:
 def summed(tokens: list[str], vocabulary: tuple, chances: np.ndarray) -> np.ndarray:
     """For each token the log-probability of its words under each language, and the number of its words."""
     listed = list(map(_letters, tokens))
-    words = list({w for ws in listed for w in ws})
-    sums = np.zeros((len(words), chances.shape[1] + 1))
-    if words:
-        cuts = Cuts(words, vocabulary)
+    found = list(chain.from_iterable(listed))
+    number = {w: i for i, w in enumerate(dict.fromkeys(found))}
+    sums = np.zeros((len(number), chances.shape[1] + 1))
+    if number:
+        cuts = Cuts(list(number), vocabulary)
         sums[:, :-1], sums[:, -1] = np.log(cuts.forward(chances)[cuts.ends]), 1
-    number = {w: i for i, w in enumerate(words)}
     rows = np.zeros((len(tokens), sums.shape[1]))
-    np.add.at(rows, np.repeat(np.arange(len(tokens)), list(map(len, listed))), sums[[number[w] for ws in listed for w in ws]])
+    sizes = np.fromiter(map(len, listed), np.int64, len(listed))
+    token, word = np.repeat(np.arange(len(tokens)), sizes), np.fromiter(map(number.__getitem__, found), np.int64, len(found))
+    single = sizes[token] == 1  # most tokens are one word, with nothing to add up
+    rows[token[single]] = sums[word[single]]
+    np.add.at(rows, token[~single], sums[word[~single]])
     return rows
 
 
